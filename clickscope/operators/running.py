@@ -23,18 +23,18 @@ def running_count(clicks: DataFrame, keys: list[str], buckets: SeqBuckets, out:
     With ``total`` set, also add the key's row count over the whole input.
     """
     def carry_cols(before: Window, all_: Window) -> dict[str, Column]:
-        cols = {"_before": F.coalesce(F.sum("_n").over(before), F.lit(0))}
+        cols = {"_scan_before": F.coalesce(F.sum("_scan_n").over(before), F.lit(0))}
         if total:
-            cols["_total"] = F.sum("_n").over(all_)
+            cols["_scan_total"] = F.sum("_scan_n").over(all_)
         return cols
 
-    combine = {out: (F.col("_pos") + F.col("_before")).cast("bigint")}
+    combine = {out: (F.col("_scan_pos") + F.col("_scan_before")).cast("bigint")}
     if total:
-        combine[total] = F.col("_total").cast("bigint")
+        combine[total] = F.col("_scan_total").cast("bigint")
     return keyed_scan(
         clicks, keys, buckets,
-        within=lambda w: {"_pos": F.row_number().over(w)},
-        per_bucket={"_n": F.count(F.lit(1))},
+        within=lambda w: {"_scan_pos": F.row_number().over(w)},
+        per_bucket={"_scan_n": F.count(F.lit(1))},
         carry=carry_cols,
         combine=combine,
         order=order,
