@@ -85,44 +85,52 @@ def map_with_setup(df: DataFrame, setup: Callable[[int], Any],
     return df.mapInPandas(run, schema)
 
 
-def _fold(rows: pd.DataFrame, fn: Callable[[dict, dict], dict]) -> dict:
-    records = rows.to_dict("records")
-    acc = records[0]
-    for rec in records[1:]:
-        acc = fn(acc, rec)
-    return acc
+def _fold_runs(batches: Iterator[pd.DataFrame], group: list[str], value_cols: list[str],
+               fn: Callable[[dict, dict], dict], out_cols: list[str]) -> Iterator[pd.DataFrame]:
+    """Fold consecutive rows with equal ``group`` values (input sorted by group, then order).
+
+    A run may span Arrow batches; the open accumulator is carried from one batch to the next.
+    """
+    current, acc, out = None, None, []
+    for pdf in batches:
+        for rec in pdf.to_dict("records"):
+            g = tuple(rec[c] for c in group)
+            value = {c: rec[c] for c in value_cols}
+            if acc is not None and g == current:
+                acc = fn(acc, value)
+                continue
+            if acc is not None:
+                out.append({**dict(zip(group, current)), **acc})
+            current, acc = g, value
+        if len(out) >= 10_000:
+            yield pd.DataFrame(out)[out_cols]
+            out = []
+    if acc is not None:
+        out.append({**dict(zip(group, current)), **acc})
+    if out:
+        yield pd.DataFrame(out)[out_cols]
 
 
 def reduce_by_key(df: DataFrame, keys: list[str], fn: Callable[[dict, dict], dict], value_cols: list[str],
                   buckets: SeqBuckets, order: str = "seq") -> DataFrame:
     """Fold each key's rows in ``order`` with an associative two-argument function.
 
-    ``fn(a, b)`` takes two records (dicts of ``value_cols``) and returns one. Each
-    (key, bucket) slice is folded in order by one task; the slices, one row each, are then
-    folded per key in bucket order. Returns keys plus ``value_cols`` with the final value.
+    ``fn(a, b)`` takes two records (dicts of ``value_cols``) and returns one. Rows are laid out
+    by (key, bucket) and sorted, and each task folds its runs in order; the per-slice results,
+    one row each, are then laid out by key and folded in bucket order. Returns keys plus
+    ``value_cols`` with the final value.
     """
     cols = list(dict.fromkeys([*keys, *value_cols]))
     schema = df.select(*cols).schema
     part_schema = T.StructType([*schema.fields, T.StructField(BUCKET, T.LongType())])
-
-    def fold_slice(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="stable")
-        acc = _fold(pdf[value_cols], fn)
-        row = {k: pdf[k].iloc[0] for k in keys}
-        row.update(acc)
-        row[BUCKET] = int(pdf[BUCKET].iloc[0])
-        return pd.DataFrame([row])[[f.name for f in part_schema.fields]]
-
-    def fold_key(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(BUCKET, kind="stable")
-        acc = _fold(pdf[value_cols], fn)
-        row = {k: pdf[k].iloc[0] for k in keys}
-        row.update(acc)
-        return pd.DataFrame([row])[cols]
-
-    sliced = df.select(*cols, order).withColumn(BUCKET, buckets.column(order))
-    partial = sliced.groupBy(*keys, BUCKET).applyInPandas(fold_slice, part_schema)
-    return partial.groupBy(*keys).applyInPandas(fold_key, schema)
+    part_cols = [f.name for f in part_schema.fields]
+
+    sliced = df.select(*dict.fromkeys([*cols, order])).withColumn(BUCKET, buckets.column(order))
+    sorted_slices = sliced.repartition(*keys, BUCKET).sortWithinPartitions(*keys, BUCKET, order)
+    partial = sorted_slices.mapInPandas(
+        lambda it: _fold_runs(it, [*keys, BUCKET], value_cols, fn, part_cols), part_schema)
+    sorted_partials = partial.repartition(*keys).sortWithinPartitions(*keys, BUCKET)
+    return sorted_partials.mapInPandas(lambda it: _fold_runs(it, keys, value_cols, fn, cols), schema)
 
 
 def aggregate_custom(df: DataFrame, keys: list[str], create: Callable[[], Any],
