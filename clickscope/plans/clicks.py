@@ -17,9 +17,15 @@ from clickscope.session import prepare
 from clickscope.sources.clicks import click_events_path, dedupe_clicks, read_click_log
 
 
-def _clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+def _clicks(spark: SparkSession, data_dir: str, where=None) -> DataFrame:
+    """Deduplicated clicks. A filter is applied to the raw log first: copies of a click are
+    equal in every column, so this is the same result, and the filter reaches the Parquet scan
+    instead of waiting above the dedupe shuffle."""
     prepare(spark)
-    return dedupe_clicks(read_click_log(spark, click_events_path(data_dir)))
+    raw = read_click_log(spark, click_events_path(data_dir))
+    if where is not None:
+        raw = raw.where(where)
+    return dedupe_clicks(raw)
 
 
 def project_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,14 +35,14 @@ def project_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_user(spark: SparkSession, data_dir: str, user: str = "Mary") -> DataFrame:
     """The clicks of one user, compared exactly (the filter reaches the Parquet scan)."""
-    c = _clicks(spark, data_dir)
-    return c.where(F.col("user") == F.lit(user)).select("seq", "user", "url", "ts_ms")
+    c = _clicks(spark, data_dir, F.col("user") == F.lit(user))
+    return c.select("seq", "user", "url", "ts_ms")
 
 
 def table_select_where(spark: SparkSession, data_dir: str, user: str = "Alice") -> DataFrame:
     """The click stream treated as a table: user and url of one user, insert-only."""
-    c = _clicks(spark, data_dir)
-    return c.select("seq", "user", "url").where(F.col("user") == F.lit(user))
+    c = _clicks(spark, data_dir, F.col("user") == F.lit(user))
+    return c.select("seq", "user", "url")
 
 
 def expand_fields(spark: SparkSession, data_dir: str, first: str = "Mary",

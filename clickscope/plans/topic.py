@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.errors import AnalysisException
+
 from clickscope.session import prepare
-from clickscope.sources.topic import parse_topic_clicks, read_topic_table, topic_records
+from clickscope.sources.topic import decode, parse_topic_clicks, read_topic_table, topic_records
 from clickscope.streaming.ordered import write_batch
 
 ACCEPTED = ["partition", "offset", "record_ts", "user", "url", "ts_ms"]
@@ -37,22 +39,44 @@ def topic_quarantine(spark: SparkSession, data_dir: str, topic: str = "clicks")
     return parsed.where(~F.col("ok")).select("partition", "offset", "value")
 
 
+def _committed_offsets(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
+    try:
+        done = spark.read.parquet(folder)
+    except AnalysisException:
+        return None
+    return (done.where(F.col("batch_id") < batch_id).groupBy("partition")
+            .agg(F.max("max_offset").alias("done_offset")))
+
+
 def ingest_stream(records: DataFrame, clicks_out: str, rejected_out: str, checkpoint: str,
-                  topic: str = "clicks", dedupe_horizon: str = "1 hour", trigger_once: bool = True):
+                  topic: str = "clicks", trigger_once: bool = True):
     """Stream the topic into a click table and a quarantine, committed once per micro-batch.
 
-    Offsets are tracked in ``checkpoint``: after a stop, the query resumes where it left off,
-    and each micro-batch's outputs are overwritten, never doubled, if it is replayed.
+    Offsets of a queue partition arrive in order, so a redelivered record is either a copy
+    inside its micro-batch or at or below the greatest offset already handled for its
+    partition. That greatest offset is kept per micro-batch under ``checkpoint`` (one row per
+    queue partition), so nothing is dropped for being late and the dedupe state stays the size
+    of the partition count. After a stop the query resumes from its checkpoint; a replayed
+    micro-batch overwrites its own outputs.
     """
-    decoded = parse_topic_clicks(topic_records(records, topic, dedupe_horizon))
+    spark = records.sparkSession
+    offsets = f"{checkpoint}_offsets"
 
     def split(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        fresh = batch.where(F.col("topic") == F.lit(topic)).dropDuplicates(["partition", "offset"])
+        done = _committed_offsets(spark, offsets, batch_id)
+        if done is not None:
+            # One row per queue partition: a small, bounded table.
+            fresh = (fresh.join(F.broadcast(done), "partition", "left")
+                     .where(F.col("done_offset").isNull() | (F.col("offset") > F.col("done_offset")))
+                     .drop("done_offset"))
+        parsed = parse_topic_clicks(decode(fresh)).persist()
         try:
-            write_batch(batch.where(F.col("ok")).select(*ACCEPTED), clicks_out, batch_id)
-            write_batch(batch.where(~F.col("ok")).select("partition", "offset", "value"), rejected_out, batch_id)
+            write_batch(parsed.where(F.col("ok")).select(*ACCEPTED), clicks_out, batch_id)
+            write_batch(parsed.where(~F.col("ok")).select("partition", "offset", "value"), rejected_out, batch_id)
+            write_batch(parsed.groupBy("partition").agg(F.max("offset").alias("max_offset")), offsets, batch_id)
         finally:
-            batch.unpersist()
+            parsed.unpersist()
 
-    w = decoded.writeStream.foreachBatch(split).option("checkpointLocation", checkpoint)
+    w = records.writeStream.foreachBatch(split).option("checkpointLocation", checkpoint)
     return (w.trigger(availableNow=True) if trigger_once else w).start()

@@ -45,23 +45,20 @@ def utf8_text(c: str) -> F.Column:
     return F.make_valid_utf8(F.col(c).cast("string"))
 
 
-def topic_records(records: DataFrame, topic: str = "clicks", dedupe_horizon: str | None = None) -> DataFrame:
-    """Records of ``topic`` (exact name), one per (partition, offset), keys and values decoded.
-
-    On a stream pass ``dedupe_horizon``: copies are dropped within that much broker time, which
-    bounds the dedupe state. On a table, copies are dropped by an aggregate.
-    """
-    mine = records.where(F.col("topic") == F.lit(topic))
-    if records.isStreaming:
-        mine = (mine.withWatermark("timestamp", dedupe_horizon or "1 hour")
-                .dropDuplicatesWithinWatermark(["partition", "offset"]))
-    else:
-        mine = mine.dropDuplicates(["partition", "offset"])
-    return mine.select(
+def decode(records: DataFrame) -> DataFrame:
+    """Position, broker time, and key and value as text (plus the raw value)."""
+    return records.select(
         "partition", "offset", F.col("timestamp").alias("record_ts"),
         utf8_text("key").alias("key_text"), utf8_text("value").alias("value_text"), "value")
 
 
+def topic_records(records: DataFrame, topic: str = "clicks") -> DataFrame:
+    """Records of ``topic`` (exact name) of a table, one per (partition, offset), decoded.
+    Copies are dropped by an aggregate with map-side partial aggregation."""
+    mine = records.where(F.col("topic") == F.lit(topic)).dropDuplicates(["partition", "offset"])
+    return decode(mine)
+
+
 def parse_topic_clicks(decoded: DataFrame) -> DataFrame:
     """Add ``ok``, ``user``, ``url``, ``ts_ms`` parsed from the value as a click line."""
     p = decoded.withColumn("_p", click_fields(F.col("value_text")))

@@ -49,6 +49,7 @@ def _to_files(df: DataFrame, out: str, checkpoint: str, mode: str = "append", pa
 
 def keyed_stream(stream: DataFrame, key: str, processor, out: str, checkpoint: str, output: str):
     """Run a keyed stateful processor over the stream, appending its rows to Parquet files."""
+    prepare(stream.sparkSession)
     rows = stream.groupBy(key).transformWithStateInPandas(processor, output, "Append", "None")
     return _to_files(rows, out, checkpoint)
 
@@ -107,17 +108,29 @@ def stream_delayed_notice(spark: SparkSession, data_dir: str, delay_ms: int = 10
 
 # ---------------------------------------------------------------- global and per-word aggregates
 
+def drop_redeliveries(stream: DataFrame, horizon: int = 1_000_000) -> DataFrame:
+    """Drop redelivered copies from a click stream that arrives in ``seq`` order.
+
+    The dedupe watermark runs on ``seq`` itself: a new click always has a greater ``seq`` than
+    every earlier one, so it is never late, while a copy is dropped either as a duplicate
+    within ``horizon`` seq values of its original or as late after that. State is bounded by
+    the horizon.
+    """
+    keyed = stream.withColumn("_seq_time", F.timestamp_millis("seq"))
+    return (keyed.withWatermark("_seq_time", f"{int(horizon)} milliseconds")
+            .dropDuplicatesWithinWatermark(["seq"]).drop("_seq_time"))
+
+
 def stream_most_active_user_final(spark: SparkSession, data_dir: str, files: int = REPLAY_FILES,
-                                  dedupe_horizon: str = "1 hour") -> DataFrame:
+                                  dedupe_horizon: int = 1_000_000) -> DataFrame:
     """The user with the most clicks so far, recomputed as a complete result per micro-batch.
 
-    Redelivered copies are dropped within ``dedupe_horizon`` of arrival time, which bounds the
-    dedupe state; counts per user live in the aggregation state.
+    Redelivered copies are dropped first (``drop_redeliveries``); counts per user live in the
+    aggregation state.
     """
     run = run_folder(spark, "stream_most_active_user_final")
     stream = _replayed_clicks(spark, data_dir, run, files)
-    deduped = (stream.withColumn("arrival", F.timestamp_millis("arrival_ms"))
-               .withWatermark("arrival", dedupe_horizon).dropDuplicatesWithinWatermark(["seq"]))
+    deduped = drop_redeliveries(stream, dedupe_horizon)
     per_user = deduped.groupBy("user").agg(F.count(F.lit(1)).alias("leader_count"), F.max("seq").alias("reached_seq"))
     leader = per_user.orderBy(F.desc("leader_count"), F.desc("reached_seq")).limit(1)
     q = (leader.writeStream.format("memory").queryName(f"leader_{run.rsplit('/', 1)[-1]}")
@@ -207,12 +220,14 @@ def stream_write_text(spark: SparkSession, data_dir: str, files: int = REPLAY_FI
     """Event text lines written by the streaming file sink, read back with their seq."""
     run = run_folder(spark, "stream_write_text")
     stream = _replayed_clicks(spark, data_dir, run, files)
-    deduped = (stream.withColumn("arrival", F.timestamp_millis("arrival_ms"))
-               .withWatermark("arrival", "1 hour").dropDuplicatesWithinWatermark(["seq"]))
+    deduped = drop_redeliveries(stream)
     run_available(write_text_stream(deduped, f"{run}/output", f"{run}/checkpoint"))
-    text = spark.read.text(f"{run}/output")
-    # The line alone identifies the click only up to equal fields; pair lines back with seq.
+    written = spark.read.text(f"{run}/output").groupBy(F.col("value").alias("line")).agg(
+        F.count(F.lit(1)).alias("in_files"))
+    # Each line is paired back with the clicks it renders; a line survives only when the files
+    # hold it exactly as often as the clicks render it, so a lost or doubled line shows.
     rendered = read_click_log(spark, click_events_path(data_dir)).dropDuplicates(["seq"]) \
         .select("seq", render_event().alias("line"))
-    counts = text.groupBy(F.col("value").alias("line")).agg(F.count(F.lit(1)).alias("n"))
-    return rendered.join(counts, "line").select("seq", "line")
+    expected = rendered.groupBy("line").agg(F.count(F.lit(1)).alias("expected"))
+    exact = written.join(expected, "line").where(F.col("in_files") == F.col("expected")).select("line")
+    return rendered.join(exact, "line").select("seq", "line")

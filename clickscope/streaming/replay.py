@@ -8,33 +8,48 @@ range per micro-batch.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 
-def stage_replay(df: DataFrame, folder: str, order: str, files: int, base_mtime_ms: int = 1_000_000_000_000) -> str:
-    """Write ``df`` to ``folder`` as ``files`` Parquet files of consecutive ``order`` ranges.
+def stage_replay(df: DataFrame, folder: str, order: str, files: int) -> str:
+    """Append ``df`` to ``folder`` as ``files`` Parquet files of consecutive ``order`` ranges.
 
-    Equal ``order`` values land in the same file. File i gets modification time
-    ``base_mtime_ms + i`` seconds, so file sources list them in range order.
+    Equal ``order`` values land in the same file. The new files get modification times after
+    every file already in ``folder``, rising with their range, so a file source lists them in
+    order; files already there are left untouched, so a running stream never sees them again.
     """
-    df.repartitionByRange(files, order).sortWithinPartitions(order).write.mode("errorifexists").parquet(folder)
-    set_file_order(df.sparkSession, folder, base_mtime_ms)
+    spark = df.sparkSession
+    before = set(_data_files(spark, folder))
+    df.repartitionByRange(files, order).sortWithinPartitions(order).write.mode("append").parquet(folder)
+    _stamp_in_order(spark, folder, before)
     return folder
 
 
-def set_file_order(spark: SparkSession, folder: str, base_mtime_ms: int) -> None:
-    """Give the data files of ``folder`` rising modification times in name order."""
+def _fs(spark: SparkSession, folder: str):
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = sorted(
-        st.getPath().toString() for st in fs.listStatus(path)
-        if st.getPath().getName().startswith("part-")
-    )
-    for i, name in enumerate(names):
-        fs.setTimes(jvm.org.apache.hadoop.fs.Path(name), base_mtime_ms + 1000 * i, -1)
+    return jvm, path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _data_files(spark: SparkSession, folder: str) -> dict[str, int]:
+    jvm, path, fs = _fs(spark, folder)
+    if not fs.exists(path):
+        return {}
+    return {st.getPath().toString(): st.getModificationTime() for st in fs.listStatus(path)
+            if st.getPath().getName().startswith("part-")}
+
+
+def _stamp_in_order(spark: SparkSession, folder: str, before: set[str]) -> None:
+    """Give the files written since ``before`` rising modification times in name order."""
+    jvm, _, fs = _fs(spark, folder)
+    files = _data_files(spark, folder)
+    start = max([int(time.time() * 1000)] + list(files.values())) + 1000
+    for i, name in enumerate(sorted(n for n in files if n not in before)):
+        fs.setTimes(jvm.org.apache.hadoop.fs.Path(name), start + 1000 * i, -1)
 
 
 def replay_stream(spark: SparkSession, folder: str, schema: StructType, files_per_trigger: int = 1) -> DataFrame:
