@@ -17,7 +17,7 @@ from clickscope.session import prepare
 from clickscope.sources.clicks import click_events_path, dedupe_clicks, read_click_log
 
 
-def _clicks(spark: SparkSession, data_dir: str, where=None) -> DataFrame:
+def _clicks(spark: SparkSession, data_dir: str, *cols: str, where=None) -> DataFrame:
     """Deduplicated clicks. A filter is applied to the raw log first: copies of a click are
     equal in every column, so this is the same result, and the filter reaches the Parquet scan
     instead of waiting above the dedupe shuffle."""
@@ -25,23 +25,23 @@ def _clicks(spark: SparkSession, data_dir: str, where=None) -> DataFrame:
     raw = read_click_log(spark, click_events_path(data_dir))
     if where is not None:
         raw = raw.where(where)
-    return dedupe_clicks(raw)
+    return dedupe_clicks(raw.select("seq", *cols))
 
 
 def project_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per click: its user, its URL and a constant one."""
-    return _clicks(spark, data_dir).select("seq", "user", "url", F.lit(1).alias("one"))
+    return _clicks(spark, data_dir, "user", "url").select("seq", "user", "url", F.lit(1).alias("one"))
 
 
 def filter_user(spark: SparkSession, data_dir: str, user: str = "Mary") -> DataFrame:
     """The clicks of one user, compared exactly (the filter reaches the Parquet scan)."""
-    c = _clicks(spark, data_dir, F.col("user") == F.lit(user))
+    c = _clicks(spark, data_dir, "user", "url", "ts_ms", where=F.col("user") == F.lit(user))
     return c.select("seq", "user", "url", "ts_ms")
 
 
 def table_select_where(spark: SparkSession, data_dir: str, user: str = "Alice") -> DataFrame:
     """The click stream treated as a table: user and url of one user, insert-only."""
-    c = _clicks(spark, data_dir, F.col("user") == F.lit(user))
+    c = _clicks(spark, data_dir, "user", "url", where=F.col("user") == F.lit(user))
     return c.select("seq", "user", "url")
 
 
@@ -49,7 +49,7 @@ def expand_fields(spark: SparkSession, data_dir: str, first: str = "Mary",
                   second: str = "Bob") -> DataFrame:
     """Zero-to-many expansion: the first user gives its name; the second gives name, URL and
     timestamp text; anyone else gives nothing."""
-    c = _clicks(spark, data_dir)
+    c = _clicks(spark, data_dir, "user", "url", "ts_ms")
     values = (
         F.when(F.col("user") == F.lit(first), F.array("user"))
         .when(F.col("user") == F.lit(second),
@@ -61,7 +61,7 @@ def expand_fields(spark: SparkSession, data_dir: str, first: str = "Mary",
 def describe_clicks(spark: SparkSession, data_dir: str, first: str = "Mary", second: str = "Bob",
                     tz: str = "UTC") -> DataFrame:
     """Per-click descriptions: special text for two users, then every click's Event text."""
-    c = _clicks(spark, data_dir)
+    c = _clicks(spark, data_dir, "user", "url", "ts_ms")
     special = (
         F.when(F.col("user") == F.lit(first),
                F.concat(F.col("user"), F.lit(" clicks "), F.coalesce("url", F.lit("null"))))
@@ -77,13 +77,13 @@ def describe_clicks(spark: SparkSession, data_dir: str, first: str = "Mary", sec
 
 def url_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Length of each click's URL in UTF-16 code units."""
-    return _clicks(spark, data_dir).select("seq", utf16_length("url").alias("url_length"))
+    return _clicks(spark, data_dir, "url").select("seq", utf16_length("url").alias("url_length"))
 
 
 def map_with_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """URL length computed by a per-task function with setup and teardown, tagged with the
     index of the task that computed it."""
-    c = _clicks(spark, data_dir).select("seq", "url")
+    c = _clicks(spark, data_dir, "url")
 
     def setup(task_index: int) -> dict:
         return {"task_index": task_index, "rows": 0}
@@ -104,20 +104,20 @@ def map_with_setup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gather_rendered(spark: SparkSession, data_dir: str, tz: str = "UTC") -> DataFrame:
     """All clicks moved to the first partition and rendered as Event text."""
-    c = layout.gather(_clicks(spark, data_dir))
+    c = layout.gather(_clicks(spark, data_dir, "user", "url", "ts_ms"))
     return c.select("seq", F.spark_partition_id().alias("partition_id"), render_event(tz=tz).alias("line"))
 
 
 def write_click_text(spark: SparkSession, data_dir: str, tz: str = "UTC") -> DataFrame:
     """Each click rendered as an Event text line, as the file sink writes it."""
-    return _clicks(spark, data_dir).select("seq", render_event(tz=tz).alias("line"))
+    return _clicks(spark, data_dir, "user", "url", "ts_ms").select("seq", render_event(tz=tz).alias("line"))
 
 
 def write_labelled(spark: SparkSession, data_dir: str, user: str = "Mary") -> DataFrame:
     """Several results of one input under labels: '1' users, '2' URLs, 'filter' the URLs of one
     user's clicks. One DataFrame carries all branches, so one partitioned write (see
     ``sinks.files.write_labelled``) reads the input once."""
-    c = _clicks(spark, data_dir).select("seq", "user", "url")
+    c = _clicks(spark, data_dir, "user", "url")
     branches = F.array(
         F.struct(F.lit("1").alias("label"), F.col("user").alias("value")),
         F.struct(F.lit("2").alias("label"), F.col("url").alias("value")),
@@ -129,7 +129,7 @@ def write_labelled(spark: SparkSession, data_dir: str, user: str = "Mary") -> Da
 
 def sql_over_view(spark: SparkSession, data_dir: str, view: str = "clicks") -> DataFrame:
     """Register all clicks as a temporary view and project url and user with SQL text."""
-    _clicks(spark, data_dir).createOrReplaceTempView(view)
+    _clicks(spark, data_dir, "user", "url").createOrReplaceTempView(view)
     return spark.sql(f"SELECT c.seq, c.url, c.`user` FROM `{view}` AS c")
 
 
@@ -157,25 +157,25 @@ def namespaced_table(spark: SparkSession, data_dir: str, database: str = "clicks
 
 def partition_by_key(spark: SparkSession, data_dir: str, n: int = 8) -> DataFrame:
     """Clicks laid out so that all clicks of one user share a partition."""
-    c = layout.partition_by_key(_clicks(spark, data_dir).select("seq", "user"), n, "user")
+    c = layout.partition_by_key(_clicks(spark, data_dir, "user"), n, "user")
     return c.select("seq", "user", F.spark_partition_id().alias("partition_id"))
 
 
 def rebalance(spark: SparkSession, data_dir: str, n: int = 4) -> DataFrame:
     """Clicks spread round-robin over ``n`` partitions."""
-    c = layout.rebalance(_clicks(spark, data_dir).select("seq"), n)
+    c = layout.rebalance(_clicks(spark, data_dir), n)
     return c.select("seq", F.spark_partition_id().alias("partition_id"))
 
 
 def partition_custom(spark: SparkSession, data_dir: str, n: int = 4) -> DataFrame:
     """Each click sent to partition ``seq mod 2`` of ``n``: partitions 2 and 3 stay empty."""
-    c = layout.partition_custom(_clicks(spark, data_dir).select("seq"), n, F.pmod(F.col("seq"), F.lit(2)))
+    c = layout.partition_custom(_clicks(spark, data_dir), n, F.pmod(F.col("seq"), F.lit(2)))
     return c.select("seq", F.spark_partition_id().alias("partition_id"))
 
 
 def replicate(spark: SparkSession, data_dir: str, n: int = 4) -> DataFrame:
     """Every click copied to each of ``n`` partitions."""
-    c = layout.replicate(_clicks(spark, data_dir).select("seq"), n, out="_target")
+    c = layout.replicate(_clicks(spark, data_dir), n, out="_target")
     return c.select("seq", F.spark_partition_id().alias("partition_id"))
 
 
@@ -183,6 +183,6 @@ def rescale(spark: SparkSession, data_dir: str, fanout: int = 2) -> DataFrame:
     """Each ingest shard feeds only its own ``fanout`` output partitions, round-robin."""
     prepare(spark)
     raw = read_click_log(spark, click_events_path(data_dir))
-    c = dedupe_clicks(raw).select("seq", "shard")
+    c = dedupe_clicks(raw.select("seq", "shard"))
     placed, _ = layout.rescale(c, SeqBuckets.plan(raw), fanout)
     return placed.select("seq", "shard", F.spark_partition_id().alias("partition_id"))

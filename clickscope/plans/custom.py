@@ -18,10 +18,10 @@ from clickscope.session import prepare
 from clickscope.sources.clicks import click_events_path, dedupe_clicks, read_click_log
 
 
-def _clicks(spark: SparkSession, data_dir: str) -> tuple[DataFrame, SeqBuckets]:
+def _clicks(spark: SparkSession, data_dir: str, *cols: str) -> tuple[DataFrame, SeqBuckets]:
     prepare(spark)
     raw = read_click_log(spark, click_events_path(data_dir))
-    return dedupe_clicks(raw), SeqBuckets.plan(raw)
+    return dedupe_clicks(raw.select("seq", *cols)), SeqBuckets.plan(raw)
 
 
 def page_of(rows: pd.DataFrame) -> pd.Series:
@@ -31,8 +31,8 @@ def page_of(rows: pd.DataFrame) -> pd.Series:
 
 def map_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """A vectorized Python scalar over every click: the page its URL points at."""
-    clicks, _ = _clicks(spark, data_dir)
-    return C.map_rows(clicks.select("seq", "url"), page_of, "page")
+    clicks, _ = _clicks(spark, data_dir, "url")
+    return C.map_rows(clicks, page_of, "page")
 
 
 def query_values(rows: pd.DataFrame) -> pd.DataFrame:
@@ -49,8 +49,8 @@ def query_values(rows: pd.DataFrame) -> pd.DataFrame:
 
 def flat_map_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """A Python zero-to-many function over every click: its URL's query parameters."""
-    clicks, _ = _clicks(spark, data_dir)
-    return C.flat_map_rows(clicks.select("seq", "url"), query_values,
+    clicks, _ = _clicks(spark, data_dir, "url")
+    return C.flat_map_rows(clicks, query_values,
                            "seq long, pos int, name string, value string")
 
 
@@ -61,8 +61,8 @@ def later_click(a: dict, b: dict) -> dict:
 
 def reduce_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's clicks folded in arrival order by a two-argument Python function."""
-    clicks, buckets = _clicks(spark, data_dir)
-    folded = C.reduce_by_key(clicks.select("seq", "user", "url", "ts_ms"), ["user"], later_click,
+    clicks, buckets = _clicks(spark, data_dir, "user", "url", "ts_ms")
+    folded = C.reduce_by_key(clicks, ["user"], later_click,
                              ["seq", "url", "ts_ms"], buckets)
     return folded.select("user", F.col("seq").alias("best_seq"), F.col("url").alias("best_url"),
                          F.col("ts_ms").alias("best_ts_ms"))
@@ -71,7 +71,7 @@ def reduce_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def aggregate_custom(spark: SparkSession, data_dir: str) -> DataFrame:
     """A Python accumulator (create, add, merge, result): each user's click count and
     truncated mean event time, built map-side and merged per user."""
-    clicks, _ = _clicks(spark, data_dir)
+    clicks, _ = _clicks(spark, data_dir, "user", "ts_ms")
 
     def create():
         return [0, 0]
@@ -108,15 +108,15 @@ def render_window(rows: pd.DataFrame) -> pd.DataFrame:
 
 def process_window(spark: SparkSession, data_dir: str, size_ms: int = 10_000) -> DataFrame:
     """A Python function over each (url, window)'s bounds and incremental count."""
-    clicks, buckets = _clicks(spark, data_dir)
-    kept = et.drop_late(clicks.select("seq", "url", "ts_ms"), buckets, size_ms, 0)
+    clicks, buckets = _clicks(spark, data_dir, "url", "ts_ms")
+    kept = et.drop_late(clicks, buckets, size_ms, 0)
     return C.process_window(kept, ["url"], [F.count(F.lit(1)).alias("view_count")], render_window,
                             "url string, window_start_ms long, line string")
 
 
 def process_window_builtin(spark: SparkSession, data_dir: str, size_ms: int = 10_000) -> DataFrame:
     """The same rendering with built-in expressions, for comparison."""
-    clicks, buckets = _clicks(spark, data_dir)
-    kept = et.drop_late(clicks.select("seq", "url", "ts_ms"), buckets, size_ms, 0)
+    clicks, buckets = _clicks(spark, data_dir, "url", "ts_ms")
+    kept = et.drop_late(clicks, buckets, size_ms, 0)
     counts = et.window_counts(kept, ["url"], size_ms, "view_count")
     return counts.select("url", "window_start_ms", render_url_view_count().alias("line"))

@@ -63,7 +63,8 @@ def ingest_stream(records: DataFrame, clicks_out: str, rejected_out: str, checkp
     offsets = f"{checkpoint}_offsets"
 
     def split(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.where(F.col("topic") == F.lit(topic)).dropDuplicates(["partition", "offset"])
+        fresh = (batch.where(F.col("topic") == F.lit(topic))
+                 .select("key", "value", "partition", "offset", "timestamp").distinct())
         done = _committed_offsets(spark, offsets, batch_id)
         if done is not None:
             # One row per queue partition: a small, bounded table.

@@ -20,9 +20,7 @@ from clickscope.sources.clicks import click_events_path, dedupe_clicks, read_cli
 def _clicks(spark: SparkSession, data_dir: str, *cols: str) -> tuple[DataFrame, SeqBuckets]:
     prepare(spark)
     raw = read_click_log(spark, click_events_path(data_dir))
-    clicks = dedupe_clicks(raw)
-    if cols:
-        clicks = clicks.select("seq", *cols)
+    clicks = dedupe_clicks(raw.select("seq", *cols) if cols else raw)
     return clicks, SeqBuckets.plan(raw)
 
 

@@ -31,15 +31,20 @@ def read_click_log(spark: SparkSession, path: str) -> DataFrame:
 
 
 def dedupe_clicks(clicks: DataFrame) -> DataFrame:
-    """Keep one row per ``seq``.
-
-    Copies are equal in every column, so any copy will do. The dedupe is an aggregate keyed by
-    ``seq`` with map-side partial aggregation: copies that sit in one input split collapse before
-    the shuffle, so even a ``seq`` repeated millions of times sends at most one row per split.
+    """Keep one row per ``seq``; project the needed columns (with ``seq``) first.
+
+    Copies are equal in every column, so a plain ``distinct`` over the projected columns keeps
+    exactly one row per ``seq``. It runs as a hash aggregate with map-side partial aggregation:
+    copies that sit in one input split collapse before the shuffle, so even a ``seq`` repeated
+    millions of times sends at most one row per split. (A ``dropDuplicates(["seq"])`` would
+    keep ``first()`` of each string column, which Spark can only run as a sort aggregate, and
+    its shape changes with column pruning, so two branches of one plan could not share it.)
     """
-    return clicks.dropDuplicates(["seq"])
+    return clicks.distinct()
 
 
-def read_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deduplicated clicks of ``data_dir/click_events.parquet``."""
-    return dedupe_clicks(read_click_log(spark, click_events_path(data_dir)))
+def read_clicks(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
+    """The deduplicated clicks of ``data_dir/click_events.parquet``: ``seq`` and ``cols``
+    (all columns when none are named)."""
+    raw = read_click_log(spark, click_events_path(data_dir))
+    return dedupe_clicks(raw.select("seq", *cols) if cols else raw)

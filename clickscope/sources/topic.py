@@ -54,9 +54,10 @@ def decode(records: DataFrame) -> DataFrame:
 
 def topic_records(records: DataFrame, topic: str = "clicks") -> DataFrame:
     """Records of ``topic`` (exact name) of a table, one per (partition, offset), decoded.
-    Copies are dropped by an aggregate with map-side partial aggregation."""
-    mine = records.where(F.col("topic") == F.lit(topic)).dropDuplicates(["partition", "offset"])
-    return decode(mine)
+    Copies are equal in every field, so a ``distinct`` (a hash aggregate with map-side
+    partial aggregation) keeps one of each."""
+    mine = records.where(F.col("topic") == F.lit(topic))
+    return decode(mine.select("key", "value", "partition", "offset", "timestamp").distinct())
 
 
 def parse_topic_clicks(decoded: DataFrame) -> DataFrame:

@@ -226,8 +226,8 @@ def stream_write_text(spark: SparkSession, data_dir: str, files: int = REPLAY_FI
         F.count(F.lit(1)).alias("in_files"))
     # Each line is paired back with the clicks it renders; a line survives only when the files
     # hold it exactly as often as the clicks render it, so a lost or doubled line shows.
-    rendered = read_click_log(spark, click_events_path(data_dir)).dropDuplicates(["seq"]) \
-        .select("seq", render_event().alias("line"))
+    rendered = read_click_log(spark, click_events_path(data_dir)).select("seq", "user", "url", "ts_ms") \
+        .distinct().select("seq", render_event().alias("line"))
     expected = rendered.groupBy("line").agg(F.count(F.lit(1)).alias("expected"))
     exact = written.join(expected, "line").where(F.col("in_files") == F.col("expected")).select("line")
     return rendered.join(exact, "line").select("seq", "line")

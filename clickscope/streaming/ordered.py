@@ -55,7 +55,7 @@ def classify_micro_batch(batch: DataFrame, carry: ArrivalCarry, batch_id: int, o
     over this and all earlier micro-batches (null only for the very first row)."""
     prior_ts, prior_seq = carry.before(batch_id)
     rows = batch if prior_seq is None else batch.where(F.col(order) > F.lit(prior_seq))
-    rows = rows.dropDuplicates([order])
+    rows = rows.distinct()  # copies are equal in every column
     scanned = et.with_progress(rows, SeqBuckets.plan(rows, order=order), order=order, ts=ts)
     if prior_ts is not None:
         scanned = scanned.withColumn("progress_ms", F.greatest(F.col("progress_ms"), F.lit(prior_ts)))
