@@ -34,7 +34,10 @@ class SeqBuckets:
     width: int
 
     def column(self, order: str) -> Column:
-        return F.expr(f"(`{order}` - {self.low}) div {self.width}")
+        # Never null (the order column is always set); a non-null key keeps Spark from adding
+        # an inferred null filter on one side of a join, which would stop two branches of a
+        # plan from sharing the same dedupe exchange.
+        return F.coalesce(F.expr(f"(`{order}` - {self.low}) div {self.width}"), F.lit(-1).cast("bigint"))
 
     @staticmethod
     def plan(df: DataFrame, order: str = "seq", rows_per_bucket: int = 1 << 21,
