@@ -28,37 +28,72 @@ BUCKET = "_bucket"
 
 @dataclass(frozen=True)
 class SeqBuckets:
-    """Contiguous ranges of an arrival-order column: bucket = (order - low) div width."""
+    """Contiguous ranges of an arrival-order column, balanced by row count.
+
+    ``knots`` are approximate quantiles of the order column: segment i covers
+    [knots[i], knots[i + 1]) and holds about the same share of rows as any other, whatever the
+    distribution of the values (gaps, clusters, outliers). Each segment is cut into ``per``
+    equal-width sub-ranges of ``steps[i]`` values. Values below the first knot or past the last
+    fall into the first or last segment. A bucket number never decreases as the order value
+    grows, so every bucket is one contiguous range.
+    """
+
+    knots: tuple[int, ...]
+    steps: tuple[int, ...]
+    per: int
 
-    low: int
-    width: int
+    @property
+    def count(self) -> int:
+        return len(self.steps) * self.per
 
     def column(self, order: str) -> Column:
+        v = F.col(order)
+
+        def segment(i: int) -> Column:
+            inner = F.expr(f"(`{order}` - {self.knots[i]}) div {self.steps[i]}")
+            return (F.lit(i * self.per) + F.least(F.lit(self.per - 1), F.greatest(F.lit(0), inner))).cast("bigint")
+
+        def tree(lo: int, hi: int) -> Column:  # segments lo..hi-1
+            if hi - lo == 1:
+                return segment(lo)
+            mid = (lo + hi) // 2
+            return F.when(v < F.lit(self.knots[mid]), tree(lo, mid)).otherwise(tree(mid, hi))
+
         # Never null (the order column is always set); a non-null key keeps Spark from adding
         # an inferred null filter on one side of a join, which would stop two branches of a
         # plan from sharing the same dedupe exchange.
-        return F.coalesce(F.expr(f"(`{order}` - {self.low}) div {self.width}"), F.lit(-1).cast("bigint"))
+        return F.coalesce(tree(0, len(self.steps)), F.lit(-1).cast("bigint"))
+
+    @staticmethod
+    def equal_width(low: int, width: int, buckets: int) -> "SeqBuckets":
+        """``buckets`` ranges of ``width`` values from ``low`` (one segment)."""
+        return SeqBuckets((low, low + width * buckets), (width,), buckets)
 
     @staticmethod
     def plan(df: DataFrame, order: str = "seq", rows_per_bucket: int = 1 << 21,
-             min_buckets: int | None = None, max_buckets: int = 1 << 17) -> "SeqBuckets":
-        """Size buckets from the range and count of ``order`` (one small aggregate job).
+             min_buckets: int | None = None, max_buckets: int = 1 << 17,
+             segments: int = 64) -> "SeqBuckets":
+        """Size buckets from approximate quantiles and the count of ``order`` (one aggregate).
 
-        ``df`` may be the raw input before any dedupe: only the range and a rough count matter.
-        The bucket count lies between ``min_buckets`` (default: twice the default parallelism,
-        so small inputs still spread over all cores) and ``max_buckets``.
+        ``df`` may be the raw input before any dedupe: only the distribution matters. The
+        bucket count lies between ``min_buckets`` (default: twice the default parallelism, so
+        small inputs still spread over all cores) and ``max_buckets``.
         """
-        stats = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"),
+        probs = [j / segments for j in range(segments + 1)]
+        stats = df.agg(F.percentile_approx(order, probs, 10 * segments * 100).alias("q"),
                        F.count(order).alias("n")).first()
-        if stats is None or stats["lo"] is None:
-            return SeqBuckets(0, 1)
-        lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
+        if stats is None or not stats["n"]:
+            return SeqBuckets((0, 1), (1,), 1)
+        n = int(stats["n"])
+        knots = sorted(set(int(k) for k in stats["q"]))
+        if len(knots) == 1:
+            knots.append(knots[0] + 1)
         if min_buckets is None:
             min_buckets = 2 * df.sparkSession.sparkContext.defaultParallelism
-        wanted = max(min_buckets, math.ceil(n / rows_per_bucket))
-        buckets = max(1, min(max_buckets, wanted))
-        width = max(1, math.ceil((hi - lo + 1) / buckets))
-        return SeqBuckets(lo, width)
+        wanted = max(1, min(max_buckets, max(min_buckets, math.ceil(n / rows_per_bucket))))
+        per = max(1, math.ceil(wanted / (len(knots) - 1)))
+        steps = tuple(max(1, math.ceil((knots[i + 1] - knots[i]) / per)) for i in range(len(knots) - 1))
+        return SeqBuckets(tuple(knots), steps, per)
 
 
 def global_running_max(df: DataFrame, value: Column, out: str, buckets: SeqBuckets,

@@ -19,7 +19,7 @@ def test_partition_custom_uses_the_value(spark):
 
 def test_rescale_keeps_shards_apart(spark):
     df = spark.createDataFrame([(i, i, i % 2) for i in range(1, 9)], "value int, seq long, shard int")
-    out, n = layout.rescale(df, SeqBuckets(1, 3), 2)
+    out, n = layout.rescale(df, SeqBuckets.equal_width(1, 3, 3), 2)
     placed = {r["value"]: r["p"] for r in out.select("value", F.spark_partition_id().alias("p")).collect()}
     assert n == 4
     assert {placed[v] for v in (2, 4, 6, 8)} == {0, 1} and {placed[v] for v in (1, 3, 5, 7)} == {2, 3}

@@ -21,7 +21,7 @@ def _df(spark, rows):
 
 def test_global_running_max_matches_python(spark):
     rows = _rows()
-    buckets = SeqBuckets(1, 997)  # many small buckets
+    buckets = SeqBuckets.equal_width(1, 997, 200)  # many small buckets
     got = {r["seq"]: r["m"] for r in global_running_max(_df(spark, rows), F.col("ts_ms"), "m", buckets).collect()}
     best = None
     for seq, _, _, ts in sorted(rows):
@@ -32,7 +32,7 @@ def test_global_running_max_matches_python(spark):
 def test_keyed_scans_match_python(spark):
     rows = _rows()
     df = _df(spark, rows)
-    buckets = SeqBuckets(1, 1013)
+    buckets = SeqBuckets.equal_width(1, 1013, 200)
     counts = {r["seq"]: r["clicks"] for r in R.running_count(df, ["user"], buckets).collect()}
     firsts = {r["seq"]: (r["first_url"], r["max_ts_ms"]) for r in R.running_max_first(df, ["user"], buckets).collect()}
     bests = {r["seq"]: r["best"]["order"] for r in R.running_max_by(df, ["user"], buckets).collect()}
@@ -49,7 +49,7 @@ def test_keyed_scans_match_python(spark):
 
 def test_leader_trace_matches_python(spark):
     rows = _rows(800, seed=3)
-    buckets = SeqBuckets(1, 311)
+    buckets = SeqBuckets.equal_width(1, 311, 200)
     counted = R.running_count(_df(spark, rows), ["user"], buckets)
     got = {r["seq"]: (r["leader"]["key"], r["leader"]["count"]) for r in R.leader_trace(counted, buckets).collect()}
     per, leader = {}, None
@@ -60,7 +60,14 @@ def test_leader_trace_matches_python(spark):
         assert got[seq] == leader
 
 
-def test_bucket_plan_is_bounded(spark):
-    df = spark.range(0, 100_000).withColumnRenamed("id", "seq")
-    b = SeqBuckets.plan(df, rows_per_bucket=10, max_buckets=64)
-    assert b.width * 64 >= 100_000 and b.low == 0
+def test_buckets_are_balanced_whatever_the_distribution(spark):
+    # Dense arrivals, a far cluster, and a few huge outliers.
+    values = list(range(0, 60_000)) + list(range(10 ** 12, 10 ** 12 + 30_000)) + [10 ** 15 + i for i in range(10)]
+    df = spark.createDataFrame([(v,) for v in values], "seq long")
+    b = SeqBuckets.plan(df, rows_per_bucket=10, max_buckets=128)
+    assert b.count <= 128
+    sizes = [r["count"] for r in df.groupBy(b.column("seq").alias("b")).count().collect()]
+    assert sum(sizes) == len(values) and max(sizes) <= 3 * len(values) / 64
+    # Buckets are contiguous, rising ranges.
+    ranges = df.groupBy(b.column("seq").alias("b")).agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).orderBy("b").collect()
+    assert all(x["hi"] < y["lo"] for x, y in zip(ranges, ranges[1:]))
