@@ -49,20 +49,21 @@ class SeqBuckets:
     def column(self, order: str) -> Column:
         v = F.col(order)
 
-        def segment(i: int) -> Column:
-            inner = F.expr(f"(`{order}` - {self.knots[i]}) div {self.steps[i]}")
-            return (F.lit(i * self.per) + F.least(F.lit(self.per - 1), F.greatest(F.lit(0), inner))).cast("bigint")
-
-        def tree(lo: int, hi: int) -> Column:  # segments lo..hi-1
-            if hi - lo == 1:
-                return segment(lo)
-            mid = (lo + hi) // 2
-            return F.when(v < F.lit(self.knots[mid]), tree(lo, mid)).otherwise(tree(mid, hi))
-
+        # Segment number: how many inner knots lie at or below the value. A sum of comparisons
+        # has no branches and stays inside whole-stage code generation.
+        i = F.lit(1)
+        for k in self.knots[1:-1]:
+            i = i + (v >= F.lit(k)).cast("int")
+        # The segment's first value and step come from constant arrays.
+        start = F.element_at(F.array(*[F.lit(k) for k in self.knots[:-1]]), i)
+        step = F.element_at(F.array(*[F.lit(w) for w in self.steps]), i)
+        offset = v - start
+        inner = ((offset - F.pmod(offset, step)) / step).cast("bigint")  # exact floor division
+        bucket = (i - F.lit(1)) * F.lit(self.per) + F.least(F.lit(self.per - 1), F.greatest(F.lit(0), inner))
         # Never null (the order column is always set); a non-null key keeps Spark from adding
         # an inferred null filter on one side of a join, which would stop two branches of a
         # plan from sharing the same dedupe exchange.
-        return F.coalesce(tree(0, len(self.steps)), F.lit(-1).cast("bigint"))
+        return F.coalesce(bucket.cast("bigint"), F.lit(-1).cast("bigint"))
 
     @staticmethod
     def equal_width(low: int, width: int, buckets: int) -> "SeqBuckets":
@@ -80,7 +81,7 @@ class SeqBuckets:
         small inputs still spread over all cores) and ``max_buckets``.
         """
         probs = [j / segments for j in range(segments + 1)]
-        stats = df.agg(F.percentile_approx(order, probs, 10 * segments * 100).alias("q"),
+        stats = df.agg(F.percentile_approx(order, probs, 100 * segments).alias("q"),
                        F.count(order).alias("n")).first()
         if stats is None or not stats["n"]:
             return SeqBuckets((0, 1), (1,), 1)
@@ -91,8 +92,14 @@ class SeqBuckets:
         if min_buckets is None:
             min_buckets = 2 * df.sparkSession.sparkContext.defaultParallelism
         wanted = max(1, min(max_buckets, max(min_buckets, math.ceil(n / rows_per_bucket))))
-        per = max(1, math.ceil(wanted / (len(knots) - 1)))
-        steps = tuple(max(1, math.ceil((knots[i + 1] - knots[i]) / per)) for i in range(len(knots) - 1))
+        widths = [knots[i + 1] - knots[i] for i in range(len(knots) - 1)]
+        mean = (knots[-1] - knots[0]) / len(widths)
+        if len(widths) == segments and max(widths) <= 2 * mean and min(widths) >= mean / 2:
+            # Near-uniform values: equal-width buckets over the quantile range are balanced
+            # within a factor of two, and cost the least to compute.
+            return SeqBuckets.equal_width(knots[0], max(1, math.ceil((knots[-1] - knots[0] + 1) / wanted)), wanted)
+        per = max(1, math.ceil(wanted / len(widths)))
+        steps = tuple(max(1, math.ceil(w / per)) for w in widths)
         return SeqBuckets(tuple(knots), steps, per)
 
 
