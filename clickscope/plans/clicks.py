@@ -14,6 +14,7 @@ from clickscope.operators import layout
 from clickscope.operators.custom import map_with_setup as _map_with_setup
 from clickscope.operators.scans import SeqBuckets
 from clickscope.session import prepare
+from clickscope.sinks import files
 from clickscope.sources.clicks import click_events_path, dedupe_clicks, read_click_log
 
 
@@ -108,12 +109,17 @@ def gather_rendered(spark: SparkSession, data_dir: str, tz: str = "UTC") -> Data
     return c.select("seq", F.spark_partition_id().alias("partition_id"), render_event(tz=tz).alias("line"))
 
 
-def write_click_text(spark: SparkSession, data_dir: str, tz: str = "UTC") -> DataFrame:
-    """Each click rendered as an Event text line, as the file sink writes it."""
-    return _clicks(spark, data_dir, "user", "url", "ts_ms").select("seq", render_event(tz=tz).alias("line"))
+def write_click_text(spark: SparkSession, data_dir: str, tz: str = "UTC", out_dir: str | None = None,
+                     writers: int = 4, max_records_per_file: int | None = None) -> DataFrame:
+    """Each click rendered as an Event text line; with ``out_dir`` the lines are also written as
+    UTF-8 text files by ``writers`` tasks, in folders by processing hour."""
+    rendered = _clicks(spark, data_dir, "user", "url", "ts_ms").select("seq", render_event(tz=tz).alias("line"))
+    if out_dir:
+        files.write_text_lines(rendered, out_dir, writers=writers, max_records_per_file=max_records_per_file)
+    return rendered
 
 
-def write_labelled(spark: SparkSession, data_dir: str, user: str = "Mary") -> DataFrame:
+def write_labelled(spark: SparkSession, data_dir: str, user: str = "Mary", out_dir: str | None = None) -> DataFrame:
     """Several results of one input under labels: '1' users, '2' URLs, 'filter' the URLs of one
     user's clicks. One DataFrame carries all branches, so one partitioned write (see
     ``sinks.files.write_labelled``) reads the input once."""
@@ -124,7 +130,10 @@ def write_labelled(spark: SparkSession, data_dir: str, user: str = "Mary") -> Da
         F.when(F.col("user") == F.lit(user), F.struct(F.lit("filter").alias("label"), F.col("url").alias("value"))),
     )
     out = c.select("seq", F.explode(F.filter(branches, lambda b: b.isNotNull())).alias("b"))
-    return out.select("b.label", "seq", "b.value")
+    rows = out.select("b.label", "seq", "b.value")
+    if out_dir:
+        files.write_labelled(rows, out_dir)
+    return rows
 
 
 def sql_over_view(spark: SparkSession, data_dir: str, view: str = "clicks") -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from clickscope.functions.text import split_on_space
 from clickscope.session import prepare
+from clickscope.sinks import files
 from clickscope.sources.lines import read_text_lines
 
 
@@ -38,10 +39,13 @@ def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     return t.select("line_id", F.col("pos").cast("int"), "word")
 
 
-def batch_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total occurrences of each token over all lines."""
+def batch_word_count(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Total occurrences of each token over all lines (written to ``out_dir`` if given)."""
     prepare(spark)
-    return word_counts(read_text_lines(spark, data_dir).select("line"))
+    counts = word_counts(read_text_lines(spark, data_dir).select("line"))
+    if out_dir:
+        files.write_table(counts, out_dir)
+    return counts
 
 
 def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:

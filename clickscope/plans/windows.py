@@ -14,6 +14,7 @@ from clickscope.functions.text import render_url_view_count
 from clickscope.operators import event_time as et
 from clickscope.operators.scans import SeqBuckets
 from clickscope.session import prepare
+from clickscope.sinks import files
 from clickscope.sources.clicks import click_events_path, dedupe_clicks, read_click_log
 
 
@@ -25,12 +26,16 @@ def _clicks(spark: SparkSession, data_dir: str, *cols: str) -> tuple[DataFrame,
 
 
 def url_view_count(spark: SparkSession, data_dir: str, size_ms: int = 10_000,
-                   delay_ms: int = 0) -> DataFrame:
-    """Page views per URL per tumbling event-time window, clicks of fired windows dropped."""
+                   delay_ms: int = 0, out_dir: str | None = None) -> DataFrame:
+    """Page views per URL per tumbling event-time window, clicks of fired windows dropped.
+    With ``out_dir`` the counts are also written there as a table."""
     clicks, buckets = _clicks(spark, data_dir, "url", "ts_ms")
     kept = et.drop_late(clicks, buckets, size_ms, delay_ms)
     counts = et.window_counts(kept, ["url"], size_ms, "view_count")
-    return counts.select("url", "window_start_ms", "window_end_ms", "view_count")
+    counts = counts.select("url", "window_start_ms", "window_end_ms", "view_count")
+    if out_dir:
+        files.write_table(counts, out_dir)
+    return counts
 
 
 def user_window_count(spark: SparkSession, data_dir: str, size_ms: int = 10_000,
@@ -114,10 +119,14 @@ def top_url_per_window(spark: SparkSession, data_dir: str, size_ms: int = 10_000
 
 
 def render_url_view_counts(spark: SparkSession, data_dir: str, size_ms: int = 10_000,
-                           delay_ms: int = 0, tz: str = "UTC") -> DataFrame:
-    """The flagship counts rendered as ``UrlViewCount{...}`` text lines, for export."""
+                           delay_ms: int = 0, tz: str = "UTC", out_dir: str | None = None) -> DataFrame:
+    """The flagship counts rendered as ``UrlViewCount{...}`` text lines, for export; with
+    ``out_dir`` the lines are written there as UTF-8 text."""
     counts = url_view_count(spark, data_dir, size_ms, delay_ms)
-    return counts.select("url", "window_start_ms", render_url_view_count(tz=tz).alias("line"))
+    rendered = counts.select("url", "window_start_ms", render_url_view_count(tz=tz).alias("line"))
+    if out_dir:
+        files.write_text_lines(rendered, out_dir, by_processing_hour=False)
+    return rendered
 
 
 def classify_lateness(spark: SparkSession, data_dir: str, size_ms: int = 10_000,

@@ -128,3 +128,20 @@ def parse_csv_records(lines: DataFrame, line: str = "line") -> DataFrame:
     parsed = lines.withColumn("_p", csv_fields(F.col(line)))
     parsed = parsed.where(~F.col("_p.skip"))
     return parsed.select("*", "_p.ok", "_p.user_name", "_p.url", "_p.ts").drop("_p")
+
+
+def declare_csv_source(spark: SparkSession, database: str, table: str, folder: str) -> DataFrame:
+    """Declare a typed table ``database.table`` (user_name, url, ts) over headerless CSV files.
+
+    Spaces around fields are ignored (the files put one after each comma), a quoted field may
+    hold commas, and malformed records read as nulls instead of failing the job. The database is
+    created if absent; declaring again replaces only the table's definition, never the files.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{table}`")
+    spark.sql(
+        f"CREATE TABLE `{database}`.`{table}` (user_name STRING, url STRING, ts BIGINT) USING csv "
+        "OPTIONS (header 'false', ignoreLeadingWhiteSpace 'true', ignoreTrailingWhiteSpace 'true', "
+        f"mode 'PERMISSIVE') LOCATION '{folder}'"
+    )
+    return spark.table(f"`{database}`.`{table}`")
