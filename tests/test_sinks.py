@@ -64,7 +64,7 @@ def test_jobs_write_their_outputs(spark, sf_small, tmp_path):
     assert written.exceptAll(text.select(F.col("line").alias("value"))).count() == 0
     assert spark.read.text(str(tmp_path / "text")).count() == text.count()
     labelled = clicks.write_labelled(spark, sf_small, out_dir=str(tmp_path / "labels"))
-    assert sorted(os.listdir(str(tmp_path / "labels")))[:2] == ["_SUCCESS", "label=1"]
+    assert {"label=1", "label=2"} <= set(os.listdir(str(tmp_path / "labels")))
     assert spark.read.parquet(str(tmp_path / "labels")).count() == labelled.count()
     chunks = keyed.write_buffered(spark, sf_small, out_dir=str(tmp_path / "chunks"))
     assert spark.read.parquet(str(tmp_path / "chunks")).count() == chunks.count()
