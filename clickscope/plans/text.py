@@ -56,8 +56,10 @@ def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("word", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("word_count"))).alias("running_count"))
 
 
-def approx_distinct_words(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated number of distinct tokens, from a HyperLogLog++ sketch merged map-side."""
+def approx_distinct_words(spark: SparkSession, data_dir: str, lg_k: int = 16) -> DataFrame:
+    """Estimated number of distinct tokens from one HyperLogLog sketch (about 0.4% relative
+    error at the default), built per task and merged."""
     prepare(spark)
     words = read_text_lines(spark, data_dir).select(F.explode(split_on_space(F.col("line"))).alias("word"))
-    return words.agg(F.approx_count_distinct("word", rsd).cast("bigint").alias("distinct_words_estimate"))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k))
+    return words.agg(estimate.cast("bigint").alias("distinct_words_estimate"))

@@ -56,17 +56,20 @@ def window_uv(spark: SparkSession, data_dir: str, size_ms: int = 10_000,
 
 
 def approx_window_uv(spark: SparkSession, data_dir: str, size_ms: int = 10_000,
-                     delay_ms: int = 2_000, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct users per tumbling window with HyperLogLog++ sketches.
+                     delay_ms: int = 2_000, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct users per tumbling window with HyperLogLog sketches.
 
-    Each window keeps a fixed-size sketch instead of its set of users; sketches merge map-side.
-    The user is wrapped in a struct so that a null user counts as one value.
+    Each window keeps a sketch of at most 2^lg_k registers instead of its set of users (about
+    0.8% relative error at the default); sketches merge map-side, start compact for small
+    windows, and can be stored and unioned later. A null user is sketched as a value of its
+    own that no login can equal.
     """
     clicks, buckets = _clicks(spark, data_dir, "user", "ts_ms")
     kept = et.drop_late(clicks, buckets, size_ms, delay_ms)
+    user_key = F.when(F.col("user").isNull(), F.lit("")).otherwise(F.concat(F.lit("#"), F.col("user")))
     return (
         kept.groupBy("window_start_ms")
-        .agg(F.approx_count_distinct(F.struct("user"), rsd).cast("bigint").alias("uv_estimate"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(user_key, lg_k)).cast("bigint").alias("uv_estimate"))
         .withColumn("window_end_ms", F.col("window_start_ms") + F.lit(size_ms))
         .select("window_start_ms", "window_end_ms", "uv_estimate")
     )
