@@ -20,7 +20,7 @@ from clickscope.sources.clicks import CLICK_SCHEMA, click_events_path, read_clic
 from clickscope.sources.lines import CLICK_LINE_SCHEMA, TEXT_LINE_SCHEMA, parse_click_lines
 from clickscope.streaming import processors as P
 from clickscope.streaming.ordered import start_ordered, write_batch
-from clickscope.streaming.replay import replay_stream, run_available, stage_replay
+from clickscope.streaming.replay import replay_stream, run_available, run_until_timers_fire, stage_replay
 
 REPLAY_FILES = 4
 
@@ -102,7 +102,11 @@ def stream_delayed_notice(spark: SparkSession, data_dir: str, delay_ms: int = 10
     stream = _replayed_clicks(spark, data_dir, run, files).select("seq", "user")
     rows = stream.groupBy("user").transformWithStateInPandas(
         P.DelayedNotice(delay_ms), P.DelayedNotice.OUTPUT, "Append", "ProcessingTime")
-    run_available(_to_files(rows, f"{run}/output", f"{run}/checkpoint"))
+    # Timers need the query to keep running after the input ends, so this stream runs on a
+    # processing-time trigger instead of running to the end of the input and stopping.
+    q = (rows.writeStream.format("parquet").outputMode("append").option("path", f"{run}/output")
+         .option("checkpointLocation", f"{run}/checkpoint").trigger(processingTime="1 second").start())
+    run_until_timers_fire(q, delay_ms + 3000)
     return _read_or_empty(spark, f"{run}/output", P.DelayedNotice.OUTPUT)
 
 

@@ -68,3 +68,28 @@ def run_available(query: StreamingQuery, timeout_s: int = 600) -> None:
         query.stop()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
+
+
+def run_until_timers_fire(query: StreamingQuery, wait_ms: int, timeout_s: int = 900) -> None:
+    """For a query with processing-time timers: wait until it has taken all available input,
+    keep it running ``wait_ms`` longer so the timers due after the last input fire, wait for
+    one more completed micro-batch, then stop it."""
+
+    def check() -> None:
+        if query.exception() is not None:
+            raise RuntimeError(str(query.exception()))
+        if time.time() - started > timeout_s:
+            raise TimeoutError(f"stream {query.name or query.id} still busy after {timeout_s} s")
+
+    started = time.time()
+    try:
+        while query.lastProgress is None or query.status["isDataAvailable"]:
+            check()
+            time.sleep(0.5)
+        time.sleep(wait_ms / 1000)
+        seen = query.lastProgress["batchId"]
+        while query.lastProgress["batchId"] <= seen + 1:
+            check()
+            time.sleep(0.5)
+    finally:
+        query.stop()

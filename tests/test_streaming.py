@@ -73,3 +73,38 @@ def test_stream_url_view_count_equals_batch(spark, sf_small):
     from clickscope.streaming import windows as SW
     assert collect(SW.stream_url_view_count(spark, sf_small, files=3), *cols) == \
         collect(windows.url_view_count(spark, sf_small), *cols)
+
+
+def test_stream_late_updates_equal_batch_rule(spark, sf_small):
+    from pathlib import Path
+
+    import clickscope
+    from clickscope.streaming import windows as SW
+    from oracle import assert_same
+    sql = (Path(clickscope.__file__).parent / "plans" / "sql" / "late_click_view_updates.sql").read_text()
+    assert_same(SW.stream_late_url_view_updates(spark, sf_small, files=3), sql, sf_small)
+
+
+def test_stream_periodic_ticks_match_fired_rule(spark, sf_small):
+    from pathlib import Path
+
+    import clickscope
+    from clickscope.streaming import windows as SW
+    from oracle import duckdb_result
+    sql = (Path(clickscope.__file__).parent / "plans" / "sql" / "periodic_pv_fired.sql").read_text()
+    got = SW.stream_periodic_pv(spark, sf_small, files=3).agg(
+        F.count("*"), F.sum("pv"), F.sum(F.col("tick_ms") % 1000003)).first()
+    want = duckdb_result(f"SELECT count(*), sum(pv), sum(tick_ms % 1000003) FROM ({sql})", sf_small).iloc[0]
+    assert [int(x) for x in got] == [int(x) for x in want]
+
+
+def test_processing_time_notices(spark, sf_small):
+    got = J.stream_delayed_notice(spark, sf_small, delay_ms=1, files=3)
+    arrivals = got.where("kind = 'arrival'")
+    clicks = read_click_log(spark, click_events_path(sf_small)).select("seq", "user").distinct()
+    assert collect(arrivals, "seq", "user") == collect(clicks, "seq", "user")
+    timers = got.where("kind = 'timer'")
+    # Each timer is one per (user, time), due after one of that user's arrivals.
+    assert timers.count() == timers.select("user", "at_ms").distinct().count() > 0
+    late = timers.alias("t").join(arrivals.alias("a"), F.col("t.user").eqNullSafe(F.col("a.user")) & (F.col("a.at_ms") + 1 == F.col("t.at_ms")), "left_anti")
+    assert late.count() == 0
