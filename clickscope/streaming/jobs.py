@@ -137,11 +137,16 @@ def stream_most_active_user_final(spark: SparkSession, data_dir: str, files: int
     deduped = drop_redeliveries(stream, dedupe_horizon)
     per_user = deduped.groupBy("user").agg(F.count(F.lit(1)).alias("leader_count"), F.max("seq").alias("reached_seq"))
     leader = per_user.orderBy(F.desc("leader_count"), F.desc("reached_seq")).limit(1)
-    q = (leader.writeStream.format("memory").queryName(f"leader_{run.rsplit('/', 1)[-1]}")
-         .outputMode("complete").option("checkpointLocation", f"{run}/checkpoint")
-         .trigger(availableNow=True).start())
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, f"{run}/output", batch_id)
+
+    q = (leader.writeStream.outputMode("complete").foreachBatch(publish)
+         .option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start())
     run_available(q)
-    return spark.table(f"leader_{run.rsplit('/', 1)[-1]}").select(
+    boards = _read_or_empty(spark, f"{run}/output", "user string, leader_count bigint, reached_seq bigint, batch_id int")
+    latest = boards.agg(F.max("batch_id")).first()[0]
+    return boards.where(F.col("batch_id") == F.lit(latest)).select(
         F.col("user").alias("leader_user"), "leader_count", "reached_seq")
 
 
