@@ -147,13 +147,16 @@ def namespaced_table(spark: SparkSession, data_dir: str, database: str = "clicks
     """Declare the click log in a named database and query it by its qualified name.
 
     The raw log is declared as an external Parquet table (no copy of the data), and the
-    deduplicated clicks as a view over it; both statements are idempotent.
+    deduplicated clicks as a view over it; running the job again gives the same table.
     """
     prepare(spark)
     path = click_events_path(data_dir)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    # The log table is external (declared over its location): dropping it only forgets the
+    # definition, so a rerun, or a run over another folder, declares it afresh.
+    spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{table}_log`")
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}_log` "
+        f"CREATE TABLE `{database}`.`{table}_log` "
         "(seq BIGINT, `user` STRING, url STRING, ts_ms BIGINT, arrival_ms BIGINT, shard INT) "
         f"USING parquet LOCATION '{path}'"
     )

@@ -70,3 +70,11 @@ def test_jobs_write_their_outputs(spark, sf_small, tmp_path):
     assert spark.read.parquet(str(tmp_path / "chunks")).count() == chunks.count()
     counts = windows.url_view_count(spark, sf_small, out_dir=str(tmp_path / "views"))
     assert spark.read.parquet(str(tmp_path / "views")).count() == counts.count()
+
+
+def test_namespaced_table_follows_its_folder(spark, sf_small, sf_mid):
+    from clickscope.plans import clicks
+    small = clicks.namespaced_table(spark, sf_small, database="ns_db").count()
+    assert clicks.namespaced_table(spark, sf_small, database="ns_db").count() == small
+    assert clicks.namespaced_table(spark, sf_mid, database="ns_db").count() > small
+    assert os.path.exists(os.path.join(sf_small, "click_events.parquet"))
