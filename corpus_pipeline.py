@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickscope.llm import exact_dedup, mixing, quality
+from clickscope.llm import exact_dedup, mixing, pieces, quality, simhash
 from clickscope.llm.common import read_table
 from clickscope.session import run_folder
 
@@ -19,15 +19,27 @@ def exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return exact_dedup.drop_copies(docs)
 
 
+def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group whose fingerprints are linked by three differing bits or fewer."""
+    return simhash.drop_near_copies(docs)
+
+
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take documents so that each source gets its target share; some are taken twice."""
     return mixing.mix_documents(docs)
 
 
+def piece_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Encode every document as SentencePiece ids and check them by decoding."""
+    return pieces.encode_documents(docs, pieces.read_model())
+
+
 STAGES = [
     ("quality rules", quality_rules),
     ("exact dedup", exact_copies),
+    ("near dedup", near_copies),
     ("source mix", source_mix),
+    ("piece ids", piece_ids),
 ]
 
 
