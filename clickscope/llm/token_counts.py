@@ -7,8 +7,8 @@ encoded once, and a document's count is the sum over its pre-tokens.
 from __future__ import annotations
 
 import os
-from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+import re
+from collections.abc import Iterable, Iterator
 from functools import cache
 
 import pyarrow as pa
@@ -18,54 +18,42 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from clickscope.llm.common import cut_lineage, read_table, record, text_or_empty
-from clickscope.llm.terms import corpus_terms, frequent_terms, sum_rare_terms, term_rows
+from clickscope.llm.terms import KnownValues, Splitter, corpus_terms, frequent_terms, sum_rare_terms, term_rows
 
 MODEL_FILE = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
 #: White space as the tokenizer's split pattern knows it, and that pattern.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PATTERN = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
-#: Distinct space-separated chunks whose pre-tokens a task remembers.
-HELD_CHUNKS = 300_000
-
-
 def model_path(folder: str | None = None) -> str:
     """The tokenizer's file in ``folder``, by default the folder that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], MODEL_FILE)
 
 
-def splitter(specials: list[str]) -> Callable[[str], Counter]:
-    """A function that counts the pre-tokens of a text; special strings in it are terms of their own.
+class PreTokens(Splitter):
+    """Splits texts into pre-tokens; special strings in a text are pre-tokens of their own.
 
-    A space between two visible characters always starts a pre-token. So such texts are split at spaces
-    first, and the pre-tokens of each distinct chunk are remembered.
+    A space between two visible characters always starts a pre-token. So ordinary texts are split at spaces,
+    and the pre-tokens are found once for each distinct chunk. A chunk that starts with a space is a single
+    pre-token after that space: no other chunk holds one.
     """
-    split = regex.compile(PATTERN).findall
-    odd_space = regex.compile(rf"[{SPACE}\x1c-\x1f] ").search
-    special = regex.compile("(" + "|".join(map(regex.escape, specials)) + ")") if specials else None
-    known: dict[str, list[str]] = {}
-
-    def count(text: str) -> Counter:
-        if special and special.search(text):
-            total: Counter = Counter()
-            for place, part in enumerate(special.split(text)):
-                total.update([part] if place % 2 else count(part))
-            return total
-        if odd_space(text):
-            return Counter(split(text))
+
+    def __init__(self, specials: list[str]):
+        self.split = regex.compile(PATTERN).findall
+        self.odd_space = re.compile(rf"[{SPACE}\x1c-\x1f] ").search
+        self.special = re.compile("(" + "|".join(map(re.escape, specials)) + ")") if specials else None
+
+    def chunks(self, text: str) -> list[str]:
+        if self.special and self.special.search(text):
+            parts = self.special.split(text)
+            return [" " + p for p in parts[1::2]] + [c for p in parts[::2] for c in self.chunks(p)]
+        if self.odd_space(text):
+            return [" " + p for p in self.split(text)]
         first, *rest = text.split(" ")
-        total = Counter(split(first))
-        for chunk, times in Counter(rest).items():
-            parts = known.get(chunk)
-            if parts is None:
-                if len(known) > HELD_CHUNKS:
-                    known.clear()
-                parts = known[chunk] = split(" " + chunk)
-            for part in parts:
-                total[part] += times
-        return total
+        return rest + [" " + p for p in self.split(first)]
 
-    return count
+    def terms(self, chunk: str) -> list[str]:
+        return [chunk[1:]] if chunk[:1] == " " else self.split(" " + chunk)
 
 
 @cache
@@ -92,28 +80,23 @@ def count_tokens(docs: DataFrame, model: str, text: str = "text") -> DataFrame:
     """
     tokenizer = Tokenizer.from_str(model)
     specials = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-    terms = corpus_terms(docs.select(text), _lazily(specials))
+    terms = corpus_terms(docs.select(text), lambda: PreTokens(specials))
     vocabulary = cut_lineage(terms.withColumn("pieces", piece_counts(F.col("term"), model)))
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_terms(vocabulary, "pieces"))
     heads = [c for c in docs.columns if c != text]
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count, pieces = _lazily(specials), frequent.value
+        splitter = PreTokens(specials)
+        values = KnownValues(splitter, frequent.value)
         for batch in batches:
             columns: list[list] = [[], [], []]
             place, known = [], []
             for number, text_ in zip(batch.column(0).to_pylist(), batch.column(1)):
-                total, rare = 0, {}
-                for term, times in count(text_.as_py() or "").items():
-                    own = pieces.get(term)
-                    if own:
-                        total += times * own[0]
-                    else:
-                        rare[term] = times
+                total, rare = values.of_chunks(splitter.chunks(text_.as_py() or ""))
                 place += [len(known)] + [None] * len(rare)
-                known.append(total)
-                for column, values in zip(columns, term_rows(number, rare)):
-                    column += values
+                known.append(sum(total))
+                for column, own in zip(columns, term_rows(number, rare)):
+                    column += own
             at = pa.array(place, pa.int32())
             row, term, times = columns
             yield pa.RecordBatch.from_arrays(
@@ -130,18 +113,6 @@ def count_tokens(docs: DataFrame, model: str, text: str = "text") -> DataFrame:
         *heads, (F.col("_known") + F.col("_rare")).alias("n_tokens"))
 
 
-def _lazily(specials: list[str]) -> Callable[[str], Counter]:
-    """``splitter(specials)``, made on first use in each task."""
-    made: list = []
-
-    def count(text: str) -> Counter:
-        if not made:
-            made.append(splitter(specials))
-        return made[0](text)
-
-    return count
-
-
 def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Bytes and tokens of every document, and whether it is longer than a context of ``TOKEN_LIMIT`` tokens."""
     with open(model_path(tokenizer_dir), encoding="utf-8") as file:
