@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterable, Iterator
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -24,14 +25,14 @@ from clickscope.llm.terms import HELD_CHUNKS, KnownValues, Splitter, corpus_term
 
 #: The token after the last word of a text. No word is empty.
 END = ""
-CLASSES = 32
+CLASSES = 16
 #: This many of the most frequent tokens have a class of their own; others share one by their last letters.
-OWN_CLASSES = 12
+OWN_CLASSES = 5
 ENDING = 2
-FEATURE_BITS = 14
+FEATURE_BITS = 13
 RATE = 0.15
 #: Tokens in one gradient step, and rounds after which weights are averaged. Each text is used in one round.
-STEP_TOKENS = 8192
+STEP_TOKENS = 16_384
 ROUNDS = 2
 FOLDS, HELD_OUT_FOLD = 7, 2
 
@@ -55,28 +56,26 @@ def class_column(term: Column, own: list[str]) -> Column:
     return shared
 
 
-class Contexts:
-    """Turns tokens into classes and feature rows."""
+class Contexts(dict):
+    """Turns tokens into classes and feature rows; remembers the code of each token."""
 
     def __init__(self, own: list[str]):
         self.own = {token: place for place, token in enumerate(own)}
-        self.codes: dict[str, int] = {}
 
-    def code(self, token: str) -> int:
+    def __missing__(self, token: str) -> int:
         """The token's hash and, in the lowest bits, its class."""
         place = self.own.get(token)
         if place is None:
             place = OWN_CLASSES + crc32(token[-ENDING:].encode()) % (CLASSES - OWN_CLASSES)
-        return (crc32(token.encode()) + 1) * CLASSES + place
+        code = self[token] = (crc32(token.encode()) + 1) * CLASSES + place
+        return code
 
     def of_texts(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Classes, feature rows (three for each token) and where each text starts."""
-        if len(self.codes) > HELD_CHUNKS:
-            self.codes.clear()
-        for token in set().union(*texts).difference(self.codes):
-            self.codes[token] = self.code(token)
+        if len(self) > HELD_CHUNKS:
+            self.clear()
         sizes = [len(t) for t in texts]
-        codes = np.fromiter((self.codes[w] for t in texts for w in t), np.uint64, sum(sizes))
+        codes = np.fromiter(map(self.__getitem__, chain.from_iterable(texts)), np.uint64, sum(sizes))
         starts = np.cumsum([0, *sizes[:-1]])
         last = np.r_[codes[:1], codes[:-1]] // np.uint64(CLASSES)
         last[starts] = 0
@@ -97,14 +96,19 @@ def gradient_step(weights: np.ndarray, squares: np.ndarray, uses: np.ndarray, cl
     """One adaptive step on a batch of tokens, in place. Only rows of features in the batch change."""
     slope = np.exp(log_probabilities(weights, features))
     slope[np.arange(len(classes)), classes] -= 1
-    for rows in (*features, np.full(len(classes), len(weights) - 1)):
-        order = np.argsort(rows, kind="stable")
+    total = slope.sum(axis=0)
+    squares[-1] += total * total
+    weights[-1] -= RATE * total / (np.sqrt(squares[-1]) + 1e-6)
+    uses[-1] += len(classes)
+    for rows in features:
+        order = np.argsort(rows)
         ordered = rows[order]
         starts = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
         touched = ordered[starts]
         total = np.add.reduceat(slope[order], starts, axis=0)
-        squares[touched] += total * total
-        weights[touched] -= RATE * total / (np.sqrt(squares[touched]) + 1e-6)
+        known = squares[touched] + total * total
+        squares[touched] = known
+        weights[touched] -= RATE * total / (np.sqrt(known) + 1e-6)
         uses[touched] += np.diff(np.r_[starts, len(rows)])
 
 

@@ -8,6 +8,7 @@ position (the automaton's output links) finds it, and no merge queue is needed.
 
 from __future__ import annotations
 
+import math
 import os
 import re
 from array import array
@@ -15,9 +16,11 @@ from functools import cache
 from itertools import chain
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
 from clickscope.llm.common import read_table, text_or_empty
@@ -27,6 +30,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 BLANK = "\u2581"
 #: Distinct words whose ids a worker remembers.
 HELD_WORDS = 400_000
+CODED = T.StructType().add("piece_ids", T.ArrayType(T.IntegerType())).add("lossless", "boolean")
 
 
 class PieceCoder:
@@ -50,34 +54,72 @@ class PieceCoder:
         self.automaton.make_automaton()
         known = "".join(re.escape(p) for p in self.pieces if len(p) == 1)
         self.unknown = re.compile(f"([^{known}])")
+        #: Characters that stand side by side in some piece: no merge crosses any other border.
+        self.joined = {a + b for piece in self.pieces for a, b in zip(piece, piece[1:])}
+        self.runs = re.compile(f"{BLANK}*\\w+|[^\\w{BLANK}]+|{BLANK}+").findall
+        self.made_of: dict[str, tuple[str, str]] = {}
         self.neighbours: dict[tuple[str, str], bool] = {}
+        self.parts: dict[str, list[int]] = {}
         self.words: dict[str, tuple[int, ...]] = {}
 
-    def merged(self, text: str) -> list[str]:
-        """BPE as defined: join the best-scored neighbours, leftmost first, until none is a piece."""
-        parts = list(text)
+    def merges(self, text: str) -> tuple[list[str], tuple[str, str] | None]:
+        """BPE as defined: join the best-scored neighbours, leftmost first, until none is a piece.
+
+        Returns what is left, and the pair that was joined last.
+        """
+        parts, last = list(text), None
         while True:
             pairs = [(-self.scores[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.scores]
             if not pairs:
-                return parts
+                return parts, last
             _, i = min(pairs)
+            last = parts[i], parts[i + 1]
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
 
+    def halves(self, piece: str) -> tuple[str, str]:
+        """The two pieces that BPE joins last to make ``piece``."""
+        if piece not in self.made_of:
+            self.made_of[piece] = self.merges(piece)[1]
+        return self.made_of[piece]
+
     def may_follow(self, left: str, right: str) -> bool:
-        """Whether BPE leaves the two pieces as they are when they stand side by side."""
-        known = self.neighbours.get((left, right))
-        if known is None:
-            if len(self.neighbours) > HELD_WORDS:
-                self.neighbours.clear()
-            known = self.neighbours[left, right] = self.merged(left + right) == [left, right]
-        return known
+        """Whether BPE leaves the two pieces as they are when they stand side by side.
+
+        Goes back in time: as long as a piece beside the border was not made yet, its half was there. If two
+        neighbours across the border could have been joined before either grew, they would have been.
+        """
+        if BLANK * 2 in left + right:  # runs of blanks share one score
+            return self.merges(left + right)[0] == [left, right]
+        until = math.inf
+        while True:
+            joined = self.scores.get(left + right)
+            if joined is not None and -joined < until:
+                return False
+            made_left = -self.scores[left] if len(left) > 1 else -1
+            made_right = -self.scores[right] if len(right) > 1 else -1
+            if made_left > made_right:
+                until, left = made_left, self.halves(left)[1]
+            elif made_right >= 0:
+                until, right = made_right + 0.5, self.halves(right)[0]
+            else:
+                return True
 
     def best_path(self, text: str) -> list[str]:
         """The pieces of a text all of whose characters are pieces."""
         last: list[str | None] = [None] * (len(text) + 1)
+        neighbours = self.neighbours
+        if len(neighbours) > HELD_WORDS:
+            neighbours.clear()
         for end, piece in self.automaton.iter(text):
-            start = end + 1 - len(piece)
-            if last[end + 1] is None and (start == 0 or last[start] and self.may_follow(last[start], piece)):
+            if last[end + 1] is None:
+                start = end + 1 - len(piece)
+                if start:
+                    pair = last[start], piece
+                    fits = neighbours.get(pair)
+                    if fits is None:
+                        fits = neighbours[pair] = self.may_follow(*pair)
+                    if not fits:
+                        continue
                 last[end + 1] = piece
         path, end = [], len(text)
         while end:
@@ -85,14 +127,30 @@ class PieceCoder:
             end -= len(last[end])
         return path[::-1]
 
-    def word_ids(self, word: str) -> tuple[int, ...]:
-        """Ids of a text within which no merge depends on what stands around it."""
+    def part_ids(self, part: str) -> list[int]:
+        """Ids of a part of a text; characters that are no pieces become their bytes."""
         ids = []
-        for place, part in enumerate(self.unknown.split(word)):
+        for place, text in enumerate(self.unknown.split(part)):
             if place % 2:
-                ids += [self.bytes[b] for b in part.encode()]
-            elif part:
-                ids += [self.pieces[p] for p in self.best_path(part)]
+                ids += [self.bytes[b] for b in text.encode()]
+            elif text:
+                ids += [self.pieces[p] for p in self.best_path(text)]
+        return ids
+
+    def word_ids(self, word: str) -> tuple[int, ...]:
+        """Ids of a word. Letters and marks are coded apart, and remembered, where no piece joins them."""
+        ids: list[int] = []
+        held = self.parts
+        if len(held) > HELD_WORDS:
+            held.clear()
+        runs = self.runs(word)
+        for place, run in enumerate(runs):
+            if place + 1 < len(runs) and run[-1] + runs[place + 1][0] in self.joined:
+                runs[place + 1] = run + runs[place + 1]
+                continue
+            if run not in held:
+                held[run] = self.part_ids(run)
+            ids += held[run]
         return tuple(ids)
 
     def encode(self, text: str) -> array:
@@ -121,14 +179,22 @@ def coder(model: bytes) -> PieceCoder:
     return PieceCoder(model)
 
 
+def _lists(arrays: list[array]) -> pa.Array:
+    offsets = np.cumsum([0, *map(len, arrays)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.empty(0, np.int32), *arrays])))
+
+
 def encode(text: Column, model: bytes) -> Column:
-    """Piece ids of a text column; null stays null, and the empty text has none."""
+    """``piece_ids`` of a text column without nulls, and ``lossless``: whether decoding them gives back the text."""
 
-    def ids(texts: pa.Array) -> pa.Array:
+    def coded(texts: pa.Array) -> pa.Array:
         own = coder(model)
-        return pa.array([None if t is None else own.encode(t) for t in texts.to_pylist()], pa.list_(pa.int32()))
+        texts = texts.to_pylist()
+        ids = [own.encode(t) for t in texts]
+        same = [own.decode(i) == t for i, t in zip(ids, texts)]
+        return pa.StructArray.from_arrays([_lists(ids), pa.array(same, pa.bool_())], ["piece_ids", "lossless"])
 
-    return F.arrow_udf(ids, "array<int>")(text)
+    return F.arrow_udf(coded, CODED)(text)
 
 
 def decode(ids: Column, model: bytes) -> Column:
@@ -136,7 +202,7 @@ def decode(ids: Column, model: bytes) -> Column:
 
     def texts(lists: pa.Array) -> pa.Array:
         own = coder(model)
-        return pa.array([None if x.as_py() is None else own.decode(x.as_py()) for x in lists], pa.string())
+        return pa.array([own.decode(x.values.to_numpy()) if x.is_valid else None for x in lists], pa.string())
 
     return F.arrow_udf(texts, "string")(ids)
 
@@ -153,9 +219,8 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     Null texts count as empty: no ids. A text that holds the blank character itself comes back with a space
     in its place, as from the library, and is marked as not ``lossless``.
     """
-    coded = docs.select("doc_id", text_or_empty().alias("text")).withColumn("piece_ids", encode(F.col("text"), model))
-    return coded.select("doc_id", "piece_ids", F.size("piece_ids").cast("long").alias("n_pieces"),
-                        (decode(F.col("piece_ids"), model) == F.col("text")).alias("lossless"))
+    coded = docs.select("doc_id", encode(text_or_empty(), model).alias("coded"))
+    return coded.select("doc_id", "coded.piece_ids", F.size("coded.piece_ids").cast("long").alias("n_pieces"), "coded.lossless")
 
 
 def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

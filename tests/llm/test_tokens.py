@@ -55,6 +55,13 @@ def test_piece_ids(spark, data_dir, texts):
         assert r.lossless == (pieces.BLANK not in text) and r.n_pieces == len(r.piece_ids)
 
 
+def test_decoding_a_column(spark):
+    model = pieces.read_model()
+    rows = spark.createDataFrame([("a b",), ("",), (" é\n",)], "text string")
+    ids = rows.select("text", pieces.encode(rows.text, model)["piece_ids"].alias("ids"))
+    assert all(r.text == r.back for r in ids.select("text", pieces.decode(ids.ids, model).alias("back")).collect())
+
+
 def test_coder_forgets_words(monkeypatch):
     monkeypatch.setattr(pieces, "HELD_WORDS", 2)
     own = pieces.PieceCoder(pieces.read_model())
