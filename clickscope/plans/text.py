@@ -61,5 +61,6 @@ def approx_distinct_words(spark: SparkSession, data_dir: str, lg_k: int = 16) ->
     error at the default), built per task and merged."""
     prepare(spark)
     words = read_text_lines(spark, data_dir).select(F.explode(split_on_space(F.col("line"))).alias("word"))
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k))
+    # sketches skip empty strings, and the empty token counts as a word
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("#"), F.col("word")), lg_k))
     return words.agg(estimate.cast("bigint").alias("distinct_words_estimate"))

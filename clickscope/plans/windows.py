@@ -66,7 +66,7 @@ def approx_window_uv(spark: SparkSession, data_dir: str, size_ms: int = 10_000,
     """
     clicks, buckets = _clicks(spark, data_dir, "user", "ts_ms")
     kept = et.drop_late(clicks, buckets, size_ms, delay_ms)
-    user_key = F.when(F.col("user").isNull(), F.lit("")).otherwise(F.concat(F.lit("#"), F.col("user")))
+    user_key = F.when(F.col("user").isNull(), F.lit("null")).otherwise(F.concat(F.lit("#"), F.col("user")))
     return (
         kept.groupBy("window_start_ms")
         .agg(F.hll_sketch_estimate(F.hll_sketch_agg(user_key, lg_k)).cast("bigint").alias("uv_estimate"))

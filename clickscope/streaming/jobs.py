@@ -116,9 +116,10 @@ def drop_redeliveries(stream: DataFrame, horizon: int = 1_000_000) -> DataFrame:
     The dedupe watermark runs on ``seq`` itself: a new click always has a greater ``seq`` than
     every earlier one, so it is never late, while a copy is dropped either as a duplicate
     within ``horizon`` seq values of its original or as late after that. State is bounded by
-    the horizon.
+    the horizon. A watermark starts at zero and drops what is at it, so the first ``seq`` (0)
+    is put one past it.
     """
-    keyed = stream.withColumn("_seq_time", F.timestamp_millis("seq"))
+    keyed = stream.withColumn("_seq_time", F.timestamp_millis(F.col("seq") + 1))
     return (keyed.withWatermark("_seq_time", f"{int(horizon)} milliseconds")
             .dropDuplicatesWithinWatermark(["seq"]).drop("_seq_time"))
 
@@ -229,7 +230,7 @@ def stream_write_text(spark: SparkSession, data_dir: str, files: int = REPLAY_FI
     stream = _replayed_clicks(spark, data_dir, run, files)
     deduped = drop_redeliveries(stream)
     run_available(write_text_stream(deduped, f"{run}/output", f"{run}/checkpoint"))
-    written = spark.read.text(f"{run}/output").groupBy(F.col("value").alias("line")).agg(
+    written = spark.read.option("lineSep", "\n").text(f"{run}/output").groupBy(F.col("value").alias("line")).agg(
         F.count(F.lit(1)).alias("in_files"))
     # Each line is paired back with the clicks it renders; a line survives only when the files
     # hold it exactly as often as the clicks render it, so a lost or doubled line shows.

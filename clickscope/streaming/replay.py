@@ -58,19 +58,15 @@ def replay_stream(spark: SparkSession, folder: str, schema: StructType, files_pe
             .parquet(folder))
 
 
-def run_available(query: StreamingQuery, timeout_s: int = 600) -> None:
-    """Wait for an ``availableNow`` query to finish, then make sure it is stopped."""
+def run_available(query: StreamingQuery) -> None:
+    """Wait for an ``availableNow`` query to finish, however long its input takes; then make sure it is stopped."""
     try:
-        finished = query.awaitTermination(timeout_s)
-        if not finished:
-            raise TimeoutError(f"stream {query.name or query.id} did not finish in {timeout_s} s")
+        query.awaitTermination()
     finally:
         query.stop()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
 
 
-def run_until_timers_fire(query: StreamingQuery, wait_ms: int, timeout_s: int = 900) -> None:
+def run_until_timers_fire(query: StreamingQuery, wait_ms: int) -> None:
     """For a query with processing-time timers: wait until it has taken all available input,
     keep it running ``wait_ms`` longer so the timers due after the last input fire, wait for
     one more completed micro-batch, then stop it."""
@@ -78,10 +74,7 @@ def run_until_timers_fire(query: StreamingQuery, wait_ms: int, timeout_s: int =
     def check() -> None:
         if query.exception() is not None:
             raise RuntimeError(str(query.exception()))
-        if time.time() - started > timeout_s:
-            raise TimeoutError(f"stream {query.name or query.id} still busy after {timeout_s} s")
 
-    started = time.time()
     try:
         while query.lastProgress is None or query.status["isDataAvailable"]:
             check()
