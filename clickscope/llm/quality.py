@@ -93,7 +93,8 @@ def clean_documents(docs: DataFrame, text: str = "text") -> DataFrame:
 
     Null and empty texts are rejected. All other columns and repeated rows pass unchanged.
     """
-    passed = docs.withColumn("_q", judged(text)).where("_q.kept").withColumn(text, F.col("_q.clean_text"))
+    once = judged.asNondeterministic()  # else Spark judges again for the filter
+    passed = docs.withColumn("_q", once(text)).where("_q.kept").withColumn(text, F.col("_q.clean_text"))
     if "n_chars" in docs.columns:
         passed = passed.withColumn("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
     return passed.select(docs.columns)
