@@ -48,12 +48,17 @@ def batch_word_count(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return counts
 
 
-def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_word_count(spark: SparkSession, data_dir: str, piece: int = 100_000) -> DataFrame:
     """Every intermediate count of the keyed running word count: a word seen n times gives
     1, 2, ..., n. The set of rows does not depend on arrival order, so it is generated from
-    the final counts; no word's occurrences are ever sorted together."""
+    the final counts; no word's occurrences are ever sorted together. A frequent word's counts
+    are made in runs of ``piece``, dealt over all tasks."""
     counts = batch_word_count(spark, data_dir)
-    return counts.select("word", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("word_count"))).alias("running_count"))
+    first = F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("word_count"), F.lit(piece).cast("bigint")))
+    runs = counts.select("word", "word_count", first.alias("first"))
+    dealt = runs.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "word", "first")
+    last = F.least(F.col("word_count"), F.col("first") + F.lit(piece - 1))
+    return dealt.select("word", F.explode(F.sequence(F.col("first"), last)).alias("running_count"))
 
 
 def approx_distinct_words(spark: SparkSession, data_dir: str, lg_k: int = 16) -> DataFrame:

@@ -1,7 +1,7 @@
 """Jobs over the message queue's 'clicks' topic: decoded records and a typed click table.
 
-The batch forms read a captured table of records; ``ingest_stream`` is the same logic as a
-restartable stream over ``spark.readStream`` (Kafka, or files of the same shape).
+``ingest_stream`` and ``read_topic_stream`` are restartable streams over ``spark.readStream`` (Kafka,
+or files of the same shape); the batch forms read a captured table of records.
 """
 
 from __future__ import annotations
@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pyspark.errors import AnalysisException
-
-from clickscope.session import prepare
-from clickscope.sources.topic import decode, parse_topic_clicks, read_topic_table, topic_records
-from clickscope.streaming.ordered import write_batch
+from clickscope.session import prepare, run_folder
+from clickscope.sources.topic import TOPIC_SCHEMA, decode, parse_topic_clicks, read_topic_table, topic_records
+from clickscope.streaming.ordered import read_batch, write_batch
+from clickscope.streaming.replay import replay_stream, run_available, stage_replay
 
 ACCEPTED = ["partition", "offset", "record_ts", "user", "url", "ts_ms"]
+ACCEPTED_SCHEMA = "partition int, offset bigint, record_ts timestamp, user string, url string, ts_ms bigint"
 
 
 def read_topic(spark: SparkSession, data_dir: str, topic: str = "clicks") -> DataFrame:
@@ -25,8 +25,21 @@ def read_topic(spark: SparkSession, data_dir: str, topic: str = "clicks") -> Dat
     return recs.select("partition", "offset", "record_ts", "key_text", "value_text")
 
 
-def topic_click_ingest(spark: SparkSession, data_dir: str, topic: str = "clicks") -> DataFrame:
-    """Accepted click records of the topic as typed clicks."""
+def topic_click_ingest(spark: SparkSession, data_dir: str, topic: str = "clicks", files: int = 4) -> DataFrame:
+    """The topic streamed into a typed click table; records that are no clicks go to a quarantine.
+
+    Captured records are replayed in offset order, as each queue partition delivers them.
+    """
+    prepare(spark)
+    run = run_folder(spark, "topic_click_ingest")
+    stage_replay(read_topic_table(spark, data_dir), f"{run}/input", "offset", files)
+    records = replay_stream(spark, f"{run}/input", TOPIC_SCHEMA)
+    run_available(ingest_stream(records, f"{run}/clicks", f"{run}/rejected", f"{run}/checkpoint", topic))
+    return spark.read.schema(ACCEPTED_SCHEMA).parquet(f"{run}/clicks").select(*ACCEPTED)
+
+
+def topic_clicks(spark: SparkSession, data_dir: str, topic: str = "clicks") -> DataFrame:
+    """Accepted click records of a captured topic, read as a table."""
     prepare(spark)
     parsed = parse_topic_clicks(topic_records(read_topic_table(spark, data_dir), topic))
     return parsed.where(F.col("ok")).select(*ACCEPTED)
@@ -39,13 +52,21 @@ def topic_quarantine(spark: SparkSession, data_dir: str, topic: str = "clicks")
     return parsed.where(~F.col("ok")).select("partition", "offset", "value")
 
 
-def _committed_offsets(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
-    try:
-        done = spark.read.parquet(folder)
-    except AnalysisException:
-        return None
-    return (done.where(F.col("batch_id") < batch_id).groupBy("partition")
-            .agg(F.max("max_offset").alias("done_offset")))
+def _new_records(batch: DataFrame, topic: str, offsets: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """The batch's records of ``topic`` not handled before, decoded, and the greatest offset of
+    each queue partition up to and including this batch."""
+    fresh = (batch.where(F.col("topic") == F.lit(topic))
+             .select("key", "value", "partition", "offset", "timestamp").distinct())
+    reached = fresh.groupBy("partition").agg(F.max("offset").alias("done_offset"))
+    done = read_batch(batch.sparkSession, offsets, batch_id - 1)
+    if done is not None:
+        done = done.select("partition", "done_offset")
+        # One row per queue partition: a small, bounded table.
+        fresh = (fresh.join(F.broadcast(done), "partition", "left")
+                 .where(F.col("done_offset").isNull() | (F.col("offset") > F.col("done_offset")))
+                 .drop("done_offset"))
+        reached = reached.unionByName(done).groupBy("partition").agg(F.max("done_offset").alias("done_offset"))
+    return decode(fresh), reached
 
 
 def ingest_stream(records: DataFrame, clicks_out: str, rejected_out: str, checkpoint: str,
@@ -54,30 +75,40 @@ def ingest_stream(records: DataFrame, clicks_out: str, rejected_out: str, checkp
 
     Offsets of a queue partition arrive in order, so a redelivered record is either a copy
     inside its micro-batch or at or below the greatest offset already handled for its
-    partition. That greatest offset is kept per micro-batch under ``checkpoint`` (one row per
-    queue partition), so nothing is dropped for being late and the dedupe state stays the size
-    of the partition count. After a stop the query resumes from its checkpoint; a replayed
-    micro-batch overwrites its own outputs.
+    partition. Those offsets are kept per micro-batch under ``checkpoint`` (one row per queue
+    partition), so nothing is dropped for being late and the dedupe state stays the size of the
+    partition count. After a stop the query resumes from its checkpoint.
     """
-    spark = records.sparkSession
     offsets = f"{checkpoint}_offsets"
 
     def split(batch: DataFrame, batch_id: int) -> None:
-        fresh = (batch.where(F.col("topic") == F.lit(topic))
-                 .select("key", "value", "partition", "offset", "timestamp").distinct())
-        done = _committed_offsets(spark, offsets, batch_id)
-        if done is not None:
-            # One row per queue partition: a small, bounded table.
-            fresh = (fresh.join(F.broadcast(done), "partition", "left")
-                     .where(F.col("done_offset").isNull() | (F.col("offset") > F.col("done_offset")))
-                     .drop("done_offset"))
-        parsed = parse_topic_clicks(decode(fresh)).persist()
+        batch.persist()
         try:
+            fresh, reached = _new_records(batch, topic, offsets, batch_id)
+            parsed = parse_topic_clicks(fresh)
             write_batch(parsed.where(F.col("ok")).select(*ACCEPTED), clicks_out, batch_id)
             write_batch(parsed.where(~F.col("ok")).select("partition", "offset", "value"), rejected_out, batch_id)
-            write_batch(parsed.groupBy("partition").agg(F.max("offset").alias("max_offset")), offsets, batch_id)
+            write_batch(reached, offsets, batch_id)
         finally:
-            parsed.unpersist()
+            batch.unpersist()
+
+    return _start(records, split, checkpoint, trigger_once)
+
+
+def read_topic_stream(records: DataFrame, out: str, checkpoint: str, topic: str = "clicks",
+                      trigger_once: bool = True):
+    """Stream the topic's records, decoded and each delivered once, to Parquet under ``out``.
+    After a stop the query resumes after the last handled offsets."""
+    offsets = f"{checkpoint}_offsets"
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        fresh, reached = _new_records(batch, topic, offsets, batch_id)
+        write_batch(fresh.drop("value"), out, batch_id)
+        write_batch(reached, offsets, batch_id)
+
+    return _start(records, deliver, checkpoint, trigger_once)
+
 
-    w = records.writeStream.foreachBatch(split).option("checkpointLocation", checkpoint)
+def _start(records: DataFrame, each, checkpoint: str, trigger_once: bool):
+    w = records.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     return (w.trigger(availableNow=True) if trigger_once else w).start()

@@ -34,8 +34,12 @@ TEXT_LINE_SCHEMA = T.StructType([
 ])
 
 
+def click_lines_path(data_dir: str) -> str:
+    return f"{data_dir.rstrip('/')}/click_lines.parquet"
+
+
 def read_click_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.schema(CLICK_LINE_SCHEMA).parquet(f"{data_dir.rstrip('/')}/click_lines.parquet")
+    return spark.read.schema(CLICK_LINE_SCHEMA).parquet(click_lines_path(data_dir))
 
 
 def read_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,18 +134,28 @@ def parse_csv_records(lines: DataFrame, line: str = "line") -> DataFrame:
     return parsed.select("*", "_p.ok", "_p.user_name", "_p.url", "_p.ts").drop("_p")
 
 
+def declare_table(spark: SparkSession, name: str, columns: str, source: str, folder: str,
+                  options: dict[str, str] | None = None) -> None:
+    """Declare table ``name`` over the files in ``folder``. Declaring it again replaces only its
+    definition, never the files."""
+    def quoted(text: str) -> str:
+        return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("\n", "\\n") + "'"
+
+    given = ", ".join(f"{key} {quoted(value)}" for key, value in (options or {}).items())
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING {source} "
+              + (f"OPTIONS ({given}) " if given else "") + f"LOCATION {quoted(folder)}")
+
+
 def declare_csv_source(spark: SparkSession, database: str, table: str, folder: str) -> DataFrame:
     """Declare a typed table ``database.table`` (user_name, url, ts) over headerless CSV files.
 
     Spaces around fields are ignored (the files put one after each comma), a quoted field may
     hold commas, and malformed records read as nulls instead of failing the job. The database is
-    created if absent; declaring again replaces only the table's definition, never the files.
+    created if absent.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{table}`")
-    spark.sql(
-        f"CREATE TABLE `{database}`.`{table}` (user_name STRING, url STRING, ts BIGINT) USING csv "
-        "OPTIONS (header 'false', ignoreLeadingWhiteSpace 'true', ignoreTrailingWhiteSpace 'true', "
-        f"mode 'PERMISSIVE') LOCATION '{folder}'"
-    )
+    declare_table(spark, f"`{database}`.`{table}`", "user_name STRING, url STRING, ts BIGINT", "csv", folder,
+                  {"header": "false", "ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true",
+                   "mode": "PERMISSIVE"})
     return spark.table(f"`{database}`.`{table}`")

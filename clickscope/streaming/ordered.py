@@ -7,8 +7,8 @@ all clicks that arrived before it. This stage restores that rule on a stream:
 * each micro-batch (``foreachBatch``) is scanned in ``seq`` order with the same distributed
   prefix scan as the batch jobs, seeded with the greatest event time and ``seq`` of all earlier
   micro-batches;
-* that carry is one row per micro-batch, written under the run's checkpoint folder, so a
-  replayed micro-batch recomputes the same rows and overwrites the same output;
+* that carry is one row per micro-batch, written under the run's checkpoint folder; a
+  micro-batch replayed after a failure finds its output already in place and leaves it alone;
 * rows at or below the carried ``seq`` are redelivered copies and are dropped.
 
 The classified rows go to a per-batch folder that a native streaming aggregation reads as a
@@ -19,14 +19,15 @@ aggregation never drops a kept row and emits each window once, when final.
 
 from __future__ import annotations
 
+import uuid
 from typing import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickscope.operators import event_time as et
 from clickscope.operators.scans import SeqBuckets
+from clickscope.session import file_system
 
 
 class ArrivalCarry:
@@ -37,16 +38,13 @@ class ArrivalCarry:
         self.folder = folder
 
     def before(self, batch_id: int) -> tuple[int | None, int | None]:
-        try:
-            df = self.spark.read.parquet(self.folder)
-        except AnalysisException:
-            return None, None
-        row = df.where(F.col("batch_id") < batch_id).agg(F.max("max_ts"), F.max("max_seq")).first()
-        return (row[0], row[1]) if row is not None else (None, None)
+        last = read_batch(self.spark, self.folder, batch_id - 1)
+        row = last.first() if last is not None else None
+        return (row["max_ts"], row["max_seq"]) if row is not None else (None, None)
 
     def record(self, batch_id: int, max_ts: int | None, max_seq: int | None) -> None:
-        self.spark.createDataFrame([(max_ts, max_seq)], "max_ts bigint, max_seq bigint").coalesce(1) \
-            .write.mode("overwrite").parquet(f"{self.folder}/batch_id={batch_id}")
+        row = self.spark.createDataFrame([(max_ts, max_seq)], "max_ts bigint, max_seq bigint").coalesce(1)
+        write_batch(row, self.folder, batch_id)
 
 
 def classify_micro_batch(batch: DataFrame, carry: ArrivalCarry, batch_id: int, order: str = "seq",
@@ -73,7 +71,7 @@ def start_ordered(stream: DataFrame, run: str, emit: Callable[[DataFrame, int],
                   order: str = "seq", ts: str = "ts_ms", name: str | None = None):
     """Start the ordered stage: ``emit(classified_rows, batch_id)`` per micro-batch.
 
-    ``emit`` must write idempotently by ``batch_id``; the carry lives in ``run/carry`` and the
+    ``emit`` must write once for each ``batch_id`` (``write_batch`` does); the carry lives in ``run/carry`` and the
     query checkpoint in ``run/ordered_checkpoint``.
     """
     spark = stream.sparkSession
@@ -93,5 +91,23 @@ def start_ordered(stream: DataFrame, run: str, emit: Callable[[DataFrame, int],
 
 
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Idempotent per-batch output: a replayed batch overwrites its own folder."""
-    df.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+    """Write a micro-batch's output once, to ``folder/batch_id=<id>``.
+
+    The files are written to a hidden folder and appear under their final name in one rename,
+    so a stream that reads ``folder`` never sees half a batch. A replayed micro-batch has the
+    same rows, so output that is already there stays, and no reader takes it a second time.
+    """
+    spark = df.sparkSession
+    fs, path = file_system(spark, folder)
+    done = path(f"{folder}/batch_id={batch_id}")
+    if fs.exists(done):
+        return
+    written = f"{folder}/_written/{uuid.uuid4().hex}"
+    df.write.parquet(written)
+    if not fs.rename(path(written), done):
+        raise OSError(f"could not move {written} to {done}")
+
+
+def read_batch(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
+    """The output that ``write_batch`` left for one micro-batch; none before the first."""
+    return spark.read.parquet(f"{folder}/batch_id={batch_id}") if batch_id >= 0 else None

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from clickscope.session import file_system
+
 
 def stage_replay(df: DataFrame, folder: str, order: str, files: int) -> str:
     """Append ``df`` to ``folder`` as ``files`` Parquet files of consecutive ``order`` ranges.
@@ -29,27 +31,21 @@ def stage_replay(df: DataFrame, folder: str, order: str, files: int) -> str:
     return folder
 
 
-def _fs(spark: SparkSession, folder: str):
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    return jvm, path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
 def _data_files(spark: SparkSession, folder: str) -> dict[str, int]:
-    jvm, path, fs = _fs(spark, folder)
-    if not fs.exists(path):
+    fs, path = file_system(spark, folder)
+    if not fs.exists(path(folder)):
         return {}
-    return {st.getPath().toString(): st.getModificationTime() for st in fs.listStatus(path)
+    return {st.getPath().toString(): st.getModificationTime() for st in fs.listStatus(path(folder))
             if st.getPath().getName().startswith("part-")}
 
 
 def _stamp_in_order(spark: SparkSession, folder: str, before: set[str]) -> None:
     """Give the files written since ``before`` rising modification times in name order."""
-    jvm, _, fs = _fs(spark, folder)
+    fs, path = file_system(spark, folder)
     files = _data_files(spark, folder)
     start = max([int(time.time() * 1000)] + list(files.values())) + 1000
     for i, name in enumerate(sorted(n for n in files if n not in before)):
-        fs.setTimes(jvm.org.apache.hadoop.fs.Path(name), start + 1000 * i, -1)
+        fs.setTimes(path(name), start + 1000 * i, -1)
 
 
 def replay_stream(spark: SparkSession, folder: str, schema: StructType, files_per_trigger: int = 1) -> DataFrame:

@@ -139,3 +139,20 @@ def test_csv_records(spark, tmp_path):
                   "line_id", "user_name", "url", "ts")
     assert got == [(1, "Mary", "./a,b", 1000), (2, "Bob", "./cart", 2000), (6, "q", "r", -7)]
     assert os.path.isdir(str(tmp_path / "out_rejected"))
+
+
+def test_running_word_count_in_small_runs(spark, tmp_path):
+    folder = write_text_lines(spark, str(tmp_path), ["a a a b", "a a  a a", "b"])
+    got = collect(T.running_word_count(spark, folder, piece=3), "word", "running_count")
+    assert got == [("", 1)] + [("a", n) for n in range(1, 8)] + [("b", 1), ("b", 2)]
+
+
+def test_csv_copy_keeps_every_value(spark, tmp_path):
+    # Made-up records with odd characters; the last two are not records of three fields.
+    records = [',"",1', '" Ann ","./a,b",2', '\x0bBob,./x\ry,3', 'C\\,say "hi" now,4', '\ufeffDee, ./home ,+5\r',
+               "one,two", "a,b,c"]
+    folder = write_click_lines(spark, str(tmp_path / "in"), records)
+    got = collect(L.csv_table_copy(spark, folder, out_dir=str(tmp_path / "out")), "line_id", "user_name", "url", "ts")
+    assert got == [(1, "", "", 1), (2, " Ann ", "./a,b", 2), (3, "\x0bBob", "./x\ry", 3),
+                   (4, "C\\", 'say "hi" now', 4), (5, "\ufeffDee", "./home", 5)]
+    assert collect(spark.read.parquet(str(tmp_path / "out_rejected")), "line_id") == [(6,), (7,)]

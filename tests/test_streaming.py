@@ -10,6 +10,8 @@ from clickscope.sources.topic import read_topic_table
 from clickscope.plans import topic as topic_jobs
 from clickscope.streaming import processors as P
 from clickscope.streaming import jobs as J
+from clickscope.streaming import windows as SW
+from clickscope.streaming.ordered import write_batch
 from clickscope.streaming.replay import replay_stream, run_available, stage_replay
 from fixtures import collect
 
@@ -56,21 +58,58 @@ def test_word_counts_survive_restart(spark, sf_small, tmp_path):
         collect(text.batch_word_count(spark, sf_small), "word", "word_count")
 
 
-def test_topic_ingest_survives_restart(spark, sf_small, tmp_path):
-    # Records arrive in broker-time order across queue partitions.
-    recs = read_topic_table(spark, sf_small).withColumn("t", F.unix_micros("timestamp"))
-    cut = recs.approxQuantile("t", [0.5], 0.0)[0]
-    inp, clicks, rejected, ck = (str(tmp_path / n) for n in ("in", "clicks", "rejected", "ck"))
+def test_topic_streams_survive_restart(spark, sf_small, tmp_path):
+    recs = read_topic_table(spark, sf_small)
+    cut = recs.approxQuantile("offset", [0.5], 0.0)[0]
+    inp, clicks, rejected, ck, text, text_ck = (
+        str(tmp_path / n) for n in ("in", "clicks", "rejected", "ck", "text", "text_ck"))
     for first, base in ((True, 10 ** 12), (False, 2 * 10 ** 12)):
-        _stage_half(recs, inp, "t", 2, first, cut, base)
+        _stage_half(recs, inp, "offset", 2, first, cut, base)
         run_available(topic_jobs.ingest_stream(replay_stream(spark, inp, recs.schema), clicks, rejected, ck))
+        run_available(topic_jobs.read_topic_stream(replay_stream(spark, inp, recs.schema), text, text_ck))
     cols = ("partition", "offset", "user", "url", "ts_ms")
-    assert collect(spark.read.parquet(clicks), *cols) == collect(topic_jobs.topic_click_ingest(spark, sf_small), *cols)
+    assert collect(spark.read.parquet(clicks), *cols) == collect(topic_jobs.topic_clicks(spark, sf_small), *cols)
+    cols = ("partition", "offset", "value")
+    assert collect(spark.read.parquet(rejected), *cols) == collect(topic_jobs.topic_quarantine(spark, sf_small), *cols)
+    cols = ("partition", "offset", "key_text", "value_text")
+    assert collect(spark.read.parquet(text), *cols) == collect(topic_jobs.read_topic(spark, sf_small), *cols)
+
+
+def test_window_streams_survive_restart(spark, sf_small, tmp_path):
+    src = read_click_log(spark, click_events_path(sf_small))
+    cut = src.approxQuantile("seq", [0.5], 0.0)[0]
+    inp = str(tmp_path / "in")
+    jobs = {
+        "views": lambda clicks, run: SW.url_view_windows(clicks, run),
+        "visitors": lambda clicks, run: SW.visitor_windows(clicks, run, 10_000, None, 2_000),
+        "late": lambda clicks, run: SW.late_view_updates(clicks, run),
+        "trace": lambda clicks, run: SW.watermark_trace(clicks, run),
+    }
+    for first in (True, False):
+        _stage_half(src, inp, "seq", 2, first, cut, None)
+        got = {name: job(replay_stream(spark, inp, CLICK_SCHEMA), str(tmp_path / name)) for name, job in jobs.items()}
+    cols = ("url", "window_start_ms", "view_count")
+    assert collect(got["views"], *cols) == collect(windows.url_view_count(spark, sf_small), *cols)
+    cols = ("window_start_ms", "uv")
+    assert collect(got["visitors"], *cols) == collect(windows.window_uv(spark, sf_small), *cols)
+    cols = ("seq", "watermark_ms")
+    assert collect(got["trace"], *cols) == collect(windows.watermark_trace(spark, sf_small), *cols)
+    cols = ("url", "window_start_ms", "kind", "view_count", "trigger_seq")
+    assert collect(got["late"], *cols) == collect(SW.stream_late_url_view_updates(spark, sf_small), *cols)
+
+
+def test_replayed_batch_counts_once(spark, tmp_path):
+    folder = str(tmp_path / "out")
+    rows = spark.range(3)
+    write_batch(rows, folder, 0)
+    names = spark.read.parquet(folder).inputFiles()
+    write_batch(rows, folder, 0)
+    assert spark.read.parquet(folder).inputFiles() == names
+    assert spark.read.parquet(folder).count() == 3
 
 
 def test_stream_url_view_count_equals_batch(spark, sf_small):
     cols = ("url", "window_start_ms", "view_count")
-    from clickscope.streaming import windows as SW
     assert collect(SW.stream_url_view_count(spark, sf_small, files=3), *cols) == \
         collect(windows.url_view_count(spark, sf_small), *cols)
 
@@ -79,7 +118,6 @@ def test_stream_late_updates_equal_batch_rule(spark, sf_small):
     from pathlib import Path
 
     import clickscope
-    from clickscope.streaming import windows as SW
     from oracle import assert_same
     sql = (Path(clickscope.__file__).parent / "plans" / "sql" / "late_click_view_updates.sql").read_text()
     assert_same(SW.stream_late_url_view_updates(spark, sf_small, files=3), sql, sf_small)
@@ -89,7 +127,6 @@ def test_stream_periodic_ticks_match_fired_rule(spark, sf_small):
     from pathlib import Path
 
     import clickscope
-    from clickscope.streaming import windows as SW
     from oracle import duckdb_result
     sql = (Path(clickscope.__file__).parent / "plans" / "sql" / "periodic_pv_fired.sql").read_text()
     got = SW.stream_periodic_pv(spark, sf_small, files=3).agg(
