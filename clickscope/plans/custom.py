@@ -15,7 +15,7 @@ from clickscope.operators import custom as C
 from clickscope.operators import event_time as et
 from clickscope.operators.scans import SeqBuckets
 from clickscope.session import prepare
-from clickscope.sources.clicks import click_events_path, dedupe_clicks, read_click_log
+from clickscope.sources.clicks import click_events_path, dedupe_clicks, read_click_log, read_clicks
 
 
 def _clicks(spark: SparkSession, data_dir: str, *cols: str) -> tuple[DataFrame, SeqBuckets]:
@@ -31,7 +31,7 @@ def page_of(rows: pd.DataFrame) -> pd.Series:
 
 def map_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """A vectorized Python scalar over every click: the page its URL points at."""
-    clicks, _ = _clicks(spark, data_dir, "url")
+    clicks = read_clicks(spark, data_dir, "url")
     return C.map_rows(clicks, page_of, "page")
 
 
@@ -49,7 +49,7 @@ def query_values(rows: pd.DataFrame) -> pd.DataFrame:
 
 def flat_map_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """A Python zero-to-many function over every click: its URL's query parameters."""
-    clicks, _ = _clicks(spark, data_dir, "url")
+    clicks = read_clicks(spark, data_dir, "url")
     return C.flat_map_rows(clicks, query_values,
                            "seq long, pos int, name string, value string")
 
@@ -71,7 +71,7 @@ def reduce_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def aggregate_custom(spark: SparkSession, data_dir: str) -> DataFrame:
     """A Python accumulator (create, add, merge, result): each user's click count and
     truncated mean event time, built map-side and merged per user."""
-    clicks, _ = _clicks(spark, data_dir, "user", "ts_ms")
+    clicks = read_clicks(spark, data_dir, "user", "ts_ms")
 
     def create():
         return [0, 0]

@@ -15,7 +15,7 @@ from clickscope.operators import event_time as et
 from clickscope.operators.scans import SeqBuckets
 from clickscope.session import prepare
 from clickscope.sinks import files
-from clickscope.sources.clicks import click_events_path, dedupe_clicks, read_click_log
+from clickscope.sources.clicks import click_events_path, dedupe_clicks, read_click_log, read_clicks
 
 
 def _clicks(spark: SparkSession, data_dir: str, *cols: str) -> tuple[DataFrame, SeqBuckets]:
@@ -156,7 +156,7 @@ def drop_late(spark: SparkSession, data_dir: str, size_ms: int = 10_000,
 
 def with_event_time(spark: SparkSession, data_dir: str, delay_ms: int = 2_000) -> DataFrame:
     """Clicks with their event time attached and a watermark declared ``delay_ms`` behind."""
-    clicks, _ = _clicks(spark, data_dir, "ts_ms")
+    clicks = read_clicks(spark, data_dir, "ts_ms")
     return et.with_event_time(clicks, delay_ms).select("seq", "ts_ms", "event_time")
 
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from clickscope.session import prepare
+
 CLICK_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("user", T.StringType()),
@@ -46,5 +48,6 @@ def dedupe_clicks(clicks: DataFrame) -> DataFrame:
 def read_clicks(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
     """The deduplicated clicks of ``data_dir/click_events.parquet``: ``seq`` and ``cols``
     (all columns when none are named)."""
+    prepare(spark)
     raw = read_click_log(spark, click_events_path(data_dir))
     return dedupe_clicks(raw.select("seq", *cols) if cols else raw)
