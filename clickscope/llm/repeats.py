@@ -13,7 +13,6 @@ it in one shard, and its own copies are one fragment that is counted where it is
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 from hashlib import blake2b
 
@@ -21,9 +20,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
-from clickscope.llm.common import WORD, cut_lineage, read_table, record, text_or_empty
+from clickscope.llm.common import cut_lineage, read_table, record, text_or_empty
 
 WINDOW = 35
 ANCHOR_WORDS = 8
@@ -33,24 +31,36 @@ FREQUENT = 20_000
 MAP_BITS = 27
 #: Words in one index. Anchors of a shard are indexed in groups of about this size.
 INDEX_WORDS = 1_000_000
-HELD_WORDS = 500_000
 
-_FIND = re.compile(WORD).findall
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+_BASE = 0xC2B2AE3D27D4EB4F
+#: A random code for each byte; 0 for those that part words.
+_CODES = np.array([0 if b in b" \t\n\v\f\r" else int.from_bytes(blake2b(bytes([b]), digest_size=8).digest()) for b in range(256)], np.uint64)
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, remembered."""
+class WordHashes:
+    """64-bit hashes of words, made for a whole text at once.
 
-    def __missing__(self, word: str) -> int:
-        value = self[word] = xxh3_64_intdigest(word) | 1
-        return value
+    A word's hash is the sum of its bytes' codes, each times a power of ``_BASE`` that tells its place in the word.
+    """
 
-    def of_text(self, text: str) -> np.ndarray:
-        if len(self) > HELD_WORDS:
-            self.clear()
-        words = _FIND(text)
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+    def __init__(self):
+        self.powers = self.inverses = np.ones(0, np.uint64)
+
+    def of_text(self, text: bytes | pa.Buffer) -> np.ndarray:
+        """The hashes of the words of a text in UTF-8, in order."""
+        data = np.frombuffer(text, np.uint8)
+        if len(data) > len(self.powers):
+            self.powers, self.inverses = (np.multiply.accumulate(np.full(2 * len(data), base, np.uint64))
+                                          for base in (_BASE, pow(_BASE, -1, 2**64)))
+        values = _CODES[data]
+        inside = np.r_[False, values != 0]
+        starts = np.flatnonzero(inside[1:] > inside[:-1])
+        if not len(starts):
+            return np.empty(0, np.uint64)
+        values *= self.powers[:len(data)]
+        sums = np.add.reduceat(values, starts) * self.inverses[starts]
+        return (sums ^ sums >> np.uint64(32)) * _ODD
 
 
 def _sliding(values: np.ndarray, width: int, best) -> np.ndarray:
@@ -107,35 +117,50 @@ class FMIndex:
     def __init__(self, text: np.ndarray):
         order = self._suffixes(text)
         last = text[order - 1]
-        self.before = np.r_[0, np.cumsum(np.bincount(text))]
         self.levels = []
         for bit in range(int(text.max()).bit_length() - 1, -1, -1):
             ones = (last >> bit & 1).astype(bool)
             self.levels.append((bit, np.r_[0, np.cumsum(ones)].astype(np.int32), len(last) - int(ones.sum())))
             last = np.r_[last[~ones], last[ones]]
+        symbols = np.arange(int(text.max()) + 1)
+        #: From a symbol's place in the last level to its place among the sorted suffixes.
+        self.shift = np.r_[0, np.cumsum(np.bincount(text))][:-1] - self._descend(symbols, np.zeros(len(symbols), np.int64))
 
     @staticmethod
     def _suffixes(text: np.ndarray) -> np.ndarray:
-        """Starts of all rotations of the text in order, by doubling the sorted length. The end symbol is unique."""
-        rank, size = text.astype(np.int64), 1
+        """Starts of all rotations of the text in order. The end symbol is unique.
+
+        They are sorted by their first few symbols; those that tie are sorted again by what follows, which is
+        sorted twice as far each time.
+        """
+        bits = int(text.max()).bit_length()
+        size = 63 // bits
+        key = text.astype(np.int64)
+        for i in range(1, size):
+            key = key << bits | np.roll(text, -i)
+        order, rank, tied = np.arange(len(text)), np.empty(len(text), np.int64), np.arange(len(text))
         while True:
-            key = rank * (int(rank.max()) + 1) + np.roll(rank, -size)
-            order = np.argsort(key, kind="stable")
-            ordered = key[order]
-            rank = np.empty(len(text), np.int64)
-            rank[order] = np.r_[0, np.cumsum(ordered[1:] != ordered[:-1])]
-            if rank[order[-1]] == len(text) - 1:
+            by = np.argsort(key)
+            own, key = order[tied][by], key[by]
+            order[tied] = own
+            new = np.r_[True, key[1:] != key[:-1], True]
+            rank[own] = tied[new[:-1]][np.cumsum(new[:-1]) - 1]
+            tied = tied[~(new[:-1] & new[1:])]
+            if not len(tied):
                 return order
+            key = rank[order[tied]] * len(text) + rank[(order[tied] + size) % len(text)]
             size *= 2
 
-    def extend(self, symbols: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ranges of the sequences that start with ``symbols`` and go on as those in the given ranges."""
-        start = np.zeros(len(symbols), np.int64)
+    def _descend(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
         for bit, ones, zeros in self.levels:
-            one = symbols >> bit & 1 > 0
-            start, low, high = (np.where(one, zeros + ones[x], x - ones[x]) for x in (start, low, high))
-        base = self.before[symbols] - start
-        return base + low, base + high
+            before = ones[places]
+            places = np.where(symbols >> bit & 1 > 0, zeros + before, places - before)
+        return places
+
+    def extend(self, symbols: np.ndarray, ranges: np.ndarray) -> np.ndarray:
+        """The ranges (a row of starts, one of ends) of the sequences that start with ``symbols`` and go on as
+        those in the given ranges."""
+        return self._descend(symbols, ranges) + self.shift[symbols]
 
 
 def repeated_windows(pieces: list[np.ndarray], copies: np.ndarray) -> list[np.ndarray]:
@@ -154,32 +179,35 @@ def repeated_windows(pieces: list[np.ndarray], copies: np.ndarray) -> list[np.nd
     def matched(last: np.ndarray, most: np.ndarray) -> np.ndarray:
         """How many words up to each place ``last``, ``most`` at the utmost, occur twice or more."""
         length = np.zeros(len(last), np.int64)
-        low, high = np.zeros(len(last), np.int64), np.full(len(last), len(text))
+        ranges = np.zeros((2, len(last)), np.int64)
+        ranges[1] = len(text)
         going = np.arange(len(last))
         while len(going):
-            low, high = index.extend(text[last[going] - length[going]], low, high)
-            twice = high - low > 1
-            going, low, high = going[twice], low[twice], high[twice]
-            length[going] += 1
-            more = length[going] < most[going]
-            going, low, high = going[more], low[more], high[more]
+            ranges = index.extend(text[last[going] - length[going]], ranges)
+            twice = ranges[1] - ranges[0] > 1
+            length[going[twice]] += 1
+            more = twice & (length[going] < most[going])
+            going, ranges = going[more], ranges[:, more]
         return length
 
     single = np.flatnonzero(copies < 2)
     whole = matched(ends[single] - 2, sizes[single])
-    owner, window = [], []
+    parts = []
     for i, length in zip(single.tolist(), whole.tolist()):
         first = sizes[i] - max(length, WINDOW - 1)
         flags[i][first:] = True
-        if first:
-            # the window that ends with the fragment is known; the others before it are not
-            owner.append(np.full(first, i))
-            window.append(np.arange(first))
-    if owner:
-        owner, window = np.concatenate(owner), np.concatenate(window)
-        found = matched(starts[owner] + window + WINDOW - 1, np.full(len(owner), WINDOW)) == WINDOW
+        # the windows before these are not known yet
+        parts += [(i, at, min(at + PER_WINDOW, first)) for at in range(0, first, PER_WINDOW)]
+    owner, window, stop = np.array(parts, np.int64).reshape(-1, 3).T
+    while len(owner):
+        length = matched(starts[owner] + window + WINDOW - 1, np.full(len(owner), WINDOW))
+        found = length == WINDOW
         for i, at in zip(owner[found].tolist(), window[found].tolist()):
             flags[i][at] = True
+        # the last length + 1 words of a window that fails occur once, so all windows that hold them fail
+        window = window + np.maximum(WINDOW - length, 1)
+        going = window < stop
+        owner, window, stop = owner[going], window[going], stop[going]
     return flags
 
 
@@ -223,7 +251,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     def anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            own = [chosen_anchors(w) for t in batch.column(1) if len(w := hashes.of_text(t.as_py())) >= WINDOW]
+            own = [chosen_anchors(w) for t in batch.column(1) if len(w := hashes.of_text(t.as_buffer())) >= WINDOW]
             values, counts = np.unique(np.concatenate(own) if own else np.empty(0, np.uint64), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(values.astype(np.int64)), pa.array(counts)], ["anchor", "n"])
 
@@ -243,7 +271,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
             for batch in batches:
                 rows = []
                 for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                    words = hashes.of_text(text.as_py())
+                    words = hashes.of_text(text.as_buffer())
                     for anchor, start, end in fragments(words, *known.value) if len(words) >= WINDOW else ():
                         own = words[start:end].tobytes()
                         name = blake2b(own, digest_size=16).digest()
@@ -264,16 +292,27 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
 REMOVED = record(n_words="long", n_removed="long", kept_text="string")
 
 
+def _merged(spans: list[dict[str, int]]) -> list[dict[str, int]]:
+    """The same words in spans that are in order and do not overlap."""
+    merged: list[dict[str, int]] = []
+    for span in sorted(spans, key=lambda s: s["start"]):
+        if merged and span["start"] <= merged[-1]["end"]:
+            merged[-1]["end"] = max(span["end"], merged[-1]["end"])
+        else:
+            merged.append(span)
+    return merged
+
+
 def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    rows = []
+    sizes, removed, kept = [], [], []
     for text, own in zip(texts, spans):
-        words = _FIND(text.as_py())
-        keep = np.ones(len(words), bool)
-        for span in own.as_py() or ():
-            keep[span["start"]:span["end"]] = False
-        kept = words if keep.all() else [words[i] for i in np.flatnonzero(keep)]
-        rows.append({"n_words": len(words), "n_removed": len(words) - len(kept), "kept_text": " ".join(kept)})
-    return pa.array(rows, pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept_text", pa.string())]))
+        words = text.as_buffer().to_pybytes().split()  # bytes part at just the white space that parts words
+        sizes.append(len(words))
+        for span in reversed(_merged(own.as_py() or [])):
+            del words[span["start"]:span["end"]]
+        removed.append(sizes[-1] - len(words))
+        kept.append(b" ".join(words))
+    return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())], REMOVED.names)
 
 
 def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:

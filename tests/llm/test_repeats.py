@@ -65,11 +65,24 @@ def test_index_counts_sequences():
     plain = "".join(map(str, text))
     for _ in range(200):
         start, size = rng.integers(0, 490), rng.integers(1, 7)
-        low, high = np.array([0]), np.array([len(text)])
+        found = np.array([[0], [len(text)]])
         for symbol in text[start:start + size][::-1]:
-            low, high = index.extend(np.array([symbol]), low, high)
+            found = index.extend(np.array([symbol]), found)
         wanted = plain[start:start + size]
-        assert high[0] - low[0] == sum(plain.startswith(wanted, i) for i in range(len(plain)))
+        assert found[1, 0] - found[0, 0] == sum(plain.startswith(wanted, i) for i in range(len(plain)))
+
+
+def test_word_hashes_follow_the_words():
+    texts = ["", " \t", "a", "ab ba\x0bab\x00 b", "é\u00a0x  é\u00a0x\r\nx", "ba " * 50]
+    hashes = repeats.WordHashes()
+    known = {}
+    for text in texts:
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        got = hashes.of_text(text.encode()).tolist()
+        assert len(got) == len(words)
+        for word, value in zip(words, got):
+            assert known.setdefault(word, value) == value
+    assert len(set(known.values())) == len(known)
 
 
 def test_empty_table(spark, data_dir):
