@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from clickscope.llm.common import cut_lineage, read_table, record, text_or_empty
 
 WINDOW = 35
+#: A power of two.
 ANCHOR_WORDS = 8
 #: An anchor is frequent from 1 / FREQUENT of all anchors on, so at most this many are.
 FREQUENT = 20_000
@@ -74,12 +75,12 @@ def _sliding(values: np.ndarray, width: int, best) -> np.ndarray:
 
 
 def anchor_hashes(words: np.ndarray) -> np.ndarray:
-    """A hash for each ``ANCHOR_WORDS`` consecutive words."""
-    count = len(words) - ANCHOR_WORDS + 1
-    value = np.zeros(count, np.uint64)
-    for i in range(ANCHOR_WORDS):
-        value = (value ^ words[i:i + count]) * _ODD
+    """A hash for each ``ANCHOR_WORDS`` consecutive words, from those of half as many."""
+    value, size = words, 1
+    while size < ANCHOR_WORDS:
+        value = (value[:-size] * _ODD ^ value[size:]) * _ODD
         value ^= value >> np.uint64(29)
+        size *= 2
     return value >> np.uint64(2)
 
 
