@@ -87,29 +87,24 @@ class Contexts(dict):
 
 def log_probabilities(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
     """Natural log of each class's probability, for each column of feature rows. The last row is the bias."""
-    logits = weights[features].sum(axis=0) + weights[-1]
-    logits -= logits.max(axis=1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+    logits = np.repeat(weights[-1:], features.shape[1], axis=0)
+    for rows in features:
+        logits += weights[rows]
+    logits = np.ascontiguousarray(logits.T)  # sums over classes are faster in this layout
+    logits -= logits.max(axis=0)
+    return (logits - np.log(np.exp(logits).sum(axis=0))).T
 
 
 def gradient_step(weights: np.ndarray, squares: np.ndarray, uses: np.ndarray, classes: np.ndarray, features: np.ndarray) -> None:
     """One adaptive step on a batch of tokens, in place. Only rows of features in the batch change."""
     slope = np.exp(log_probabilities(weights, features))
     slope[np.arange(len(classes)), classes] -= 1
-    total = slope.sum(axis=0)
-    squares[-1] += total * total
-    weights[-1] -= RATE * total / (np.sqrt(squares[-1]) + 1e-6)
-    uses[-1] += len(classes)
-    for rows in features:
-        order = np.argsort(rows)
-        ordered = rows[order]
-        starts = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
-        touched = ordered[starts]
-        total = np.add.reduceat(slope[order], starts, axis=0)
-        known = squares[touched] + total * total
-        squares[touched] = known
-        weights[touched] -= RATE * total / (np.sqrt(known) + 1e-6)
-        uses[touched] += np.diff(np.r_[starts, len(rows)])
+    rows = np.r_[features.ravel(), len(weights) - 1]
+    total = np.stack([np.bincount(rows, np.r_[np.tile(own, len(features)), own.sum()], len(weights)) for own in slope.T], axis=1).astype(np.float32)
+    squares += total * total
+    weights -= RATE * total / (np.sqrt(squares) + np.float32(1e-6))
+    uses += np.bincount(rows, minlength=len(weights))
+    uses[-1] += len(classes) - 1
 
 
 def _grouped(texts: Iterable[list[str]], size: int) -> Iterator[list[list[str]]]:
