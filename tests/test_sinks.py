@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from clickscope.sinks import files
@@ -12,7 +14,8 @@ from clickscope.sources.lines import declare_csv_source
 def test_text_lines_written_once_by_four_writers(spark, tmp_path):
     lines = spark.createDataFrame([(f"line {i}",) for i in range(103)], "line string")
     out = str(tmp_path / "text")
-    for _ in range(2):  # a rerun replaces the first run's files
+    files.write_text_lines(lines, out, writers=4, max_records_per_file=10)
+    with pytest.raises(AnalysisException):  # the first run's files stay as they are
         files.write_text_lines(lines, out, writers=4, max_records_per_file=10)
     back = spark.read.text(out)
     assert sorted(r["value"] for r in back.collect()) == sorted(f"line {i}" for i in range(103))
@@ -25,12 +28,14 @@ def test_labelled_outputs_and_chunks(spark, tmp_path):
     rows = spark.createDataFrame([("1", 1, "a"), ("2", 1, "x"), ("filter", 2, None)], "label string, seq long, value string")
     out = str(tmp_path / "labelled")
     files.write_labelled(rows, out)
-    files.write_labelled(rows.where("label = '2'"), out)  # replaces label 2 only
+    with pytest.raises(AnalysisException):
+        files.write_labelled(rows.where("label = '2'"), out)
     back = spark.read.parquet(out)
     assert sorted((r["label"], r["seq"]) for r in back.collect()) == [("1", 1), ("2", 1), ("filter", 2)]
     chunks = spark.createDataFrame([(0, 1, i + 1, i) for i in range(10)], "shard int, chunk_no long, position int, seq long")
     files.write_chunks(chunks, str(tmp_path / "chunks"))
-    files.write_chunks(chunks, str(tmp_path / "chunks"))
+    with pytest.raises(AnalysisException):
+        files.write_chunks(chunks, str(tmp_path / "chunks"))
     assert spark.read.parquet(str(tmp_path / "chunks")).count() == 10
 
 
@@ -57,7 +62,8 @@ def test_csv_source_table(spark, tmp_path):
 def test_jobs_write_their_outputs(spark, sf_small, tmp_path):
     from clickscope.plans import clicks, keyed, windows
     d = keyed.dedupe_clicks_job(spark, sf_small, out_dir=str(tmp_path / "dedup"))
-    keyed.dedupe_clicks_job(spark, sf_small, out_dir=str(tmp_path / "dedup"))  # rerun changes nothing
+    with pytest.raises(AnalysisException):
+        keyed.dedupe_clicks_job(spark, sf_small, out_dir=str(tmp_path / "dedup"))
     assert spark.read.parquet(str(tmp_path / "dedup")).count() == d.count() == d.select("seq").distinct().count()
     text = clicks.write_click_text(spark, sf_small, out_dir=str(tmp_path / "text"))
     written = spark.read.text(str(tmp_path / "text")).select("value")
