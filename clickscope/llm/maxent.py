@@ -1,39 +1,51 @@
 """Scoring texts with a hashed maximum-entropy language model.
 
-The probability of a token is that of its class, given the tokens before it, times that of the token within its
-class. The class part is a softmax over weights of hashed features: the last token, the last two together, and
-the one before the last (a skip feature). It is trained by gradient steps in every task, whose weights are
-averaged after each round. Within a class only the token itself counts as a feature; the best weights are then
-the logarithms of the corpus counts, so they need no steps.
+Tokens are the leaves of a binary tree. The probability of a token is that of every turn on the way to its leaf,
+given the tokens before it: the last token, the last two together, and the one before the last (a skip feature).
+Each turn is a softmax over two classes of tokens, with a weight for each pair of turn and feature; the pairs are
+hashed. Without weights, turns go by the corpus counts. Weights are trained by gradient steps in every task and
+averaged after each round.
+
+Each frequent token has a leaf of its own. Rare ones share leaves, a few to each, and are told apart there by
+their counts. Leaves and weights grow with the vocabulary. Weights that are too many for one task are trained and
+used in slices, each for its own part of the turns.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import chain
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickscope.llm import terms
 from clickscope.llm.common import WORD, cut_lineage, lower_ascii, read_table, record, text_or_empty
 from clickscope.llm.terms import HELD_CHUNKS, KnownValues, Splitter, corpus_terms, frequent_terms, sum_rare_terms, term_rows
 
 #: The token after the last word of a text. No word is empty.
 END = ""
-CLASSES = 16
-#: This many of the most frequent tokens have a class of their own; others share one by their last letters.
-OWN_CLASSES = 5
+#: Rare tokens to a leaf, on average at most. Those with the same last letters lie in one part of 1 / PARTS of the leaves.
+LEAF_TOKENS, PARTS = 4, 16
 ENDING = 2
-FEATURE_BITS = 13
-RATE = 0.15
+#: Weights for each distinct token, at least; and the most that a task holds, as a power of two.
+TOKEN_WEIGHTS, SLICE_BITS = 4, 24
+LEAST_BITS = 18
+#: The step of a weight with many uses. ``DAMPING`` makes the first steps small, so that a feature seen once or twice says little.
+RATE, DAMPING = 0.3, 1
 #: Tokens in one gradient step, and rounds after which weights are averaged. Each text is used in one round.
 STEP_TOKENS = 16_384
 ROUNDS = 2
+#: Weights in one row when they are averaged.
+CHUNK = 2**15
 FOLDS, HELD_OUT_FOLD = 7, 2
 
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
@@ -49,62 +61,119 @@ class Words(Splitter):
         return [*self.find(text), END]
 
 
-def class_column(term: Column, own: list[str]) -> Column:
-    shared = OWN_CLASSES + F.crc32(F.substring(term, -ENDING, ENDING).cast("binary")) % (CLASSES - OWN_CLASSES)
-    for place, token in enumerate(own):
-        shared = F.when(term == token, place).otherwise(shared)
-    return shared
+def shared_leaf(term: Column, shared: int) -> Column:
+    """The place of a rare token among the ``shared`` leaves, as in ``Contexts``."""
+    ending = F.crc32(F.substring(term, -ENDING, ENDING).cast("binary"))
+    return (ending + F.crc32(term.cast("binary")) % (shared // PARTS)) % shared
+
+
+class Tree:
+    """Splits leaves, in their order, into halves of about equal mass, down to single leaves.
+
+    A turn has the number of the first leaf on its right side.
+    """
+
+    def __init__(self, masses: np.ndarray):
+        self.logs = np.log10(masses)
+        total = np.r_[0.0, np.cumsum(masses)]
+        #: The next turn to the left and right of each, 0 at a leaf; the first turn stands at 0.
+        self.next = np.zeros(2 * len(masses), np.int32)
+        #: Log odds of going right, by mass.
+        self.lean = np.zeros(len(masses), np.float32)
+        low, high, slot = np.array([0]), np.array([len(masses)]), np.array([0])
+        while (more := high - low > 1).any():
+            low, high, slot = low[more], high[more], slot[more]
+            half = (total[low] + total[high]) / 2
+            turn = np.searchsorted(total, half)
+            turn -= half - total[turn - 1] < total[turn] - half
+            turn = np.clip(turn, low + 1, high - 1)
+            self.next[slot] = turn
+            self.lean[turn] = np.log((total[high] - total[turn]) / (total[turn] - total[low]))
+            low, high, slot = np.r_[low, turn], np.r_[turn, high], np.r_[2 * turn, 2 * turn + 1]
+
+    def turns(self, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All turns on the way to ``leaves``: the place in ``leaves``, the turn, and whether it goes right."""
+        place, turn = np.arange(len(leaves), dtype=np.int32), np.full(len(leaves), self.next[0])
+        found = []
+        while len(place):
+            right = leaves >= turn
+            found.append((place, turn, right))
+            turn = self.next[2 * turn + right]
+            more = np.flatnonzero(turn)
+            place, turn, leaves = place[more], turn[more], leaves[more]
+        return tuple(map(np.concatenate, zip(*found)))
 
 
 class Contexts(dict):
-    """Turns tokens into classes and feature rows; remembers the code of each token."""
+    """Turns tokens into leaves and hashed features; remembers the code of each token."""
 
-    def __init__(self, own: list[str]):
-        self.own = {token: place for place, token in enumerate(own)}
+    def __init__(self, own: dict[str, int], shared: int):
+        self.own, self.shared = own, shared
 
     def __missing__(self, token: str) -> int:
-        """The token's hash and, in the lowest bits, its class."""
-        place = self.own.get(token)
-        if place is None:
-            place = OWN_CLASSES + crc32(token[-ENDING:].encode()) % (CLASSES - OWN_CLASSES)
-        code = self[token] = (crc32(token.encode()) + 1) * CLASSES + place
+        """The token's hash and, in the lowest 32 bits, its leaf."""
+        digest = crc32(token.encode())
+        leaf = self.own.get(token)
+        if leaf is None:
+            leaf = len(self.own) + (crc32(token[-ENDING:].encode()) + digest % (self.shared // PARTS)) % self.shared
+        code = self[token] = digest << 32 | leaf
         return code
 
     def of_texts(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Classes, feature rows (three for each token) and where each text starts."""
+        """Leaves, features (three for each token) and where each text starts."""
         if len(self) > HELD_CHUNKS:
             self.clear()
         sizes = [len(t) for t in texts]
         codes = np.fromiter(map(self.__getitem__, chain.from_iterable(texts)), np.uint64, sum(sizes))
         starts = np.cumsum([0, *sizes[:-1]])
-        last = np.r_[codes[:1], codes[:-1]] // np.uint64(CLASSES)
+        last = (np.r_[codes[:1], codes[:-1]] >> np.uint64(32)) + np.uint64(1)
         last[starts] = 0
         before = np.r_[last[:1], last[:-1]]
         before[starts] = 0
         mixed = np.stack([(last + np.uint64(1)) * _MIX[0], (last * _MIX[1] ^ before * _MIX[2]) * _MIX[0] + _MIX[2], (before + np.uint64(3)) * _MIX[1]])
-        return (codes % np.uint64(CLASSES)).astype(np.int64), (mixed >> np.uint64(64 - FEATURE_BITS)).astype(np.int64), starts
-
-
-def log_probabilities(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """Natural log of each class's probability, for each column of feature rows. The last row is the bias."""
-    logits = np.repeat(weights[-1:], features.shape[1], axis=0)
-    for rows in features:
-        logits += weights[rows]
-    logits = np.ascontiguousarray(logits.T)  # sums over classes are faster in this layout
-    logits -= logits.max(axis=0)
-    return (logits - np.log(np.exp(logits).sum(axis=0))).T
-
-
-def gradient_step(weights: np.ndarray, squares: np.ndarray, uses: np.ndarray, classes: np.ndarray, features: np.ndarray) -> None:
-    """One adaptive step on a batch of tokens, in place. Only rows of features in the batch change."""
-    slope = np.exp(log_probabilities(weights, features))
-    slope[np.arange(len(classes)), classes] -= 1
-    rows = np.r_[features.ravel(), len(weights) - 1]
-    total = np.stack([np.bincount(rows, np.r_[np.tile(own, len(features)), own.sum()], len(weights)) for own in slope.T], axis=1).astype(np.float32)
-    squares += total * total
-    weights -= RATE * total / (np.sqrt(squares) + np.float32(1e-6))
-    uses += np.bincount(rows, minlength=len(weights))
-    uses[-1] += len(classes) - 1
+        return (codes & np.uint64(0xFFFFFFFF)).astype(np.int32), (mixed >> np.uint64(32)).astype(np.uint32), starts
+
+
+class Model:
+    """The tree and one slice of the weights: those of every turn that leaves ``part`` when divided by ``parts``."""
+
+    def __init__(self, tree: Tree, weights: np.ndarray, part: int = 0, parts: int = 1):
+        self.tree, self.weights, self.part, self.parts = tree, weights, part, parts
+        self.shift = np.uint32(33 - len(weights).bit_length())
+
+    def odds(self, leaves: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """For each turn of this slice: its token, whether it goes right, the log odds of that, and its weights' rows."""
+        place, turn, right = self.tree.turns(leaves)
+        if self.parts > 1:
+            own = np.flatnonzero(turn % self.parts == self.part)
+            place, turn, right = place[own], turn[own], right[own]
+        mixed = turn.astype(np.uint32) * np.uint32(0x9E3779B1)
+        rows = np.stack([(own[place] + mixed) >> self.shift for own in features]).astype(np.int64)
+        odds = self.tree.lean[turn]
+        for own in rows:
+            odds += self.weights[own]
+        return place, right, odds, rows
+
+    def log_probabilities(self, leaves: np.ndarray, features: np.ndarray) -> np.ndarray:
+        """Natural log of the probability of the turns in this slice, for each token."""
+        place, right, odds, _ = self.odds(leaves, features)
+        return np.bincount(place, -np.logaddexp(0, np.where(right, -odds, odds)), len(leaves))
+
+    def gradient_step(self, squares: np.ndarray, leaves: np.ndarray, features: np.ndarray) -> None:
+        """One adaptive step on a batch of tokens, in place."""
+        _, right, odds, rows = self.odds(leaves, features)
+        if not len(odds):
+            return
+        slope = 1 / (1 + np.exp(-odds)) - right.astype(np.float32)
+        # Sorting rows and places as one number is much faster than argsort.
+        order = np.sort((rows << 32 | np.arange(len(slope))).ravel())
+        rows = order >> 32
+        starts = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]])
+        rows = rows[starts]
+        total = np.add.reduceat(slope[order & 0xFFFFFFFF], starts)
+        known = squares[rows] + total * total
+        squares[rows] = known
+        self.weights[rows] -= np.float32(RATE) * total / np.sqrt(known + np.float32(DAMPING))
 
 
 def _grouped(texts: Iterable[list[str]], size: int) -> Iterator[list[list[str]]]:
@@ -120,94 +189,143 @@ def _grouped(texts: Iterable[list[str]], size: int) -> Iterator[list[list[str]]]
         yield group
 
 
-def train(texts: DataFrame, own: list[str]) -> np.ndarray:
-    """Class weights from ``text`` (A-Z lower-cased) and ``round``; a row for each feature and one for the bias."""
-    shape = (2**FEATURE_BITS + 1, CLASSES)
-    names = [f"w{c}" for c in range(CLASSES)]
-    weights = np.zeros(shape, np.float32)
+def _averaged(rows: pa.Table) -> pa.Table:
+    """Weights of one chunk, each task's counted by its squared slopes, and the sum of these."""
+    total, squares = np.zeros(CHUNK), np.zeros(CHUNK)
+    for weights, own in zip(rows["weights"], rows["squares"]):
+        gained = np.frombuffer(own.as_buffer(), np.float32)
+        total += gained * np.frombuffer(weights.as_buffer(), np.float32)
+        squares += gained
+    mean = np.divide(total, squares, out=total, where=squares > 0)
+    return pa.table({"chunk": rows["chunk"][:1], "weights": [mean.astype(np.float32).tobytes()], "squares": [squares.astype(np.float32).tobytes()]})
+
+
+def slices(distinct: int) -> tuple[int, int]:
+    """The size of each slice of weights, as a power of two, and how many slices so many distinct tokens need."""
+    bits = max(LEAST_BITS, math.ceil(math.log2(TOKEN_WEIGHTS * max(1, distinct))))
+    return min(bits, SLICE_BITS), 2 ** max(0, bits - SLICE_BITS)
+
+
+def train(texts: DataFrame, tree: Broadcast, bits: int, part: int = 0, parts: int = 1) -> np.ndarray:
+    """One slice of ``2**bits`` weights from ``text`` (A-Z lower-cased) and ``round``."""
+    context = texts.sparkSession.sparkContext
+    weights, squares = np.zeros(2**bits, np.float32), np.zeros(2**bits, np.float32)
+    schema = record(chunk="long", weights="binary", squares="binary")
 
     for turn in range(ROUNDS):
-        begin = texts.sparkSession.sparkContext.broadcast(weights)
+        begin = context.broadcast((weights, squares))
 
         def steps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            mine, squares, uses = begin.value.copy(), np.zeros(shape, np.float32), np.zeros(shape[0], np.int64)
-            contexts, words = Contexts(own), Words()
+            known, own, shared = tree.value
+            before = begin.value[1]
+            model, mine = Model(known, begin.value[0].copy(), part, parts), before.copy()
+            contexts, words = Contexts(own, shared), Words()
             for group in _grouped((words.chunks(t.as_py()) for b in batches for t in b.column(0)), STEP_TOKENS):
-                classes, features, _ = contexts.of_texts(group)
-                for at in range(0, len(classes), STEP_TOKENS):
-                    gradient_step(mine, squares, uses, classes[at:at + STEP_TOKENS], features[:, at:at + STEP_TOKENS])
-            rows = np.flatnonzero(uses)
-            scaled = mine[rows] * uses[rows, None]
-            yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(uses[rows]), *map(pa.array, scaled.T.astype(np.float32))], ["row", "uses", *names])
-
-        schema = record(row="long", uses="long", **dict.fromkeys(names, "float"))
-        averaged = (texts.where(F.col("round") == turn).select("text").mapInArrow(steps, schema)
-                    .groupBy("row").agg(*[(F.sum(n) / F.sum("uses")).alias(n) for n in names]))
-        weights = weights.copy()
-        for row, *values in averaged.toLocalIterator():
-            weights[row] = values
+                leaves, features, _ = contexts.of_texts(group)
+                for at in range(0, len(leaves), STEP_TOKENS):
+                    model.gradient_step(mine, leaves[at:at + STEP_TOKENS], features[:, at:at + STEP_TOKENS])
+            for chunk, at in enumerate(range(0, 2**bits, CHUNK)):
+                gained = mine[at:at + CHUNK] - before[at:at + CHUNK]
+                if gained.any():
+                    yield pa.RecordBatch.from_arrays([pa.array([chunk]), pa.array([model.weights[at:at + CHUNK].tobytes()], pa.binary()),
+                                                      pa.array([gained.tobytes()], pa.binary())], schema.names)
+
+        # As many tasks as run at once: each sends all its weights.
+        changed = texts.where(F.col("round") == turn).select("text").coalesce(context.defaultParallelism).mapInArrow(steps, schema)
+        weights, squares = weights.copy(), squares.copy()
+        for chunk, mean, gained in changed.groupBy("chunk").applyInArrow(_averaged, schema).toLocalIterator():
+            at, gained = slice(chunk * CHUNK, (chunk + 1) * CHUNK), np.frombuffer(gained, np.float32)
+            weights[at] = np.where(gained > 0, np.frombuffer(mean, np.float32), weights[at])
+            squares[at] += gained
+        begin.unpersist()
     return weights
 
 
+def plant(vocabulary: DataFrame, frequent: dict[str, tuple]) -> tuple[Tree, dict[str, int], int]:
+    """The tree over all tokens, the leaves of the frequent ones, and how many leaves the rare ones share."""
+    own = {term: leaf for leaf, term in enumerate(sorted(frequent, key=lambda t: t[::-1]))}
+    total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    shared = PARTS * 2 ** max(0, math.ceil(math.log2(max(1, distinct - len(own)) / LEAF_TOKENS / PARTS)))
+    masses = np.ones(len(own) + shared)
+    for term, leaf in own.items():
+        masses[leaf] = 10 ** frequent[term][0]
+    rare = vocabulary.where(F.col("n") * terms.FREQUENT < total).groupBy(shared_leaf(F.col("term"), shared).alias("leaf")).agg(F.sum(F.col("n") + 1).alias("mass"))
+    found = rare.toArrow()
+    masses[len(own) + found["leaf"].to_numpy()] += found["mass"].to_numpy()
+    return Tree(masses), own, shared
+
+
 def score_texts(docs: DataFrame) -> DataFrame:
     """Scores for rows of ``doc_id``, ``text`` and ``fold``; all folds but ``HELD_OUT_FOLD`` are learned from.
 
     Null texts count as empty: just the end token. Repeated rows are scored one by one. Tokens that were not
-    learned share one place in their class. An empty table gives an empty result.
+    learned share one place in their leaf. An empty table gives an empty result.
     """
     spark = docs.sparkSession
     docs = docs.withColumn("text", lower_ascii(text_or_empty()))
     learned = docs.where(F.col("fold") != HELD_OUT_FOLD)
     vocabulary = cut_lineage(corpus_terms(learned.select("text"), Words).withColumns(
         {"log_n": F.log10(F.col("n") + 1), "seen": F.lit(1)}))
-    own = [r[0] for r in vocabulary.orderBy(F.desc("n"), "term").limit(OWN_CLASSES).collect()]
-    sizes = {r[0]: (r[1], r[2]) for r in vocabulary.groupBy(class_column(F.col("term"), own)).agg(F.sum("n"), F.count("*")).collect()}
-    all_tokens, distinct = sum(n for n, _ in sizes.values()), sum(v for _, v in sizes.values())
-    class_logs = np.array([math.log10(sum(sizes.get(c, (0, 0))) + 1) for c in range(CLASSES)])
-    weights = spark.sparkContext.broadcast(train(learned.select("text", (F.col("_turn") % ROUNDS).alias("round")), own))
     frequent = spark.sparkContext.broadcast(frequent_terms(vocabulary, "log_n", "seen"))
-
-    def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, contexts = Words(), Contexts(own)
-        values = KnownValues(words, frequent.value)
-
-        def class_scores(texts: list[list[str]]) -> np.ndarray:
-            classes, features, starts = contexts.of_texts(texts)
-            logs = np.empty(len(classes))
-            for at in range(0, len(classes), STEP_TOKENS):
-                part = slice(at, at + STEP_TOKENS)
-                found = log_probabilities(weights.value, features[:, part])
-                logs[part] = found[np.arange(len(found)), classes[part]]
-            return np.add.reduceat(logs / math.log(10) - class_logs[classes], starts)
-
-        for batch in batches:
-            texts = (words.chunks(t.as_py()) for t in batch.column(1))
-            numbers = iter(zip(*(batch.column(i).to_pylist() for i in (0, 2, 3))))
-            for group in _grouped(texts, STEP_TOKENS):
-                out: list[list] = [[] for _ in range(9)]
-                for text, by_class in zip(group, class_scores(group)):
-                    number, doc_id, fold = next(numbers)
-                    (logs, seen), rare = values.of_chunks(text) if frequent.value else ([0, 0], dict.fromkeys(text, 0))
-                    blank = [None] * len(rare)
-                    row, term, times = term_rows(number, rare)
-                    for column, own_values in zip(out, (row, term, times, [doc_id, *blank], [fold, *blank], [len(text), *blank],
-                                                        [float(by_class), *blank], [float(logs), *blank], [int(seen), *blank])):
-                        column += own_values
-                yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(out, kinds)], schema.names)
+    planted = spark.sparkContext.broadcast(plant(vocabulary, frequent.value))
+    all_tokens, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    bits, parts = slices(distinct)
+    turns = learned.select("text", (F.col("_turn") % ROUNDS).alias("round"))
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), "text", "doc_id", "fold")
+    if parts > 1:
+        numbered = cut_lineage(numbered)  # every slice must see the same numbers
+
+    def scored(part: int) -> DataFrame:
+        """Rows for ``sum_rare_terms``. Only those of the first slice hold more than the sum over the slice's turns."""
+        weights = spark.sparkContext.broadcast(train(turns, planted, bits, part, parts))
+
+        def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            tree, own, shared = planted.value
+            words, contexts, model = Words(), Contexts(own, shared), Model(tree, weights.value, part, parts)
+            values = KnownValues(words, frequent.value)
+
+            def by_turns(texts: list[list[str]]) -> np.ndarray:
+                leaves, features, starts = contexts.of_texts(texts)
+                logs = np.empty(len(leaves))
+                for at in range(0, len(leaves), STEP_TOKENS):
+                    some = slice(at, at + STEP_TOKENS)
+                    logs[some] = model.log_probabilities(leaves[some], features[:, some])
+                logs /= math.log(10)
+                return np.add.reduceat(logs if part else logs - tree.logs[leaves], starts)
+
+            for batch in batches:
+                texts = (words.chunks(t.as_py()) for t in batch.column(1))
+                numbers = iter(zip(*(batch.column(i).to_pylist() for i in (0, 2, 3))))
+                for group in _grouped(texts, STEP_TOKENS):
+                    out: list[list] = [[] for _ in range(9)]
+                    for text, turned in zip(group, by_turns(group)):
+                        number, doc_id, fold = next(numbers)
+                        if part:
+                            for column, value in zip(out, (*(v[0] for v in term_rows(number, {})), None, None, None, float(turned), None, None)):
+                                column.append(value)
+                            continue
+                        (logs, seen), rare = values.of_chunks(text) if frequent.value else ([0, 0], Counter(text))
+                        blank = [None] * len(rare)
+                        row, term, times = term_rows(number, rare)
+                        for column, own_values in zip(out, (row, term, times, [doc_id, *blank], [fold, *blank], [len(text), *blank],
+                                                            [float(turned), *blank], [float(logs), *blank], [int(seen), *blank])):
+                            column += own_values
+                    yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(out, kinds)], schema.names)
+
+        return numbered.mapInArrow(rows, schema)
 
     schema = record(row="long", term="string", times="integer", doc_id="long", fold="long", n_tokens="long",
-                    by_class="double", logs="double", seen="long")
+                    by_turns="double", logs="double", seen="long")
     kinds = [pa.int64(), pa.string(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64()]
-    numbered = docs.select(F.monotonically_increasing_id().alias("row"), "text", "doc_id", "fold")
-    summed = sum_rare_terms(numbered.mapInArrow(rows, schema), vocabulary.select("term", F.col("log_n").alias("own_log"), F.col("seen").alias("own_seen")),
-                            ["doc_id", "fold", "n_tokens", "by_class", "logs", "seen"],
-                            {"rare_logs": F.col("times") * F.col("own_log"), "rare_seen": F.col("times") * F.col("own_seen")})
+    summed = sum_rare_terms(reduce(DataFrame.unionAll, map(scored, range(parts))), vocabulary.select("term", F.col("log_n").alias("own_log"), F.col("seen").alias("own_seen")),
+                            ["doc_id", "fold", "n_tokens", "logs", "seen"],
+                            {"by_turns": F.col("by_turns"), "rare_logs": F.col("times") * F.col("own_log"), "rare_seen": F.col("times") * F.col("own_seen")})
     logs = F.col("logs") + F.col("rare_logs")
     return summed.select(
         "doc_id", (F.col("fold") == HELD_OUT_FOLD).alias("held_out"), "n_tokens", (F.col("seen") + F.col("rare_seen")).alias("n_known"),
         F.lit(all_tokens).cast("long").alias("train_tokens"),
         (logs - F.col("n_tokens") * math.log10(all_tokens + distinct + 1)).alias("base_score"),
-        (logs + F.col("by_class")).alias("score"))
+        (logs + F.col("by_turns")).alias("score"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
