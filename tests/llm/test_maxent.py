@@ -78,6 +78,13 @@ def test_gradient_steps_learn_what_follows(parts):
     assert found.min() > 0.9
 
 
+def test_context_tells_words_of_equal_count_and_ending_apart():
+    firsts, seconds = [f"{i}x" for i in range(500)], [f"{i}ing" for i in range(500)]
+    found, whole, _ = _trained(firsts + seconds, [[a, b] for a, b in zip(firsts, seconds)], 18, steps=200)
+    assert whole.sum() == pytest.approx(1, abs=1e-4)
+    assert found[1::2].min() > 0.5
+
+
 def test_weights_grow_with_the_vocabulary():
     sizes = [parts * 2**bits for bits, parts in map(maxent.slices, (10**6, 10**7, 10**8))]
     assert all(size >= maxent.TOKEN_WEIGHTS * n for size, n in zip(sizes, (10**6, 10**7, 10**8)))
