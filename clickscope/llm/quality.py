@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from unicodedata import category
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,13 @@ BOILERPLATE = ("all rights reserved", "terms of use", "terms of service", "priva
                "we use cookies", "accept cookies", "enable javascript", "skip to content", "back to top")
 BOILERPLATE_WORDS = 30
 
-_WORD, _MARK, _BAR = re.compile(WORD), re.compile(r"[^\w\s]"), re.compile(r"[|>»•·]")
+#: Marks of plain prose, beside opening and closing quotes. They count only in runs of four or more, as in dot leaders.
+PROSE_MARKS = "\"'`„‚「」『』〝〞〟＂＇.,;:!?…¡¿।॥。、，．！？；：､｡،؛؟۔։՝՞՜׃״׳።፣፤፥፧၊။។៕"
+
+_WORD, _OTHER, _BAR = re.compile(WORD), re.compile(r"[^\w\s]"), re.compile(r"[|>•·]")
+_LEADER = re.compile(f"([{re.escape(PROSE_MARKS)}])\\1{{3,}}")
+#: A trail like "Home » News » Sport". As a quote the sign touches a word, or has its partner on the line.
+_TRAIL = re.compile(r"\s»(?=\s)")
 _PHRASE = re.compile("|".join(BOILERPLATE), re.IGNORECASE)
 
 SCHEMA = record(n_words="long", word_chars="long", n_symbols="long", n_dup_lines="long", n_repeat_words="long",
@@ -50,12 +57,28 @@ def repeated_words(words: list[str]) -> int:
     return total
 
 
+class Marks(dict):
+    """Whether a character is punctuation or a symbol that plain prose has little of. Vowel signs are neither."""
+
+    def __missing__(self, char: str) -> bool:
+        kind = category(char)
+        found = self[char] = kind[0] in "PS" and kind not in ("Pi", "Pf") and char not in PROSE_MARKS
+        return found
+
+
+_is_mark = Marks().__getitem__
+
+
+def count_marks(line: str) -> int:
+    return sum(map(_is_mark, _OTHER.findall(line))) + sum(len(m[0]) for m in _LEADER.finditer(line))
+
+
 def line_fails(line: str, words: list[str]) -> bool:
     """Whether the line is mostly marks, a navigation bar or boilerplate."""
     chars = sum(map(len, words))
-    if len(words) >= MARKS_MIN_WORDS and len(_MARK.findall(line)) > MAX_MARKS * chars:
+    if len(words) >= MARKS_MIN_WORDS and count_marks(line) > MAX_MARKS * chars:
         return True
-    bars = len(_BAR.findall(line))
+    bars = len(_BAR.findall(line)) + (0 if "«" in line else len(_TRAIL.findall(line)))
     if bars >= 2 and len(words) - bars <= NAVIGATION_WORDS * (bars + 1):
         return True
     return len(words) <= BOILERPLATE_WORDS and _PHRASE.search(line) is not None
