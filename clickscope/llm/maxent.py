@@ -193,8 +193,8 @@ def _averaged(rows: pa.Table) -> pa.Table:
     """Weights of one chunk, each task's counted by its squared slopes, and the sum of these."""
     total, squares = np.zeros(CHUNK), np.zeros(CHUNK)
     for weights, own in zip(rows["weights"], rows["squares"]):
-        gained = np.frombuffer(own.as_buffer(), np.float32)
-        total += gained * np.frombuffer(weights.as_buffer(), np.float32)
+        gained = np.frombuffer(own.as_buffer(), np.float16).astype(np.float32) ** 2
+        total += gained * np.frombuffer(weights.as_buffer(), np.float16)
         squares += gained
     mean = np.divide(total, squares, out=total, where=squares > 0)
     return pa.table({"chunk": rows["chunk"][:1], "weights": [mean.astype(np.float32).tobytes()], "squares": [squares.astype(np.float32).tobytes()]})
@@ -226,9 +226,9 @@ def train(texts: DataFrame, tree: Broadcast, bits: int, part: int = 0, parts: in
                     model.gradient_step(mine, leaves[at:at + STEP_TOKENS], features[:, at:at + STEP_TOKENS])
             for chunk, at in enumerate(range(0, 2**bits, CHUNK)):
                 gained = mine[at:at + CHUNK] - before[at:at + CHUNK]
-                if gained.any():
-                    yield pa.RecordBatch.from_arrays([pa.array([chunk]), pa.array([model.weights[at:at + CHUNK].tobytes()], pa.binary()),
-                                                      pa.array([gained.tobytes()], pa.binary())], schema.names)
+                if gained.any():  # as half floats, and roots of the squares, which fit into these
+                    sent = [values.astype(np.float16).tobytes() for values in (model.weights[at:at + CHUNK], np.sqrt(gained))]
+                    yield pa.RecordBatch.from_arrays([pa.array([chunk]), *(pa.array([v], pa.binary()) for v in sent)], schema.names)
 
         # As many tasks as run at once: each sends all its weights.
         changed = texts.where(F.col("round") == turn).select("text").coalesce(context.defaultParallelism).mapInArrow(steps, schema)
