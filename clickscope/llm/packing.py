@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import cache
@@ -29,9 +30,10 @@ from clickscope.llm.token_counts import SPACE, model_path
 #: Tokens of a sequence, and the id that ends every document.
 CAPACITY = 1024
 END_ID = 2
-#: Bytes of token ids that a task remembers for words it has met, and that it hands on at once.
-HELD_BYTES = OUT_BYTES = 32 << 20
-#: Memory of a remembered word besides its ids.
+#: Memory for the ids of words that a task has met, and bytes of ids that it hands on at once.
+HELD_BYTES = 192 << 20
+OUT_BYTES = 32 << 20
+#: Memory of a remembered word besides its letters and ids.
 ENTRY_BYTES = 200
 
 
@@ -42,7 +44,7 @@ def _tokenizer(model: str) -> Tokenizer:
 
 
 class TokenIds:
-    """Token ids of texts as little-endian 32-bit numbers, the same as the library gives.
+    """Token ids of texts as 32-bit numbers one after another, the same as the library gives.
 
     No token reaches across a space that follows a visible character. So texts are cut there, and each distinct
     part is coded once. A text that holds the string of a special token goes to the library whole.
@@ -58,7 +60,7 @@ class TokenIds:
 
     def code(self, parts: list[str]) -> list[bytes]:
         found = self.library.encode_batch_fast(parts, add_special_tokens=False)
-        return [np.array(f.ids, "<u4").tobytes() for f in found]
+        return [array("I", f.ids).tobytes() for f in found]
 
     def learn(self, parts: set[str]) -> None:
         new = list(parts.difference(self.held))
@@ -91,7 +93,7 @@ def token_pieces(docs: DataFrame, model: str, capacity: int = CAPACITY, text: st
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = TokenIds(model)
-        end = np.array([END_ID], "<u4").tobytes()
+        end = array("I", [END_ID]).tobytes()
         for batch in batches:
             rows: list[tuple] = []
             held = 0
