@@ -52,16 +52,24 @@ def tokens(text: bytes) -> list[bytes]:
 
 
 class Marked(dict):
-    """What the maps of hashed bits say about a word or word pair: one bit of the value for each map."""
+    """What the maps of hashed bits say about a word or word pair: one bit of the value for each map.
+
+    The first map holds whatever the others do, and leaves out most.
+    """
 
     def __init__(self, maps: list[bytes]):
-        self.maps = maps
+        self.first, *self.others = maps
 
     def __missing__(self, key: bytes) -> int:
-        slot = crc32(key) & 2**MAP_BITS - 1
         if len(self) > HELD:
             self.clear()
-        found = self[key] = sum((own[slot >> 3] >> (slot & 7) & 1) << i for i, own in enumerate(self.maps)) if key != b"\n" else 0
+        slot = crc32(key) & 2**MAP_BITS - 1
+        place, bit = slot >> 3, slot & 7
+        found = self.first[place] >> bit & 1 if key != b"\n" else 0
+        if found:
+            for i, own in enumerate(self.others, 1):
+                found |= (own[place] >> bit & 1) << i
+        self[key] = found
         return found
 
 
