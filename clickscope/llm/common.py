@@ -47,3 +47,25 @@ def record(**fields: str) -> T.StructType:
     for name, simple in fields.items():
         kind = kind.add(name, simple)
     return kind
+
+
+class Remembered(dict):
+    """Values by text, all forgotten by ``make_room`` once they take more than ``limit`` bytes."""
+
+    #: Memory of an entry besides its text and value.
+    ENTRY_BYTES = 200
+
+    def __init__(self, limit: int):
+        self.limit, self.bytes = limit, 0
+
+    def __setitem__(self, text: str, value: bytes) -> None:
+        super().__setitem__(text, value)
+        self.bytes += 2 * len(text) + len(value) + self.ENTRY_BYTES
+
+    def make_room(self) -> None:
+        if self.bytes > self.limit:
+            self.clear()
+
+    def clear(self) -> None:
+        super().clear()
+        self.bytes = 0

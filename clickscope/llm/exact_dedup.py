@@ -59,8 +59,8 @@ def mark_copies(rows: DataFrame, digest: str, id_col: str = "doc_id") -> DataFra
 
 def drop_copies(docs: DataFrame, text: str = "text", id_col: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` that stay: one for each distinct text, all columns unchanged."""
-    marked = mark_copies(docs.withColumn("_digest", text_digest(text)), "_digest", id_col)
-    return marked.where("_kept").select(docs.columns)
+    whole = docs.select(F.struct("*").alias("_row"), text_digest(text).alias("_digest"), id_col)
+    return mark_copies(whole, "_digest", id_col).where("_kept").select("_row.*")
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

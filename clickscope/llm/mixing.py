@@ -101,10 +101,11 @@ def with_times_taken(docs: DataFrame, sizes: DataFrame) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
-    """The mix itself: rows of ``docs``, each as often as it is taken."""
-    sized = with_size_and_hash(docs)
+    """The mix itself: rows of ``docs``, each as often as it is taken, with all their columns."""
+    whole = docs.select(F.struct("*").alias("_row"), "doc_id", "text", "source")
+    sized = with_size_and_hash(whole).drop("doc_id", "text")
     taken = with_times_taken(sized, cut_lineage(sized.select("source", "_size", "_hash")))
-    return taken.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_times").cast("int")))).select(docs.columns)
+    return taken.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_times").cast("int")))).select("_row.*")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

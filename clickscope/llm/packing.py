@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from clickscope.llm.common import broadcast_if_small, cut_lineage, read_table, record
+from clickscope.llm.common import Remembered, broadcast_if_small, cut_lineage, read_table, record
 from clickscope.llm.token_counts import SPACE, model_path
 
 #: Tokens of a sequence, and the id that ends every document.
@@ -33,8 +33,6 @@ END_ID = 2
 #: Memory for the ids of words that a task has met, and bytes of ids that it hands on at once.
 HELD_BYTES = 192 << 20
 OUT_BYTES = 32 << 20
-#: Memory of a remembered word besides its letters and ids.
-ENTRY_BYTES = 200
 
 
 @cache
@@ -55,8 +53,7 @@ class TokenIds:
         self.specials = [t.content for t in self.library.get_added_tokens_decoder().values()]
         self.odd_space = re.compile(rf"[{SPACE}\x1c-\x1f] ").search
         self.split = re.compile(rf"(?<![{SPACE}\x1c-\x1f]) ").split
-        self.held: dict[str, bytes] = {}
-        self.held_bytes = 0
+        self.held = Remembered(HELD_BYTES)
 
     def code(self, parts: list[str]) -> list[bytes]:
         found = self.library.encode_batch_fast(parts, add_special_tokens=False)
@@ -64,17 +61,14 @@ class TokenIds:
 
     def learn(self, parts: set[str]) -> None:
         new = list(parts.difference(self.held))
-        coded = self.code([" " + p for p in new])
-        self.held.update(zip(new, coded))
-        self.held_bytes += sum(map(len, new)) + sum(map(len, coded)) + ENTRY_BYTES * len(new)
+        for part, ids in zip(new, self.code([" " + p for p in new])):
+            self.held[part] = ids
 
     def encode(self, text: str) -> bytes:
         if any(s in text for s in self.specials):
             return self.code([text])[0]
         first, *rest = self.split(text) if self.odd_space(text) else text.split(" ")
-        if self.held_bytes > HELD_BYTES:
-            self.held.clear()
-            self.held_bytes = 0
+        self.held.make_room()
         self.learn(set(rest))
         return self.code([first])[0] + b"".join(map(self.held.__getitem__, rest))
 

@@ -12,8 +12,8 @@ import math
 import os
 import re
 from array import array
+from collections.abc import Iterator
 from functools import cache
-from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -23,13 +23,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
-from clickscope.llm.common import read_table, text_or_empty
+from clickscope.llm.common import Remembered, read_table, text_or_empty
 
 MODEL_FILE = "piece_bpe_32k.model"
 #: The library writes a space as this character, and puts one before the text.
 BLANK = "\u2581"
-#: Distinct words whose ids a worker remembers.
-HELD_WORDS = 400_000
+#: Memory for the ids of words, and for those of their parts, that a task has met.
+HELD_BYTES = 64 << 20
+#: Pairs of neighbouring pieces that a task remembers.
+HELD_PAIRS = 400_000
 CODED = T.StructType().add("piece_ids", T.ArrayType(T.IntegerType())).add("lossless", "boolean")
 
 
@@ -59,8 +61,12 @@ class PieceCoder:
         self.runs = re.compile(f"{BLANK}*\\w+|[^\\w{BLANK}]+|{BLANK}+").findall
         self.made_of: dict[str, tuple[str, str]] = {}
         self.neighbours: dict[tuple[str, str], bool] = {}
-        self.parts: dict[str, list[int]] = {}
-        self.words: dict[str, tuple[int, ...]] = {}
+        self.parts, self.words = Remembered(HELD_BYTES), Remembered(HELD_BYTES)
+
+    def forget(self) -> None:
+        """Free the memory of what was met. The pieces themselves, and what they are made of, stay."""
+        for held in (self.neighbours, self.parts, self.words):
+            held.clear()
 
     def merges(self, text: str) -> tuple[list[str], tuple[str, str] | None]:
         """BPE as defined: join the best-scored neighbours, leftmost first, until none is a piece.
@@ -108,7 +114,7 @@ class PieceCoder:
         """The pieces of a text all of whose characters are pieces."""
         last: list[str | None] = [None] * (len(text) + 1)
         neighbours = self.neighbours
-        if len(neighbours) > HELD_WORDS:
+        if len(neighbours) > HELD_PAIRS:
             neighbours.clear()
         for end, piece in self.automaton.iter(text):
             if last[end + 1] is None:
@@ -127,22 +133,21 @@ class PieceCoder:
             end -= len(last[end])
         return path[::-1]
 
-    def part_ids(self, part: str) -> list[int]:
+    def part_ids(self, part: str) -> bytes:
         """Ids of a part of a text; characters that are no pieces become their bytes."""
-        ids = []
+        ids = array("i")
         for place, text in enumerate(self.unknown.split(part)):
             if place % 2:
-                ids += [self.bytes[b] for b in text.encode()]
+                ids.extend(self.bytes[b] for b in text.encode())
             elif text:
-                ids += [self.pieces[p] for p in self.best_path(text)]
-        return ids
+                ids.extend(self.pieces[p] for p in self.best_path(text))
+        return ids.tobytes()
 
-    def word_ids(self, word: str) -> tuple[int, ...]:
+    def word_ids(self, word: str) -> bytes:
         """Ids of a word. Letters and marks are coded apart, and remembered, where no piece joins them."""
-        ids: list[int] = []
+        ids = []
         held = self.parts
-        if len(held) > HELD_WORDS:
-            held.clear()
+        held.make_room()
         runs = self.runs(word)
         for place, run in enumerate(runs):
             if place + 1 < len(runs) and run[-1] + runs[place + 1][0] in self.joined:
@@ -150,8 +155,8 @@ class PieceCoder:
                 continue
             if run not in held:
                 held[run] = self.part_ids(run)
-            ids += held[run]
-        return tuple(ids)
+            ids.append(held[run])
+        return b"".join(ids)
 
     def encode(self, text: str) -> array:
         """The ids of a text. No piece has a blank after another character, so words are coded one by one."""
@@ -162,11 +167,10 @@ class PieceCoder:
         if "" in words:
             words = [w[1:] for w in re.findall(f"{BLANK}+[^{BLANK}]*", text)]
         known = self.words
-        if len(known) > HELD_WORDS:
-            known.clear()
+        known.make_room()
         for word in set(words).difference(known):
             known[word] = self.word_ids(BLANK + word)
-        return array("i", chain.from_iterable(map(known.__getitem__, words)))
+        return array("i", b"".join(map(known.__getitem__, words)))
 
     def decode(self, ids: list[int]) -> str:
         """The text of ids; bytes that are not UTF-8 become replacement characters."""
@@ -187,12 +191,16 @@ def _lists(arrays: list[array]) -> pa.Array:
 def encode(text: Column, model: bytes) -> Column:
     """``piece_ids`` of a text column without nulls, and ``lossless``: whether decoding them gives back the text."""
 
-    def coded(texts: pa.Array) -> pa.Array:
+    def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = coder(model)
-        texts = texts.to_pylist()
-        ids = [own.encode(t) for t in texts]
-        same = [own.decode(i) == t for i, t in zip(ids, texts)]
-        return pa.StructArray.from_arrays([_lists(ids), pa.array(same, pa.bool_())], ["piece_ids", "lossless"])
+        try:
+            for batch in batches:
+                texts = batch.to_pylist()
+                ids = [own.encode(t) for t in texts]
+                same = [own.decode(i) == t for i, t in zip(ids, texts)]
+                yield pa.StructArray.from_arrays([_lists(ids), pa.array(same, pa.bool_())], ["piece_ids", "lossless"])
+        finally:
+            own.forget()  # workers outlive their tasks
 
     return F.arrow_udf(coded, CODED)(text)
 

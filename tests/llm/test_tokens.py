@@ -63,7 +63,8 @@ def test_decoding_a_column(spark):
 
 
 def test_coder_forgets_words(monkeypatch):
-    monkeypatch.setattr(pieces, "HELD_WORDS", 2)
+    monkeypatch.setattr(pieces, "HELD_BYTES", 500)
+    monkeypatch.setattr(pieces, "HELD_PAIRS", 2)
     own = pieces.PieceCoder(pieces.read_model())
     for text in ("one two three", "four five one two"):
         assert own.decode(own.encode(text)) == text
