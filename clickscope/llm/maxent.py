@@ -3,12 +3,12 @@
 Tokens are the leaves of a binary tree. The probability of a token is that of every turn on the way to its leaf,
 given the tokens before it: the last token, the last two together, and the one before the last (a skip feature).
 Each turn is a softmax over two classes of tokens, with a weight for each pair of turn and feature; the pairs are
-hashed. Without weights, turns go by the corpus counts. Weights are trained by gradient steps in every task and
-averaged after each round.
+hashed. Without weights, turns go by the corpus counts. Weights are trained by gradient steps in every task, on
+each text once, and averaged.
 
 Each frequent token has a leaf of its own. Rare ones share leaves, a few to each, and are told apart there by
-their counts. Leaves and weights grow with the vocabulary. Weights that are too many for one task are trained and
-used in slices, each for its own part of the turns.
+their counts. Leaves and weights grow with the vocabulary up to what a task can hold; beyond that, more tokens
+share a leaf and more features a weight. The counts always cover all tokens.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from functools import reduce
 from itertools import chain
 from zlib import crc32
 
@@ -33,17 +32,16 @@ from clickscope.llm.terms import HELD_CHUNKS, KnownValues, Splitter, corpus_term
 
 #: The token after the last word of a text. No word is empty.
 END = ""
-#: Rare tokens to a leaf, on average at most. Those with the same last letters lie in one part of 1 / PARTS of the leaves.
-LEAF_TOKENS, PARTS = 4, 16
+#: Rare tokens to a leaf, on average at most, as long as MOST_SHARED leaves suffice. Those with the same last letters
+#: lie in one part of 1 / PARTS of the leaves.
+LEAF_TOKENS, PARTS, MOST_SHARED = 4, 16, 2**20
 ENDING = 2
-#: Weights for each distinct token, at least; and the most that a task holds, as a power of two.
-TOKEN_WEIGHTS, SLICE_BITS = 4, 24
-LEAST_BITS = 18
+#: Weights for each distinct token, and the fewest and most weights, as powers of two.
+TOKEN_WEIGHTS, LEAST_BITS, MOST_BITS = 4, 18, 24
 #: The step of a weight with many uses. ``DAMPING`` makes the first steps small, so that a feature seen once or twice says little.
 RATE, DAMPING = 0.3, 1
-#: Tokens in one gradient step, and rounds after which weights are averaged. Each text is used in one round.
+#: Tokens in one gradient step.
 STEP_TOKENS = 16_384
-ROUNDS = 2
 #: Weights in one row when they are averaged.
 CHUNK = 2**15
 FOLDS, HELD_OUT_FOLD = 7, 2
@@ -135,18 +133,15 @@ class Contexts(dict):
 
 
 class Model:
-    """The tree and one slice of the weights: those of every turn that leaves ``part`` when divided by ``parts``."""
+    """The tree and the weights of its turns, 2^k of them."""
 
-    def __init__(self, tree: Tree, weights: np.ndarray, part: int = 0, parts: int = 1):
-        self.tree, self.weights, self.part, self.parts = tree, weights, part, parts
+    def __init__(self, tree: Tree, weights: np.ndarray):
+        self.tree, self.weights = tree, weights
         self.shift = np.uint32(33 - len(weights).bit_length())
 
     def odds(self, leaves: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """For each turn of this slice: its token, whether it goes right, the log odds of that, and its weights' rows."""
+        """For each turn: its token, whether it goes right, the log odds of that, and its weights' rows."""
         place, turn, right = self.tree.turns(leaves)
-        if self.parts > 1:
-            own = np.flatnonzero(turn % self.parts == self.part)
-            place, turn, right = place[own], turn[own], right[own]
         mixed = turn.astype(np.uint32) * np.uint32(0x9E3779B1)
         rows = np.stack([(own[place] + mixed) >> self.shift for own in features]).astype(np.int64)
         odds = self.tree.lean[turn]
@@ -155,15 +150,13 @@ class Model:
         return place, right, odds, rows
 
     def log_probabilities(self, leaves: np.ndarray, features: np.ndarray) -> np.ndarray:
-        """Natural log of the probability of the turns in this slice, for each token."""
+        """Natural log of the probability of each token's turns."""
         place, right, odds, _ = self.odds(leaves, features)
         return np.bincount(place, -np.logaddexp(0, np.where(right, -odds, odds)), len(leaves))
 
     def gradient_step(self, squares: np.ndarray, leaves: np.ndarray, features: np.ndarray) -> None:
         """One adaptive step on a batch of tokens, in place."""
         _, right, odds, rows = self.odds(leaves, features)
-        if not len(odds):
-            return
         slope = 1 / (1 + np.exp(-odds)) - right.astype(np.float32)
         # Sorting rows and places as one number is much faster than argsort.
         order = np.sort((rows << 32 | np.arange(len(slope))).ravel())
@@ -190,54 +183,44 @@ def _grouped(texts: Iterable[list[str]], size: int) -> Iterator[list[list[str]]]
 
 
 def _averaged(rows: pa.Table) -> pa.Table:
-    """Weights of one chunk, each task's counted by its squared slopes, and the sum of these."""
-    total, squares = np.zeros(CHUNK), np.zeros(CHUNK)
+    """Weights of one chunk, each task's counted by its squared slopes."""
+    total, squares = np.zeros(CHUNK, np.float32), np.zeros(CHUNK, np.float32)
     for weights, own in zip(rows["weights"], rows["squares"]):
         gained = np.frombuffer(own.as_buffer(), np.float16).astype(np.float32) ** 2
         total += gained * np.frombuffer(weights.as_buffer(), np.float16)
         squares += gained
     mean = np.divide(total, squares, out=total, where=squares > 0)
-    return pa.table({"chunk": rows["chunk"][:1], "weights": [mean.astype(np.float32).tobytes()], "squares": [squares.astype(np.float32).tobytes()]})
+    return pa.table({"chunk": rows["chunk"][:1], "weights": [mean.astype(np.float16).tobytes()]})
 
 
-def slices(distinct: int) -> tuple[int, int]:
-    """The size of each slice of weights, as a power of two, and how many slices so many distinct tokens need."""
-    bits = max(LEAST_BITS, math.ceil(math.log2(TOKEN_WEIGHTS * max(1, distinct))))
-    return min(bits, SLICE_BITS), 2 ** max(0, bits - SLICE_BITS)
+def weight_bits(distinct: int) -> int:
+    """How many weights so many distinct tokens get, as a power of two."""
+    return min(MOST_BITS, max(LEAST_BITS, math.ceil(math.log2(TOKEN_WEIGHTS * max(1, distinct)))))
 
 
-def train(texts: DataFrame, tree: Broadcast, bits: int, part: int = 0, parts: int = 1) -> np.ndarray:
-    """One slice of ``2**bits`` weights from ``text`` (A-Z lower-cased) and ``round``."""
-    context = texts.sparkSession.sparkContext
-    weights, squares = np.zeros(2**bits, np.float32), np.zeros(2**bits, np.float32)
+def train(texts: DataFrame, tree: Broadcast, bits: int) -> np.ndarray:
+    """``2**bits`` weights, as half floats, from the column ``text`` (A-Z lower-cased)."""
     schema = record(chunk="long", weights="binary", squares="binary")
 
-    for turn in range(ROUNDS):
-        begin = context.broadcast((weights, squares))
-
-        def steps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            known, own, shared = tree.value
-            before = begin.value[1]
-            model, mine = Model(known, begin.value[0].copy(), part, parts), before.copy()
-            contexts, words = Contexts(own, shared), Words()
-            for group in _grouped((words.chunks(t.as_py()) for b in batches for t in b.column(0)), STEP_TOKENS):
-                leaves, features, _ = contexts.of_texts(group)
-                for at in range(0, len(leaves), STEP_TOKENS):
-                    model.gradient_step(mine, leaves[at:at + STEP_TOKENS], features[:, at:at + STEP_TOKENS])
-            for chunk, at in enumerate(range(0, 2**bits, CHUNK)):
-                gained = mine[at:at + CHUNK] - before[at:at + CHUNK]
-                if gained.any():  # as half floats, and roots of the squares, which fit into these
-                    sent = [values.astype(np.float16).tobytes() for values in (model.weights[at:at + CHUNK], np.sqrt(gained))]
-                    yield pa.RecordBatch.from_arrays([pa.array([chunk]), *(pa.array([v], pa.binary()) for v in sent)], schema.names)
-
-        # As many tasks as run at once: each sends all its weights.
-        changed = texts.where(F.col("round") == turn).select("text").coalesce(context.defaultParallelism).mapInArrow(steps, schema)
-        weights, squares = weights.copy(), squares.copy()
-        for chunk, mean, gained in changed.groupBy("chunk").applyInArrow(_averaged, schema).toLocalIterator():
-            at, gained = slice(chunk * CHUNK, (chunk + 1) * CHUNK), np.frombuffer(gained, np.float32)
-            weights[at] = np.where(gained > 0, np.frombuffer(mean, np.float32), weights[at])
-            squares[at] += gained
-        begin.unpersist()
+    def steps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, own, shared = tree.value
+        model, squares = Model(known, np.zeros(2**bits, np.float32)), np.zeros(2**bits, np.float32)
+        contexts, words = Contexts(own, shared), Words()
+        for group in _grouped((words.chunks(t.as_py()) for b in batches for t in b.column(0)), STEP_TOKENS):
+            leaves, features, _ = contexts.of_texts(group)
+            for at in range(0, len(leaves), STEP_TOKENS):
+                model.gradient_step(squares, leaves[at:at + STEP_TOKENS], features[:, at:at + STEP_TOKENS])
+        for chunk, at in enumerate(range(0, 2**bits, CHUNK)):
+            gained = squares[at:at + CHUNK]
+            if gained.any():  # as half floats, and roots of the squares, which fit into these
+                sent = [values.astype(np.float16).tobytes() for values in (model.weights[at:at + CHUNK], np.sqrt(gained))]
+                yield pa.RecordBatch.from_arrays([pa.array([chunk]), *(pa.array([v], pa.binary()) for v in sent)], schema.names)
+
+    # As many tasks as run at once: each sends all its weights.
+    trained = texts.select("text").coalesce(texts.sparkSession.sparkContext.defaultParallelism).mapInArrow(steps, schema)
+    weights = np.zeros(2**bits, np.float16)
+    for chunk, mean in trained.groupBy("chunk").applyInArrow(_averaged, record(chunk="long", weights="binary")).toLocalIterator():
+        weights[chunk * CHUNK:(chunk + 1) * CHUNK] = np.frombuffer(mean, np.float16)
     return weights
 
 
@@ -245,7 +228,7 @@ def plant(vocabulary: DataFrame, frequent: dict[str, tuple]) -> tuple[Tree, dict
     """The tree over all tokens, the leaves of the frequent ones, and how many leaves the rare ones share."""
     own = {term: leaf for leaf, term in enumerate(sorted(frequent, key=lambda t: t[::-1]))}
     total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    shared = PARTS * 2 ** max(0, math.ceil(math.log2(max(1, distinct - len(own)) / LEAF_TOKENS / PARTS)))
+    shared = min(MOST_SHARED, PARTS * 2 ** max(0, math.ceil(math.log2(max(1, distinct - len(own)) / LEAF_TOKENS / PARTS))))
     masses = np.ones(len(own) + shared)
     for term, leaf in own.items():
         masses[leaf] = 10 ** frequent[term][0]
@@ -269,57 +252,44 @@ def score_texts(docs: DataFrame) -> DataFrame:
     frequent = spark.sparkContext.broadcast(frequent_terms(vocabulary, "log_n", "seen"))
     planted = spark.sparkContext.broadcast(plant(vocabulary, frequent.value))
     all_tokens, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    bits, parts = slices(distinct)
-    turns = learned.select("text", (F.col("_turn") % ROUNDS).alias("round"))
+    weights = spark.sparkContext.broadcast(train(learned, planted, weight_bits(distinct)))
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), "text", "doc_id", "fold")
-    if parts > 1:
-        numbered = cut_lineage(numbered)  # every slice must see the same numbers
-
-    def scored(part: int) -> DataFrame:
-        """Rows for ``sum_rare_terms``. Only those of the first slice hold more than the sum over the slice's turns."""
-        weights = spark.sparkContext.broadcast(train(turns, planted, bits, part, parts))
-
-        def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tree, own, shared = planted.value
-            words, contexts, model = Words(), Contexts(own, shared), Model(tree, weights.value, part, parts)
-            values = KnownValues(words, frequent.value)
-
-            def by_turns(texts: list[list[str]]) -> np.ndarray:
-                leaves, features, starts = contexts.of_texts(texts)
-                logs = np.empty(len(leaves))
-                for at in range(0, len(leaves), STEP_TOKENS):
-                    some = slice(at, at + STEP_TOKENS)
-                    logs[some] = model.log_probabilities(leaves[some], features[:, some])
-                logs /= math.log(10)
-                return np.add.reduceat(logs if part else logs - tree.logs[leaves], starts)
-
-            for batch in batches:
-                texts = (words.chunks(t.as_py()) for t in batch.column(1))
-                numbers = iter(zip(*(batch.column(i).to_pylist() for i in (0, 2, 3))))
-                for group in _grouped(texts, STEP_TOKENS):
-                    out: list[list] = [[] for _ in range(9)]
-                    for text, turned in zip(group, by_turns(group)):
-                        number, doc_id, fold = next(numbers)
-                        if part:
-                            for column, value in zip(out, (*(v[0] for v in term_rows(number, {})), None, None, None, float(turned), None, None)):
-                                column.append(value)
-                            continue
-                        (logs, seen), rare = values.of_chunks(text) if frequent.value else ([0, 0], Counter(text))
-                        blank = [None] * len(rare)
-                        row, term, times = term_rows(number, rare)
-                        for column, own_values in zip(out, (row, term, times, [doc_id, *blank], [fold, *blank], [len(text), *blank],
-                                                            [float(turned), *blank], [float(logs), *blank], [int(seen), *blank])):
-                            column += own_values
-                    yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(out, kinds)], schema.names)
-
-        return numbered.mapInArrow(rows, schema)
+
+    def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree, own, shared = planted.value
+        words, contexts, model = Words(), Contexts(own, shared), Model(tree, weights.value.astype(np.float32))
+        values = KnownValues(words, frequent.value)
+
+        def by_turns(texts: list[list[str]]) -> np.ndarray:
+            leaves, features, starts = contexts.of_texts(texts)
+            logs = np.empty(len(leaves))
+            for at in range(0, len(leaves), STEP_TOKENS):
+                some = slice(at, at + STEP_TOKENS)
+                logs[some] = model.log_probabilities(leaves[some], features[:, some])
+            logs /= math.log(10)
+            return np.add.reduceat(logs - tree.logs[leaves], starts)
+
+        for batch in batches:
+            texts = (words.chunks(t.as_py()) for t in batch.column(1))
+            numbers = iter(zip(*(batch.column(i).to_pylist() for i in (0, 2, 3))))
+            for group in _grouped(texts, STEP_TOKENS):
+                out: list[list] = [[] for _ in range(9)]
+                for text, turned in zip(group, by_turns(group)):
+                    number, doc_id, fold = next(numbers)
+                    (logs, seen), rare = values.of_chunks(text) if frequent.value else ([0, 0], Counter(text))
+                    blank = [None] * len(rare)
+                    row, term, times = term_rows(number, rare)
+                    for column, own_values in zip(out, (row, term, times, [doc_id, *blank], [fold, *blank], [len(text), *blank],
+                                                        [float(turned), *blank], [float(logs), *blank], [int(seen), *blank])):
+                        column += own_values
+                yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(out, kinds)], schema.names)
 
     schema = record(row="long", term="string", times="integer", doc_id="long", fold="long", n_tokens="long",
                     by_turns="double", logs="double", seen="long")
     kinds = [pa.int64(), pa.string(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64()]
-    summed = sum_rare_terms(reduce(DataFrame.unionAll, map(scored, range(parts))), vocabulary.select("term", F.col("log_n").alias("own_log"), F.col("seen").alias("own_seen")),
-                            ["doc_id", "fold", "n_tokens", "logs", "seen"],
-                            {"by_turns": F.col("by_turns"), "rare_logs": F.col("times") * F.col("own_log"), "rare_seen": F.col("times") * F.col("own_seen")})
+    summed = sum_rare_terms(numbered.mapInArrow(rows, schema), vocabulary.select("term", F.col("log_n").alias("own_log"), F.col("seen").alias("own_seen")),
+                            ["doc_id", "fold", "n_tokens", "by_turns", "logs", "seen"],
+                            {"rare_logs": F.col("times") * F.col("own_log"), "rare_seen": F.col("times") * F.col("own_seen")})
     logs = F.col("logs") + F.col("rare_logs")
     return summed.select(
         "doc_id", (F.col("fold") == HELD_OUT_FOLD).alias("held_out"), "n_tokens", (F.col("seen") + F.col("rare_seen")).alias("n_known"),
@@ -332,4 +302,4 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log10 probability of every document, under the model and under plain token counts."""
     check = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary"))
     return score_texts(read_table(spark, data_dir, "documents").select(
-        "doc_id", "text", (check % FOLDS).alias("fold"), F.floor(check / FOLDS).alias("_turn")))
+        "doc_id", "text", (check % FOLDS).alias("fold")))

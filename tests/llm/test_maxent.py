@@ -34,10 +34,11 @@ def _tokens(text):
     return [*re.findall(r"[^\x20\x09-\x0D]+", lower), ""]
 
 
-@pytest.mark.parametrize("frequent, slice_bits", [(1_000_000, 24), (20, 24), (1000, 17)])
-def test_scores(spark, data_dir, rows, monkeypatch, frequent, slice_bits):
+@pytest.mark.parametrize("frequent, most_bits, most_shared", [(1_000_000, 24, 2**20), (20, 24, 2**20), (1000, 17, 64)])
+def test_scores(spark, data_dir, rows, monkeypatch, frequent, most_bits, most_shared):
     monkeypatch.setattr(terms, "FREQUENT", frequent)
-    monkeypatch.setattr(maxent, "SLICE_BITS", slice_bits)
+    monkeypatch.setattr(maxent, "MOST_BITS", most_bits)
+    monkeypatch.setattr(maxent, "MOST_SHARED", most_shared)
     held = {i: crc32(str(i).encode()) % 7 == 2 for i, _ in rows}
     counts = Counter(t for i, text in rows if not held[i] for t in _tokens(text))
     total = sum(counts.values())
@@ -53,26 +54,22 @@ def test_scores(spark, data_dir, rows, monkeypatch, frequent, slice_bits):
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
 
 
-def _trained(own, texts, bits, parts=1, steps=40):
+def _trained(own, texts, bits, steps=40):
     """Probabilities of each token of ``texts``, and of every leaf after the first token."""
     counts = Counter(t for text in texts for t in text)
     tree = maxent.Tree(np.array([counts[t] + 1 for t in own] + [1] * maxent.PARTS))
     leaves, features, starts = maxent.Contexts({t: i for i, t in enumerate(own)}, maxent.PARTS).of_texts(texts)
     everything = np.arange(len(own) + maxent.PARTS)
-    logs, whole = np.zeros(len(leaves)), np.zeros(len(everything))
-    for part in range(parts):
-        model = maxent.Model(tree, np.zeros(2**bits, np.float32), part, parts)
-        squares = np.zeros(2**bits, np.float32)
-        for _ in range(steps):
-            model.gradient_step(squares, leaves, features)
-        logs += model.log_probabilities(leaves, features)
-        whole += model.log_probabilities(everything, np.repeat(features[:, 1:2], len(everything), axis=1))
+    model, squares = maxent.Model(tree, np.zeros(2**bits, np.float32)), np.zeros(2**bits, np.float32)
+    for _ in range(steps):
+        model.gradient_step(squares, leaves, features)
+    logs = model.log_probabilities(leaves, features)
+    whole = model.log_probabilities(everything, np.repeat(features[:, 1:2], len(everything), axis=1))
     return np.exp(logs), np.exp(whole), starts
 
 
-@pytest.mark.parametrize("parts", [1, 4])
-def test_gradient_steps_learn_what_follows(parts):
-    found, whole, starts = _trained(["a", "b", "c"], [["a", "b", "c"] * 300, ["a", "b"]], 14, parts)
+def test_gradient_steps_learn_what_follows():
+    found, whole, starts = _trained(["a", "b", "c"], [["a", "b", "c"] * 300, ["a", "b"]], 14)
     assert starts.tolist() == [0, 900]
     assert whole.sum() == pytest.approx(1, abs=1e-4)
     assert found.min() > 0.9
@@ -86,9 +83,9 @@ def test_context_tells_words_of_equal_count_and_ending_apart():
 
 
 def test_weights_grow_with_the_vocabulary():
-    sizes = [parts * 2**bits for bits, parts in map(maxent.slices, (10**6, 10**7, 10**8))]
-    assert all(size >= maxent.TOKEN_WEIGHTS * n for size, n in zip(sizes, (10**6, 10**7, 10**8)))
-    assert maxent.slices(10**8)[0] == maxent.SLICE_BITS
+    for distinct in (10**5, 10**6):
+        assert 2 ** maxent.weight_bits(distinct) >= maxent.TOKEN_WEIGHTS * distinct
+    assert maxent.weight_bits(10**9) == maxent.MOST_BITS
 
 
 def test_empty_table(spark, data_dir):
