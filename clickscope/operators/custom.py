@@ -133,6 +133,56 @@ def reduce_by_key(df: DataFrame, keys: list[str], fn: Callable[[dict, dict], dic
     return sorted_partials.mapInPandas(lambda it: _fold_runs(it, keys, value_cols, fn, cols), schema)
 
 
+#: Keys whose accumulators a task holds before it hands them on.
+HELD_KEYS = 100_000
+
+
+def accumulate(df: DataFrame, keys: list[str], create: Callable[[], Any], add: Callable[[Any, dict], Any],
+               value_cols: list[str]) -> DataFrame:
+    """``keys`` and ``_acc``: pickled accumulators of parts of each key's rows, made where the rows are."""
+    schema = T.StructType([*df.select(*keys).schema.fields, T.StructField("_acc", T.BinaryType())])
+
+    def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        accs: dict[tuple, Any] = {}
+
+        def out() -> pd.DataFrame:
+            rows = [(*k, pickle.dumps(a)) for k, a in accs.items()]
+            accs.clear()
+            return pd.DataFrame(rows, columns=schema.names)
+
+        for pdf in batches:
+            for rec in pdf.to_dict("records"):
+                k = tuple(rec[c] for c in keys)
+                accs[k] = add(accs[k] if k in accs else create(), {c: rec[c] for c in value_cols})
+            if len(accs) > HELD_KEYS:
+                yield out()
+        if accs:
+            yield out()
+
+    return df.select(*dict.fromkeys([*keys, *value_cols])).mapInPandas(partials, schema)
+
+
+def merge_accumulators(partials: DataFrame, keys: list[str], merge: Callable[[Any, Any], Any]) -> DataFrame:
+    """One accumulator for each key."""
+
+    def both(a: dict, b: dict) -> dict:
+        return {"_acc": pickle.dumps(merge(pickle.loads(a["_acc"]), pickle.loads(b["_acc"])))}
+
+    columns = partials.columns
+    return partials.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(
+        lambda batches: _fold_runs(batches, keys, ["_acc"], both, columns), partials.schema)
+
+
+def accumulated_results(merged: DataFrame, keys: list[str], result: Callable[[Any], dict], out_schema: str) -> DataFrame:
+    """What ``result`` makes of each key's accumulator."""
+
+    def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            yield pd.DataFrame([{**{k: rec[k] for k in keys}, **result(pickle.loads(rec["_acc"]))} for rec in pdf.to_dict("records")])
+
+    return merged.mapInPandas(finish, out_schema)
+
+
 def aggregate_custom(df: DataFrame, keys: list[str], create: Callable[[], Any],
                      add: Callable[[Any, dict], Any], merge: Callable[[Any, Any], Any],
                      result: Callable[[Any], dict], value_cols: list[str], out_schema: str) -> DataFrame:
@@ -142,33 +192,8 @@ def aggregate_custom(df: DataFrame, keys: list[str], create: Callable[[], Any],
     and merged; no task ever holds a key's raw rows. ``result(acc)`` returns a dict of output
     fields (keys are added). ``merge`` must be a real merge: it combines partials.
     """
-    key_schema = df.select(*keys).schema
-    partial_schema = T.StructType([*key_schema.fields, T.StructField("_acc", T.BinaryType())])
-
-    def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        accs: dict[tuple, Any] = {}
-        for pdf in batches:
-            for rec in pdf.to_dict("records"):
-                k = tuple(rec[c] for c in keys)
-                acc = accs.get(k)
-                if acc is None:
-                    acc = create()
-                accs[k] = add(acc, {c: rec[c] for c in value_cols})
-        if accs:
-            rows = [dict(zip(keys, k), _acc=pickle.dumps(a)) for k, a in accs.items()]
-            yield pd.DataFrame(rows)[[*keys, "_acc"]]
-
-    def finish(pdf: pd.DataFrame) -> pd.DataFrame:
-        acc = None
-        for blob in pdf["_acc"]:
-            part = pickle.loads(blob)
-            acc = part if acc is None else merge(acc, part)
-        row = {k: pdf[k].iloc[0] for k in keys}
-        row.update(result(acc))
-        return pd.DataFrame([row])
-
-    pre = df.select(*dict.fromkeys([*keys, *value_cols])).mapInPandas(partials, partial_schema)
-    return pre.groupBy(*keys).applyInPandas(finish, out_schema)
+    merged = merge_accumulators(accumulate(df, keys, create, add, value_cols), keys, merge)
+    return accumulated_results(merged, keys, result, out_schema)
 
 
 def process_window(windowed: DataFrame, keys: list[str], aggregate: list[Column],

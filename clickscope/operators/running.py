@@ -17,10 +17,11 @@ _ALL = (Window.unboundedPreceding, Window.currentRow)
 
 
 def running_count(clicks: DataFrame, keys: list[str], buckets: SeqBuckets, out: str = "clicks",
-                  total: str | None = None, order: str = "seq") -> DataFrame:
+                  total: str | None = None, order: str = "seq", earlier: DataFrame | None = None) -> DataFrame:
     """Add ``out`` = number of the key's rows with ``order`` <= this row's (1, 2, ..., n).
 
-    With ``total`` set, also add the key's row count over the whole input.
+    With ``total`` set, also add the key's row count over the whole input. ``earlier`` (the keys and ``n``) tells
+    how many rows of each key came before this input; they count too.
     """
     def carry_cols(before: Window, all_: Window) -> dict[str, Column]:
         cols = {"_scan_before": F.coalesce(F.sum("_scan_n").over(before), F.lit(0))}
@@ -38,6 +39,7 @@ def running_count(clicks: DataFrame, keys: list[str], buckets: SeqBuckets, out:
         carry=carry_cols,
         combine=combine,
         order=order,
+        earlier=None if earlier is None else earlier.withColumnRenamed("n", "_scan_n"),
     )
 
 
@@ -80,11 +82,19 @@ def running_max_by(clicks: DataFrame, keys: list[str], buckets: SeqBuckets, ts:
     ).drop("_cand")
 
 
+def row_record(fields: tuple[str, ...] = ("url", "ts_ms"), order: str = "seq") -> Column:
+    """A row as a struct that starts with its order, so that the greatest is the last."""
+    return F.struct(F.col(order).alias("order"), *[F.col(f) for f in fields])
+
+
 def previous_row(clicks: DataFrame, keys: list[str], buckets: SeqBuckets,
                  fields: tuple[str, ...] = ("url", "ts_ms"), order: str = "seq",
-                 out: str = "prev") -> DataFrame:
-    """Add ``out``: struct(order, *fields) of the key's previous row in ``order``, or null."""
-    rec = F.struct(F.col(order).alias("order"), *[F.col(f) for f in fields])
+                 out: str = "prev", earlier: DataFrame | None = None) -> DataFrame:
+    """Add ``out``: struct(order, *fields) of the key's previous row in ``order``, or null.
+
+    ``earlier`` (the keys and ``last``, such a struct) has the last row of each key before this input.
+    """
+    rec = row_record(fields, order)
     return keyed_scan(
         clicks.withColumn("_rec", rec), keys, buckets,
         within=lambda w: {"_lag": F.lag("_rec").over(w)},
@@ -93,6 +103,7 @@ def previous_row(clicks: DataFrame, keys: list[str], buckets: SeqBuckets,
         carry=lambda before, all_: {"_cprev": F.max("_last").over(before)},
         combine={out: F.coalesce("_lag", "_cprev")},
         order=order,
+        earlier=None if earlier is None else earlier.withColumnRenamed("last", "_last"),
     ).drop("_rec")
 
 

@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BUCKET = "_bucket"
+#: The bucket of what was carried over from earlier input; it lies before all others.
+CARRIED = -2
 
 
 @dataclass(frozen=True)
@@ -149,6 +151,7 @@ def keyed_scan(
     carry: Callable[[Window, Window], dict[str, Column]],
     combine: dict[str, Column],
     order: str = "seq",
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """Per-key prefix scan in ``order``, split over (key, bucket) so a hot key is spread out.
 
@@ -156,12 +159,18 @@ def keyed_scan(
     ``order`` (no frame set). ``per_bucket`` aggregates each (key, bucket). ``carry(before, all_)``
     gives columns over the per-key bucket table: ``before`` frames the buckets before the current
     one, ``all_`` frames all of the key's buckets. ``combine`` computes the outputs from both.
+
+    ``earlier`` continues the scan of earlier input, such as the micro-batches before: it has at most one row
+    for each key, with the columns of ``per_bucket`` over all that input.
     """
     enc, kcols = _encode_keys(df, keys)
     b = enc.withColumn(BUCKET, buckets.column(order))
     w = Window.partitionBy(*kcols, BUCKET).orderBy(order)
     scanned = b.select("*", *[c.alias(n) for n, c in within(w).items()])
     table = b.groupBy(*kcols, BUCKET).agg(*[c.alias(n) for n, c in per_bucket.items()])
+    if earlier is not None:
+        carried_over = _encode_keys(earlier, keys)[0].withColumn(BUCKET, F.lit(CARRIED).cast("bigint"))
+        table = table.unionByName(carried_over.select(table.columns))
     key_w = Window.partitionBy(*kcols).orderBy(BUCKET)
     before = key_w.rowsBetween(Window.unboundedPreceding, -1)
     all_ = key_w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

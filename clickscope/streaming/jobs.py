@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
 from clickscope.functions.text import render_event, split_on_space
+from clickscope.operators.event_time import with_event_time
 from clickscope.session import prepare, run_folder
 from clickscope.sources.clicks import CLICK_SCHEMA, click_events_path, read_click_log
 from clickscope.sources.lines import CLICK_LINE_SCHEMA, TEXT_LINE_SCHEMA, parse_click_lines
@@ -20,8 +22,6 @@ from clickscope.streaming import processors as P
 from clickscope.streaming.ordered import write_batch
 from clickscope.streaming.replay import replay_stream, run_available, run_until_timers_fire, stage_replay
 
-REPLAY_FILES = 4
-
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
@@ -30,7 +30,7 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def _replayed_clicks(spark: SparkSession, data_dir: str, run: str, files: int) -> DataFrame:
+def _replayed_clicks(spark: SparkSession, data_dir: str, run: str, files: int | None) -> DataFrame:
     prepare(spark)
     stage_replay(read_click_log(spark, click_events_path(data_dir)), f"{run}/input", "seq", files)
     return replay_stream(spark, f"{run}/input", CLICK_SCHEMA)
@@ -43,54 +43,38 @@ def _to_files(df: DataFrame, out: str, checkpoint: str, mode: str = "append", pa
     return w.trigger(availableNow=True).start()
 
 
-# ---------------------------------------------------------------- keyed state per user/shard
-
-def keyed_stream(stream: DataFrame, key: str, processor, out: str, checkpoint: str, output: str):
-    """Run a keyed stateful processor over the stream, appending its rows to Parquet files."""
-    prepare(stream.sparkSession)
-    rows = stream.groupBy(key).transformWithStateInPandas(processor, output, "Append", "None")
-    return _to_files(rows, out, checkpoint)
-
-
-def _keyed_job(spark, data_dir, name, key, processor, cols, files):
-    run = run_folder(spark, name)
-    stream = _replayed_clicks(spark, data_dir, run, files).select(*cols)
-    run_available(keyed_stream(stream, key, processor, f"{run}/output", f"{run}/checkpoint", type(processor).OUTPUT))
-    return _read_or_empty(spark, f"{run}/output", type(processor).OUTPUT)
-
+# ---------------------------------------------------------------- caller's logic per key
 
-def stream_running_count(spark: SparkSession, data_dir: str, files: int = REPLAY_FILES) -> DataFrame:
-    """Per-user running click count on a stream, one row per arriving click."""
-    return _keyed_job(spark, data_dir, "stream_running_count", "user", P.RunningCount(),
-                      ["seq", "user"], files).select("seq", "user", "clicks")
+def process_stream(stream: DataFrame, key: str, processor: StatefulProcessor, output: str, run: str,
+                   time_mode: str = "None") -> DataFrame:
+    """Run a caller's keyed logic over the stream and return its rows so far.
 
-
-def stream_previous_event(spark: SparkSession, data_dir: str, files: int = REPLAY_FILES) -> DataFrame:
-    """Per-user previous click from value state, one row per arriving click."""
-    return _keyed_job(spark, data_dir, "stream_previous_event", "user", P.PreviousClick(),
-                      ["seq", "user", "url", "ts_ms"], files)
-
-
-def stream_avg_every_n(spark: SparkSession, data_dir: str, n: int = 5, files: int = REPLAY_FILES) -> DataFrame:
-    """Truncated mean event time of each user's consecutive groups of ``n`` clicks."""
-    return _keyed_job(spark, data_dir, "stream_avg_every_n", "user", P.AverageEveryN(n),
-                      ["seq", "user", "ts_ms"], files)
+    ``processor`` keeps value, list or map state for each key and may set timers, in event time (the stream then
+    needs a watermark) or processing time: ``time_mode`` is None, EventTime or ProcessingTime. ``output`` is the
+    schema of the rows it returns. Called again with the same run folder, it goes on from the checkpoint there.
+    Jobs that only need a key's running values are better written like those of ``streaming.keyed``, which split
+    very active keys.
+    """
+    prepare(stream.sparkSession)
+    rows = stream.groupBy(key).transformWithStateInPandas(processor, output, "Append", time_mode)
+    run_available(_to_files(rows, f"{run}/output", f"{run}/checkpoint"))
+    return _read_or_empty(stream.sparkSession, f"{run}/output", output)
 
 
-def stream_write_buffered(spark: SparkSession, data_dir: str, n: int = 10, files: int = REPLAY_FILES) -> DataFrame:
-    """Chunks of exactly ``n`` clicks per shard; the remainder is held in checkpointed state.
-    The file sink commits each micro-batch once, so no chunk is delivered twice."""
-    return _keyed_job(spark, data_dir, "stream_write_buffered", "shard", P.BufferedChunks(n),
-                      ["seq", "shard"], files)
+def visit_summaries(clicks: DataFrame, run: str, gap_ms: int = 1_800_000, delay_ms: int = 1_000) -> DataFrame:
+    """A summary of each visit, once its user has made no click for ``gap_ms``; see ``processors.VisitSummary``."""
+    timed = with_event_time(clicks.select("seq", "user", "url", "ts_ms"), delay_ms)
+    return process_stream(timed, "user", P.VisitSummary(gap_ms), P.VisitSummary.OUTPUT, run, "EventTime")
 
 
-def process_keyed(spark: SparkSession, data_dir: str, files: int = REPLAY_FILES) -> DataFrame:
-    """Caller-supplied keyed logic with state: here the previous-click processor."""
-    return stream_previous_event(spark, data_dir, files)
+def process_keyed(spark: SparkSession, data_dir: str, files: int | None = None) -> DataFrame:
+    """Caller-supplied keyed logic with state and timers: here a summary of each finished visit."""
+    run = run_folder(spark, "process_keyed")
+    return visit_summaries(_replayed_clicks(spark, data_dir, run, files), run)
 
 
 def stream_delayed_notice(spark: SparkSession, data_dir: str, delay_ms: int = 10_000,
-                          files: int = REPLAY_FILES) -> DataFrame:
+                          files: int | None = None) -> DataFrame:
     """Arrival notices and processing-time timer notices ``delay_ms`` later, per user.
 
     Timers fire on wall-clock time, so a bounded replay reports the timers that came due
@@ -124,7 +108,7 @@ def drop_redeliveries(stream: DataFrame, horizon: int = 1_000_000) -> DataFrame:
             .dropDuplicatesWithinWatermark(["seq"]).drop("_seq_time"))
 
 
-def stream_most_active_user_final(spark: SparkSession, data_dir: str, files: int = REPLAY_FILES,
+def stream_most_active_user_final(spark: SparkSession, data_dir: str, files: int | None = None,
                                   dedupe_horizon: int = 1_000_000) -> DataFrame:
     """The user with the most clicks so far, recomputed as a complete result per micro-batch.
 
@@ -167,7 +151,7 @@ def current_word_counts(spark: SparkSession, out: str) -> DataFrame:
     return changes.groupBy("word").agg(F.max_by("word_count", "version").alias("word_count"))
 
 
-def stream_word_count(spark: SparkSession, data_dir: str, files: int = REPLAY_FILES) -> DataFrame:
+def stream_word_count(spark: SparkSession, data_dir: str, files: int | None = None) -> DataFrame:
     """Word counts over text lines arriving as a stream, kept as an updatable table."""
     prepare(spark)
     run = run_folder(spark, "stream_word_count")
@@ -197,7 +181,7 @@ def csv_click_ingest_stream(lines: DataFrame, clicks_out: str, rejected_out: str
         .trigger(availableNow=True).start()
 
 
-def stream_csv_click_ingest(spark: SparkSession, data_dir: str, files: int = REPLAY_FILES) -> DataFrame:
+def stream_csv_click_ingest(spark: SparkSession, data_dir: str, files: int | None = None) -> DataFrame:
     """Continuously parse new click log files into a typed click table with a quarantine."""
     prepare(spark)
     run = run_folder(spark, "stream_csv_click_ingest")
@@ -224,7 +208,7 @@ def write_text_stream(clicks: DataFrame, out: str, checkpoint: str, writers: int
     return w.trigger(availableNow=True).start()
 
 
-def stream_write_text(spark: SparkSession, data_dir: str, files: int = REPLAY_FILES) -> DataFrame:
+def stream_write_text(spark: SparkSession, data_dir: str, files: int | None = None) -> DataFrame:
     """Event text lines written by the streaming file sink, read back with their seq."""
     run = run_folder(spark, "stream_write_text")
     stream = _replayed_clicks(spark, data_dir, run, files)

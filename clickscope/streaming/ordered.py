@@ -90,8 +90,8 @@ def start_ordered(stream: DataFrame, run: str, emit: Callable[[DataFrame, int],
     return writer.trigger(availableNow=True).start()
 
 
-def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Write a micro-batch's output once, to ``folder/batch_id=<id>``.
+def write_batch(df: DataFrame, folder: str, batch_id: int) -> bool:
+    """Write a micro-batch's output once, to ``folder/batch_id=<id>``; returns whether it was written now.
 
     The files are written to a hidden folder and appear under their final name in one rename,
     so a stream that reads ``folder`` never sees half a batch. A replayed micro-batch has the
@@ -101,11 +101,12 @@ def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     fs, path = file_system(spark, folder)
     done = path(f"{folder}/batch_id={batch_id}")
     if fs.exists(done):
-        return
+        return False
     written = f"{folder}/_written/{uuid.uuid4().hex}"
     df.write.parquet(written)
     if not fs.rename(path(written), done):
         raise OSError(f"could not move {written} to {done}")
+    return True
 
 
 def read_batch(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:

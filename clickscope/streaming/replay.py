@@ -17,14 +17,23 @@ from pyspark.sql.types import StructType
 from clickscope.session import file_system
 
 
-def stage_replay(df: DataFrame, folder: str, order: str, files: int) -> str:
-    """Append ``df`` to ``folder`` as ``files`` Parquet files of consecutive ``order`` ranges.
+#: Rows in one file of a replay, about; small tables still make several files.
+FILE_ROWS = 1 << 24
+LEAST_FILES = 4
+
+
+def stage_replay(df: DataFrame, folder: str, order: str, files: int | None = None) -> str:
+    """Append ``df`` to ``folder`` as Parquet files of consecutive ``order`` ranges.
+
+    Unless ``files`` is given, there are as many as the number of rows needs, so that a micro-batch of one file
+    does not grow with the table.
 
     Equal ``order`` values land in the same file. The new files get modification times after
     every file already in ``folder``, rising with their range, so a file source lists them in
     order; files already there are left untouched, so a running stream never sees them again.
     """
     spark = df.sparkSession
+    files = files or max(LEAST_FILES, -(-df.count() // FILE_ROWS))
     before = set(_data_files(spark, folder))
     df.repartitionByRange(files, order).sortWithinPartitions(order).write.mode("append").parquet(folder)
     _stamp_in_order(spark, folder, before)
