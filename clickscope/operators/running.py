@@ -43,6 +43,18 @@ def running_count(clicks: DataFrame, keys: list[str], buckets: SeqBuckets, out:
     )
 
 
+def running_sum(df: DataFrame, keys: list[str], value: str, buckets: SeqBuckets, out: str, order: str = "seq") -> DataFrame:
+    """Add ``out`` = sum of ``value`` over the key's rows up to and including this one."""
+    return keyed_scan(
+        df, keys, buckets,
+        within=lambda w: {"_scan_sum": F.sum(value).over(w.rowsBetween(*_ALL))},
+        per_bucket={"_scan_part": F.sum(value)},
+        carry=lambda before, all_: {"_scan_before": F.coalesce(F.sum("_scan_part").over(before), F.lit(0))},
+        combine={out: F.col("_scan_sum") + F.col("_scan_before")},
+        order=order,
+    )
+
+
 def running_max_first(clicks: DataFrame, keys: list[str], buckets: SeqBuckets,
                       value: str = "ts_ms", first: str = "url", order: str = "seq") -> DataFrame:
     """Keyed running max of ``value`` that keeps the other field from the key's first row.
@@ -89,9 +101,11 @@ def row_record(fields: tuple[str, ...] = ("url", "ts_ms"), order: str = "seq") -
 
 def previous_row(clicks: DataFrame, keys: list[str], buckets: SeqBuckets,
                  fields: tuple[str, ...] = ("url", "ts_ms"), order: str = "seq",
-                 out: str = "prev", earlier: DataFrame | None = None) -> DataFrame:
+                 out: str = "prev", earlier: DataFrame | None = None, ties: tuple[str, ...] = ()) -> DataFrame:
     """Add ``out``: struct(order, *fields) of the key's previous row in ``order``, or null.
 
+    Rows of equal ``order`` go by ``ties``, which must then be the first of ``fields``.
+
     ``earlier`` (the keys and ``last``, such a struct) has the last row of each key before this input.
     """
     rec = row_record(fields, order)
@@ -104,6 +118,7 @@ def previous_row(clicks: DataFrame, keys: list[str], buckets: SeqBuckets,
         combine={out: F.coalesce("_lag", "_cprev")},
         order=order,
         earlier=None if earlier is None else earlier.withColumnRenamed("last", "_last"),
+        ties=ties,
     ).drop("_rec")
 
 

@@ -152,6 +152,7 @@ def keyed_scan(
     combine: dict[str, Column],
     order: str = "seq",
     earlier: DataFrame | None = None,
+    ties: Sequence[str] = (),
 ) -> DataFrame:
     """Per-key prefix scan in ``order``, split over (key, bucket) so a hot key is spread out.
 
@@ -161,11 +162,11 @@ def keyed_scan(
     one, ``all_`` frames all of the key's buckets. ``combine`` computes the outputs from both.
 
     ``earlier`` continues the scan of earlier input, such as the micro-batches before: it has at most one row
-    for each key, with the columns of ``per_bucket`` over all that input.
+    for each key, with the columns of ``per_bucket`` over all that input. Rows of equal ``order`` go by ``ties``.
     """
     enc, kcols = _encode_keys(df, keys)
     b = enc.withColumn(BUCKET, buckets.column(order))
-    w = Window.partitionBy(*kcols, BUCKET).orderBy(order)
+    w = Window.partitionBy(*kcols, BUCKET).orderBy(order, *ties)
     scanned = b.select("*", *[c.alias(n) for n, c in within(w).items()])
     table = b.groupBy(*kcols, BUCKET).agg(*[c.alias(n) for n, c in per_bucket.items()])
     if earlier is not None:

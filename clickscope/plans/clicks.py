@@ -13,7 +13,7 @@ from clickscope.functions.text import render_event, utf16_length
 from clickscope.operators import layout
 from clickscope.operators.custom import map_with_setup as _map_with_setup
 from clickscope.operators.scans import SeqBuckets
-from clickscope.session import prepare
+from clickscope.session import prepare, run_folder
 from clickscope.sinks import files
 from clickscope.sources.clicks import click_events_path, dedupe_clicks, read_click_log
 
@@ -110,12 +110,13 @@ def gather_rendered(spark: SparkSession, data_dir: str, tz: str = "UTC") -> Data
 
 
 def write_click_text(spark: SparkSession, data_dir: str, tz: str = "UTC", out_dir: str | None = None,
-                     writers: int = 4, max_records_per_file: int | None = None) -> DataFrame:
-    """Each click rendered as an Event text line; with ``out_dir`` the lines are also written as
-    UTF-8 text files by ``writers`` tasks, in folders by processing hour."""
+                     writers: int = 4, max_bytes: int = files.ROLL_BYTES) -> DataFrame:
+    """Each click rendered as an Event text line, written as UTF-8 text files by ``writers`` writers.
+
+    The files stay below ``max_bytes`` and lie in folders by processing hour, under ``out_dir`` or else a new folder
+    under the checkpoint root. Files that a finished run left in ``out_dir`` stay as they are."""
     rendered = _clicks(spark, data_dir, "user", "url", "ts_ms").select("seq", render_event(tz=tz).alias("line"))
-    if out_dir:
-        files.write_text_lines(rendered, out_dir, writers=writers, max_records_per_file=max_records_per_file)
+    files.write_text_lines(rendered, out_dir or run_folder(spark, "write_click_text"), writers=writers, max_bytes=max_bytes, order="seq")
     return rendered
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickscope.operators.event_time import window_start
 from clickscope.session import prepare, run_folder
 from clickscope.sources.topic import TOPIC_SCHEMA, decode, parse_topic_clicks, read_topic_table, topic_records
 from clickscope.streaming.ordered import read_batch, write_batch
@@ -25,7 +26,7 @@ def read_topic(spark: SparkSession, data_dir: str, topic: str = "clicks") -> Dat
     return recs.select("partition", "offset", "record_ts", "key_text", "value_text")
 
 
-def topic_click_ingest(spark: SparkSession, data_dir: str, topic: str = "clicks", files: int = 4) -> DataFrame:
+def topic_click_ingest(spark: SparkSession, data_dir: str, topic: str = "clicks", files: int | None = None) -> DataFrame:
     """The topic streamed into a typed click table; records that are no clicks go to a quarantine.
 
     Captured records are replayed in offset order, as each queue partition delivers them.
@@ -95,6 +96,46 @@ def ingest_stream(records: DataFrame, clicks_out: str, rejected_out: str, checkp
     return _start(records, split, checkpoint, trigger_once)
 
 
+def topic_url_traffic(spark: SparkSession, data_dir: str, topic: str = "clicks", files: int | None = None) -> DataFrame:
+    """Views and distinct users of each URL in each window, from the topic's records replayed in offset order."""
+    prepare(spark)
+    run = run_folder(spark, "topic_url_traffic")
+    stage_replay(read_topic_table(spark, data_dir), f"{run}/input", "offset", files)
+    return url_traffic(replay_stream(spark, f"{run}/input", TOPIC_SCHEMA), run, topic)
+
+
+def url_traffic(records: DataFrame, run: str, topic: str = "clicks", size_ms: int = 10_000, lateness_ms: int = 600_000) -> DataFrame:
+    """Take in the topic's records that have arrived; return views and distinct users per URL and window so far.
+
+    A click is too late if the broker received it ``lateness_ms`` or more after its window's end. Such clicks go to
+    ``<run>/too_late``, and records that are no clicks to ``<run>/rejected``; with the counted ones they make up the
+    topic. A micro-batch leaves one row for each URL, window and user, so no window's users are ever held together.
+    Called again with the same run folder, it goes on where it stopped.
+    """
+
+    def split(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        fresh, reached = _new_records(batch, topic, f"{run}/offsets", batch_id)
+        parsed = parse_topic_clicks(fresh).persist()
+        try:
+            clicks = parsed.where("ok").withColumn("window_start_ms", window_start(F.col("ts_ms"), size_ms))
+            late = F.unix_millis("record_ts") - F.lit(size_ms + lateness_ms) >= F.col("window_start_ms")
+            counted = clicks.where(~late).groupBy("url", "window_start_ms", "user").agg(F.count(F.lit(1)).alias("views"))
+            write_batch(counted, f"{run}/counted", batch_id)
+            write_batch(clicks.where(late).select(*ACCEPTED), f"{run}/too_late", batch_id)
+            write_batch(parsed.where("not ok").select("partition", "offset", "value"), f"{run}/rejected", batch_id)
+            write_batch(reached, f"{run}/offsets", batch_id)
+        finally:
+            parsed.unpersist()
+            batch.unpersist()
+
+    run_available(_start(records, split, f"{run}/checkpoint", True))
+    counted = records.sparkSession.read.schema("url string, window_start_ms bigint, user string, views bigint").parquet(f"{run}/counted")
+    by_user = counted.groupBy("url", "window_start_ms", "user").agg(F.sum("views").alias("views"))
+    traffic = by_user.groupBy("url", "window_start_ms").agg(F.sum("views").alias("view_count"), F.count(F.lit(1)).alias("user_count"))
+    return traffic.select("url", "window_start_ms", (F.col("window_start_ms") + size_ms).alias("window_end_ms"), "view_count", "user_count")
+
+
 def read_topic_stream(records: DataFrame, out: str, checkpoint: str, topic: str = "clicks",
                       trigger_once: bool = True):
     """Stream the topic's records, decoded and each delivered once, to Parquet under ``out``.

@@ -104,7 +104,7 @@ def rejected_lines(parsed: DataFrame, keep: tuple[str, ...] = ("line_id", "line"
 # commas) or an unquoted run without commas, with spaces and tabs around it, and an optional
 # carriage return at the end of the line.
 _CSV_FIELD = r'[ \t]*(?:"([^"]*)"|([^,]*?))[ \t]*'
-CSV_THREE_FIELDS = "^" + _CSV_FIELD + "," + _CSV_FIELD + "," + _CSV_FIELD + r"\r?$"
+CSV_THREE_FIELDS = "^" + _CSV_FIELD + "," + _CSV_FIELD + "," + _CSV_FIELD + r"\r?\z"
 
 
 def csv_fields(line: Column) -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 from clickscope.functions.text import render_event, split_on_space
 from clickscope.operators.event_time import with_event_time
 from clickscope.session import prepare, run_folder
+from clickscope.sinks.files import ROLL_BYTES, write_text_lines
 from clickscope.sources.clicks import CLICK_SCHEMA, click_events_path, read_click_log
 from clickscope.sources.lines import CLICK_LINE_SCHEMA, TEXT_LINE_SCHEMA, parse_click_lines
 from clickscope.streaming import processors as P
@@ -195,17 +196,21 @@ def stream_csv_click_ingest(spark: SparkSession, data_dir: str, files: int | Non
 
 
 def write_text_stream(clicks: DataFrame, out: str, checkpoint: str, writers: int = 4,
-                      max_records_per_file: int | None = None, tz: str = "UTC"):
-    """Render arriving clicks as Event text and write UTF-8 text files with ``writers`` tasks,
-    in folders by processing hour. The file sink commits each micro-batch exactly once."""
-    lines = clicks.select(
-        render_event(tz=tz).alias("value"),
-        F.date_format(F.current_timestamp(), "yyyy-MM-dd--HH").alias("hour"))
-    w = (lines.repartition(writers).writeStream.format("text").partitionBy("hour")
-         .option("path", out).option("checkpointLocation", checkpoint))
-    if max_records_per_file:
-        w = w.option("maxRecordsPerFile", max_records_per_file)
-    return w.trigger(availableNow=True).start()
+                      max_bytes: int = ROLL_BYTES, every: str | None = None, tz: str = "UTC"):
+    """Render arriving clicks (with distinct ``seq``) as Event text and write UTF-8 text files with ``writers``
+    writers, in folders by processing hour.
+
+    Each micro-batch is written once, under ``<out>/batch_id=<id>``, in files of at most ``max_bytes``. No file is
+    open for longer than a micro-batch takes: with ``every``, such as ``15 minutes``, the stream goes on and starts
+    one that often; else it takes what has arrived and ends.
+    """
+    lines = clicks.select("seq", render_event(tz=tz).alias("line"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_text_lines(batch, f"{out}/batch_id={batch_id}", writers=writers, max_bytes=max_bytes, order="seq")
+
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def stream_write_text(spark: SparkSession, data_dir: str, files: int | None = None) -> DataFrame:

@@ -2,8 +2,6 @@
 
 import os
 
-import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from clickscope.sinks import files
@@ -12,15 +10,14 @@ from clickscope.sources.lines import declare_csv_source
 
 
 def test_text_lines_written_once_by_four_writers(spark, tmp_path):
-    lines = spark.createDataFrame([(f"line {i}",) for i in range(103)], "line string")
+    lines = spark.createDataFrame([(i, f"line {i}") for i in range(103)], "seq long, line string")
     out = str(tmp_path / "text")
-    files.write_text_lines(lines, out, writers=4, max_records_per_file=10)
-    with pytest.raises(AnalysisException):  # the first run's files stay as they are
-        files.write_text_lines(lines, out, writers=4, max_records_per_file=10)
+    assert files.write_text_lines(lines, out, writers=4, max_bytes=90, order="seq")
+    assert not files.write_text_lines(lines, out, writers=4, max_bytes=90, order="seq")  # the first run's files stay as they are
     back = spark.read.text(out)
     assert sorted(r["value"] for r in back.collect()) == sorted(f"line {i}" for i in range(103))
-    parts = [f for _, _, fs in os.walk(out) for f in fs if f.startswith("part-")]
-    assert len(parts) >= 11  # 4 writers, at most 10 lines per file
+    sizes = [os.path.getsize(os.path.join(d, f)) for d, _, fs in os.walk(out) for f in fs if f.startswith("part-")]
+    assert max(sizes) <= 90 and len(sizes) >= sum(sizes) / 90
     assert all(d.startswith("hour=") for d in os.listdir(out) if not d.startswith(("_", ".")))
 
 
@@ -28,14 +25,12 @@ def test_labelled_outputs_and_chunks(spark, tmp_path):
     rows = spark.createDataFrame([("1", 1, "a"), ("2", 1, "x"), ("filter", 2, None)], "label string, seq long, value string")
     out = str(tmp_path / "labelled")
     files.write_labelled(rows, out)
-    with pytest.raises(AnalysisException):
-        files.write_labelled(rows.where("label = '2'"), out)
+    files.write_labelled(rows.where("label = '2'"), out)
     back = spark.read.parquet(out)
     assert sorted((r["label"], r["seq"]) for r in back.collect()) == [("1", 1), ("2", 1), ("filter", 2)]
     chunks = spark.createDataFrame([(0, 1, i + 1, i) for i in range(10)], "shard int, chunk_no long, position int, seq long")
     files.write_chunks(chunks, str(tmp_path / "chunks"))
-    with pytest.raises(AnalysisException):
-        files.write_chunks(chunks, str(tmp_path / "chunks"))
+    files.write_chunks(chunks, str(tmp_path / "chunks"))
     assert spark.read.parquet(str(tmp_path / "chunks")).count() == 10
 
 
@@ -62,8 +57,9 @@ def test_csv_source_table(spark, tmp_path):
 def test_jobs_write_their_outputs(spark, sf_small, tmp_path):
     from clickscope.plans import clicks, keyed, windows
     d = keyed.dedupe_clicks_job(spark, sf_small, out_dir=str(tmp_path / "dedup"))
-    with pytest.raises(AnalysisException):
-        keyed.dedupe_clicks_job(spark, sf_small, out_dir=str(tmp_path / "dedup"))
+    names = spark.read.parquet(str(tmp_path / "dedup")).inputFiles()
+    keyed.dedupe_clicks_job(spark, sf_small, out_dir=str(tmp_path / "dedup"))
+    assert spark.read.parquet(str(tmp_path / "dedup")).inputFiles() == names
     assert spark.read.parquet(str(tmp_path / "dedup")).count() == d.count() == d.select("seq").distinct().count()
     text = clicks.write_click_text(spark, sf_small, out_dir=str(tmp_path / "text"))
     written = spark.read.text(str(tmp_path / "text")).select("value")
