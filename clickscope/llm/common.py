@@ -62,6 +62,10 @@ class Remembered(dict):
         super().__setitem__(text, value)
         self.bytes += 2 * len(text) + len(value) + self.ENTRY_BYTES
 
+    def missing(self, texts: list[str]) -> list[str]:
+        """Those of ``texts`` without a value, each once. (A set's ``difference`` would read this whole table.)"""
+        return [t for t in set(texts) if t not in self]
+
     def make_room(self) -> None:
         if self.bytes > self.limit:
             self.clear()

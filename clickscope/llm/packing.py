@@ -59,8 +59,8 @@ class TokenIds:
         found = self.library.encode_batch_fast(parts, add_special_tokens=False)
         return [array("I", f.ids).tobytes() for f in found]
 
-    def learn(self, parts: set[str]) -> None:
-        new = list(parts.difference(self.held))
+    def learn(self, parts: list[str]) -> None:
+        new = self.held.missing(parts)
         for part, ids in zip(new, self.code([" " + p for p in new])):
             self.held[part] = ids
 
@@ -69,7 +69,7 @@ class TokenIds:
             return self.code([text])[0]
         first, *rest = self.split(text) if self.odd_space(text) else text.split(" ")
         self.held.make_room()
-        self.learn(set(rest))
+        self.learn(rest)
         return self.code([first])[0] + b"".join(map(self.held.__getitem__, rest))
 
 

@@ -168,7 +168,7 @@ class PieceCoder:
             words = [w[1:] for w in re.findall(f"{BLANK}+[^{BLANK}]*", text)]
         known = self.words
         known.make_room()
-        for word in set(words).difference(known):
+        for word in known.missing(words):
             known[word] = self.word_ids(BLANK + word)
         return array("i", b"".join(map(known.__getitem__, words)))
 
