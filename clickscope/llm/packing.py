@@ -9,7 +9,6 @@ then finds its place by its rank among the pieces of its length, without being s
 
 from __future__ import annotations
 
-import os
 import re
 from array import array
 from collections import Counter
@@ -22,10 +21,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from clickscope.llm.common import Remembered, broadcast_if_small, cut_lineage, read_table, record
-from clickscope.llm.token_counts import SPACE, model_path
+from clickscope.llm.token_counts import PATTERN, SPACE, model_path
 
 #: Tokens of a sequence, and the id that ends every document.
 CAPACITY = 1024
@@ -35,10 +35,20 @@ HELD_BYTES = 192 << 20
 OUT_BYTES = 32 << 20
 
 
+#: How the vocabulary writes the 256 bytes: visible characters as themselves, the others as those from 256 on.
+_VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTES = {chr(b): b for b in _VISIBLE} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)).difference(_VISIBLE)))}
+
+
 @cache
-def _tokenizer(model: str) -> Tokenizer:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Tokenizer.from_str(model)
+def _coders(model: str) -> tuple[Tokenizer, Encoding]:
+    """The model's own library, and a faster one for ordinary text with the same vocabulary, whose ids rank its merges."""
+    library = Tokenizer.from_str(model)
+    ranks = {bytes(map(_BYTES.__getitem__, token)): i for token, i in library.get_vocab(with_added_tokens=False).items()
+             if set(token) <= _BYTES.keys()}
+    specials = {t.content for t in library.get_added_tokens_decoder().values()}
+    ranks = {token: i for token, i in ranks.items() if token.decode("utf-8", "replace") not in specials}
+    return library, Encoding("ordinary", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 class TokenIds:
@@ -49,28 +59,26 @@ class TokenIds:
     """
 
     def __init__(self, model: str):
-        self.library = _tokenizer(model)
+        self.library, self.ordinary = _coders(model)
         self.specials = [t.content for t in self.library.get_added_tokens_decoder().values()]
         self.odd_space = re.compile(rf"[{SPACE}\x1c-\x1f] ").search
         self.split = re.compile(rf"(?<![{SPACE}\x1c-\x1f]) ").split
         self.held = Remembered(HELD_BYTES)
 
-    def code(self, parts: list[str]) -> list[bytes]:
-        found = self.library.encode_batch_fast(parts, add_special_tokens=False)
-        return [array("I", f.ids).tobytes() for f in found]
+    def code(self, part: str) -> bytes:
+        return array("I", self.ordinary.encode_ordinary(part)).tobytes()
 
     def learn(self, parts: list[str]) -> None:
-        new = self.held.missing(parts)
-        for part, ids in zip(new, self.code([" " + p for p in new])):
-            self.held[part] = ids
+        for part in self.held.missing(parts):
+            self.held[part] = self.code(" " + part)
 
     def encode(self, text: str) -> bytes:
         if any(s in text for s in self.specials):
-            return self.code([text])[0]
+            return array("I", self.library.encode(text, add_special_tokens=False).ids).tobytes()
         first, *rest = self.split(text) if self.odd_space(text) else text.split(" ")
         self.held.make_room()
         self.learn(rest)
-        return self.code([first])[0] + b"".join(map(self.held.__getitem__, rest))
+        return self.code(first) + b"".join(map(self.held.__getitem__, rest))
 
 
 def token_pieces(docs: DataFrame, model: str, capacity: int = CAPACITY, text: str = "text",
