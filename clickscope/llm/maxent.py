@@ -41,7 +41,7 @@ TOKEN_WEIGHTS, LEAST_BITS, MOST_BITS = 4, 18, 24
 #: The step of a weight with many uses. ``DAMPING`` makes the first steps small, so that a feature seen once or twice says little.
 RATE, DAMPING = 0.3, 1
 #: Tokens in one gradient step.
-STEP_TOKENS = 16_384
+STEP_TOKENS = 4096
 #: Weights in one row when they are averaged.
 CHUNK = 2**15
 FOLDS, HELD_OUT_FOLD = 7, 2
