@@ -8,7 +8,7 @@ it, and joins the findings to every path that holds the content.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickscope.llm.common import cut_lineage, read_table
@@ -29,28 +29,20 @@ LEDGER = f"struct<blob:string,rules:array<string>,spans:array<{SPAN}>>"
 BASE_KINDS = ("assign", "access", "hex")
 
 
-def match_spans(text: Column, pattern: str, group: int, least: int) -> Column:
-    """Start and end of each match, in code points.
+def rule_matches(text: Column, place: int) -> Column:
+    """The matches of the rule at ``place``, numbered, each with the gap before it and its length in code points.
 
-    Splitting by the pattern gives the gaps between matches and extraction the matches themselves;
-    their lengths add up to the positions.
+    Splitting by the pattern gives the gaps between matches and extraction the matches themselves.
     """
+    _, pattern, group, least = list(RULES.values())[place]
     regex = F.lit(pattern)
-    columns = {"gaps": F.transform(F.split(text, pattern, -1), F.length),
-               "lengths": F.transform(F.regexp_extract_all(text, regex, F.lit(0)), F.length),
-               "sizes": F.transform(F.regexp_extract_all(text, regex, F.lit(group)), F.length)}
-    found = F.arrays_zip(*[c.alias(n) for n, c in columns.items()])
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,size:int>>").alias("spans"))
-
-    def step(state: Column, x: Column) -> Column:
-        begin = state["at"] + x["gaps"]
-        end = begin + F.coalesce(x["lengths"], F.lit(0))
-        span = F.struct(begin.alias("start"), end.alias("end"), x["sizes"].alias("size"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
-
-    spans = F.filter(F.aggregate(found, start, step)["spans"], lambda s: s["size"] >= least)
-    bare = F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))
-    return F.when(F.regexp_like(text, regex), bare)
+    columns = {"gap": F.transform(F.split(text, pattern, -1), F.length),
+               "length": F.transform(F.regexp_extract_all(text, regex, F.lit(0)), F.length),
+               "size": F.transform(F.regexp_extract_all(text, regex, F.lit(group)), F.length)}
+    found = F.transform(F.arrays_zip(*[c.alias(n) for n, c in columns.items()]), lambda m, nth: F.struct(
+        F.lit(place).alias("place"), nth.alias("nth"), m["gap"].alias("gap"), m["length"].alias("length"),
+        (m["size"] >= least).alias("counts")))
+    return F.when(F.regexp_like(text, regex), found)
 
 
 def rule_id(kind: str) -> str:
@@ -58,17 +50,21 @@ def rule_id(kind: str) -> str:
 
 
 def scan(blobs: DataFrame) -> DataFrame:
-    """Ledger rows for ``blob``, ``content`` and ``rules``, the ids of the rules to run on each."""
-    def spans_of(place: int, kind: str) -> Column:
-        version, *rule = RULES[kind]
-        spans = F.transform(match_spans(F.col("content"), *rule), lambda s: F.struct(
-            s["start"].alias("start"), F.lit(place).alias("place"), s["end"].alias("end"),
-            F.lit(kind).alias("kind"), F.lit(version).alias("version")))
-        wanted = F.when(F.array_contains("rules", rule_id(kind)), spans)
-        return F.coalesce(wanted, F.array().cast(f"array<{SPAN}>"))
-
-    found = [spans_of(place, kind) for place, kind in enumerate(RULES)]
-    return blobs.select("blob", "rules", F.concat(*found).alias("spans"))
+    """Ledger rows for ``blob``, ``content`` and ``rules``, the ids of the rules to run on each. No blob may repeat.
+
+    Each match is a row, and its position the sum of the gaps and lengths before it, so that the work grows with
+    the number of matches in a text, not with its square.
+    """
+    nothing = F.array().cast("array<struct<place:int,nth:int,gap:int,length:int,counts:boolean>>")
+    found = [F.coalesce(F.when(F.array_contains("rules", rule_id(kind)), rule_matches(F.col("content"), place)), nothing)
+             for place, kind in enumerate(RULES)]
+    matches = blobs.select("blob", "rules", F.explode_outer(F.concat(*found)).alias("m")).select("blob", "rules", "m.*")
+    end = F.sum(F.col("gap") + F.col("length")).over(Window.partitionBy("blob", "place").orderBy("nth")).cast("int")
+    kinds = F.array(*[F.struct(F.lit(kind).alias("kind"), F.lit(rule[0]).alias("version")) for kind, rule in RULES.items()])
+    own = kinds[F.col("place")]
+    span = F.struct((F.col("end") - F.col("length")).alias("start"), "place", "end", own["kind"].alias("kind"), own["version"].alias("version"))
+    return matches.withColumn("end", end).groupBy("blob").agg(
+        F.first("rules").alias("rules"), F.collect_list(F.when(F.col("counts"), span)).cast(f"array<{SPAN}>").alias("spans"))
 
 
 def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
