@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickscope.operators.running import previous_row
@@ -62,6 +62,30 @@ def product_cart_conversion(spark: SparkSession, data_dir: str, within_ms: int =
         F.count(F.lit(1)).alias("view_count"), F.count_if(carted).alias("carted_count"))
 
 
+def landing_page_report(spark: SparkSession, data_dir: str, gap_ms: int = VISIT_GAP_MS) -> DataFrame:
+    """For each page on which visits begin: its visits, those that end right there, those that reach the cart, and their clicks.
+
+    A visit ends when its user makes no click for more than ``gap_ms``. Each click is marked with the latest start
+    of a visit at or before it, so a visit may run over many time ranges.
+    """
+    clicks = read_clicks(spark, data_dir, "user", "url", "ts_ms").where(F.col("user").isNotNull())
+    ranges = _time_ranges(spark, data_dir)
+    linked = previous_row(clicks, ["user"], ranges, fields=("seq",), order="ts_ms", ties=("seq",))
+    begins = F.col("prev").isNull() | (F.col("ts_ms") - F.col("prev.order") > gap_ms)
+    marked = keyed_scan(
+        linked.withColumn("_start", F.when(begins, F.struct("ts_ms", "seq", "url"))), ["user"], ranges,
+        within=lambda w: {"_near": F.max("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))},
+        per_bucket={"_last": F.max("_start")},
+        carry=lambda before, all_: {"_far": F.max("_last").over(before)},
+        combine={"start": F.greatest("_near", "_far")},
+        order="ts_ms", ties=("seq",))
+    visits = marked.groupBy("user", "start").agg(
+        F.count(F.lit(1)).alias("clicks"), F.coalesce(F.bool_or(F.col("url") == CART), F.lit(False)).alias("carted"))
+    return visits.groupBy("start.url").agg(
+        F.count(F.lit(1)).alias("visit_count"), F.count_if(F.col("clicks") == 1).alias("bounce_count"),
+        F.count_if("carted").alias("cart_count"), F.sum("clicks").alias("click_count"))
+
+
 def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Of the users first seen on each day, how many were active on that day and on each later day."""
     clicks = read_click_log(prepare(spark), click_events_path(data_dir)).where(F.col("user").isNotNull())

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from clickscope.operators.event_time import window_start
 from clickscope.session import prepare, run_folder
-from clickscope.sources.topic import TOPIC_SCHEMA, decode, parse_topic_clicks, read_topic_table, topic_records
+from clickscope.sources.lines import click_fields
+from clickscope.sources.topic import (TOPIC_SCHEMA, decode, json_click_fields, parse_topic_clicks, read_topic_table,
+                                      topic_records, utf8_text)
 from clickscope.streaming.ordered import read_batch, write_batch
 from clickscope.streaming.replay import replay_stream, run_available, stage_replay
 
@@ -96,6 +98,28 @@ def ingest_stream(records: DataFrame, clicks_out: str, rejected_out: str, checkp
     return _start(records, split, checkpoint, trigger_once)
 
 
+def recover_missed_clicks(spark: SparkSession, data_dir: str, topic: str = "clicks", retry_topic: str = "clicks-retry",
+                          unreadable_dir: str | None = None) -> DataFrame:
+    """Clicks that the ingest of ``topic`` misses: JSON clicks of both topics, and lines of the retry topic only.
+
+    Each missed click is returned once. Records that hold no click in either form go, with position and raw value,
+    to ``unreadable_dir``, by default a folder of this run.
+    """
+    prepare(spark)
+    folder = unreadable_dir or f"{run_folder(spark, 'recover_missed_clicks')}/unreadable"
+    both = read_topic_table(spark, data_dir).where(F.col("topic").isin(topic, retry_topic))
+    records = both.select("topic", "partition", "offset", "value").distinct()
+    text = utf8_text("value")
+    line = click_fields(text)
+    read = records.select("*", F.when(line["ok"], line).alias("line"), json_click_fields(text).alias("json"))
+    read.where("line is null and json is null").select("topic", "partition", "offset", "value").write.mode("ignore").parquet(folder)
+    is_known = F.col("line").isNotNull() & (F.col("topic") == topic)
+    fields = ["user", "url", "ts_ms"]
+    clicks = read.where("line is not null or json is not null").select(is_known.alias("known"), *[
+        F.when(F.col("line").isNotNull(), F.col(f"line.{name}")).otherwise(F.col(f"json.{name}")).alias(name) for name in fields])
+    return clicks.groupBy(*fields).agg(F.bool_or("known").alias("known")).where("not known").select(*fields)
+
+
 def topic_url_traffic(spark: SparkSession, data_dir: str, topic: str = "clicks", files: int | None = None) -> DataFrame:
     """Views and distinct users of each URL in each window, from the topic's records replayed in offset order."""
     prepare(spark)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickscope.sources.lines import click_fields
+from clickscope.sources.lines import click_fields, java_trim
 
 TOPIC_SCHEMA = T.StructType([
     T.StructField("key", T.BinaryType()),
@@ -65,3 +65,17 @@ def parse_topic_clicks(decoded: DataFrame) -> DataFrame:
     p = decoded.withColumn("_p", click_fields(F.col("value_text")))
     ok = F.col("value_text").isNotNull() & F.coalesce(F.col("_p.ok"), F.lit(False))
     return p.select("*", ok.alias("ok"), "_p.user", "_p.url", "_p.ts_ms").drop("_p")
+
+
+def json_click_fields(text: F.Column) -> F.Column:
+    """Struct(user, url, ts_ms) from a click written as a JSON object, or null.
+
+    ``user`` and ``url`` must be strings, ``ts`` a whole 64-bit number written without fraction or exponent.
+    """
+    value = F.try_parse_json(text)
+    kind = lambda name: F.schema_of_variant(F.variant_get(value, f"$.{name}", "variant"))
+    ok = (kind("user") == "STRING") & (kind("url") == "STRING") & (kind("ts") == "BIGINT")
+    return F.when(ok, F.struct(
+        java_trim(F.try_variant_get(value, "$.user", "string")).alias("user"),
+        java_trim(F.try_variant_get(value, "$.url", "string")).alias("url"),
+        F.try_variant_get(value, "$.ts", "bigint").alias("ts_ms")))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickscope.operators import running as R
+from clickscope.operators.event_time import window_start
 from clickscope.operators.custom import accumulate, accumulated_results, merge_accumulators
 from clickscope.operators.scans import SeqBuckets
 from clickscope.session import file_system, run_folder
@@ -25,6 +26,8 @@ from clickscope.streaming.jobs import _read_or_empty, _replayed_clicks
 from clickscope.streaming.ordered import read_batch, start_ordered, write_batch
 from clickscope.streaming.replay import run_available
 
+HOUR_MS = 3_600_000
+
 #: What a step gives back: the rows to write to each output folder, and the new carry.
 Step = Callable[[DataFrame, DataFrame, SeqBuckets], tuple[dict[str, DataFrame], DataFrame]]
 
@@ -252,6 +255,30 @@ def user_sessions(clicks: DataFrame, run: str, gap_ms: int = 1_800_000, delay_ms
                         F.col("views").alias("view_count"))
 
 
+def ingest_delays(clicks: DataFrame, run: str) -> DataFrame:
+    """How long clicks took to reach each shard, by hour of arrival: exact median, 99th percentile and maximum.
+
+    A micro-batch leaves the number of clicks for each delay, so the report never sorts single clicks.
+    """
+    group = ["shard", "hour"]
+
+    def step(rows: DataFrame, carry: DataFrame, buckets: SeqBuckets) -> tuple[dict[str, DataFrame], DataFrame]:
+        delays = rows.select("shard", window_start(F.col("arrival_ms"), HOUR_MS).alias("from_ms"),
+                             (F.col("arrival_ms") - F.col("ts_ms")).alias("delay_ms"))
+        counted = delays.groupBy("shard", F.expr(f"from_ms div {HOUR_MS}").alias("hour"), "delay_ms").agg(F.count(F.lit(1)).alias("n"))
+        last = rows.select(F.col("seq").alias("last_seq")).unionByName(carry).agg(F.max("last_seq").alias("last_seq"))
+        return {"delays": counted}, last
+
+    run_keyed(clicks.select("seq", "shard", "ts_ms", "arrival_ms"), run, "last_seq bigint", step)
+    counted = _read_or_empty(clicks.sparkSession, f"{run}/delays", "shard int, hour bigint, delay_ms bigint, n bigint")
+    every = counted.groupBy(*group, "delay_ms").agg(F.sum("n").alias("n"))
+    w = Window.partitionBy(*group)
+    ranked = every.select("*", F.sum("n").over(w.orderBy("delay_ms")).alias("upto"), F.sum("n").over(w).alias("total"))
+    least = lambda percent: F.min(F.when(F.col("upto") * 100 >= F.col("total") * percent, F.col("delay_ms")))
+    return ranked.groupBy(*group).agg(F.sum("n").alias("click_count"), least(50).alias("p50_ms"), least(99).alias("p99_ms"),
+                                      F.max("delay_ms").alias("max_ms"))
+
+
 # ---------------------------------------------------------------- tables replayed as streams
 
 def stream_running_count(spark: SparkSession, data_dir: str, files: int | None = None) -> DataFrame:
@@ -288,3 +315,9 @@ def session_window_counts(spark: SparkSession, data_dir: str, files: int | None
     """Page views per user session."""
     run = run_folder(spark, "session_window_counts")
     return user_sessions(_replayed_clicks(spark, data_dir, run, files), run)
+
+
+def ingest_delay_report(spark: SparkSession, data_dir: str, files: int | None = None) -> DataFrame:
+    """Delays of the clicks of each shard and hour, to find slow ingest tasks and choose lateness bounds."""
+    run = run_folder(spark, "ingest_delay_report")
+    return ingest_delays(_replayed_clicks(spark, data_dir, run, files), run)

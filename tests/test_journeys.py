@@ -45,6 +45,22 @@ def test_page_transitions(spark, data_dir):
     assert collect(J.page_transitions(spark, data_dir), "from_url", "to_url", "transition_count", "user_count") == want
 
 
+def test_landing_page_report(spark, data_dir):
+    want = defaultdict(lambda: [0, 0, 0, 0])
+    for own in _by_user().values():
+        visits = []
+        for before, click in zip([None, *own], own):
+            if before is None or click[0] - before[0] > GAP:
+                visits.append([])
+            visits[-1].append(click[2])
+        for urls in visits:
+            for place, n in enumerate((1, len(urls) == 1, "./cart" in urls, len(urls))):
+                want[urls[0]][place] += n
+    got = J.landing_page_report(spark, data_dir)
+    assert collect(got, "url", "visit_count", "bounce_count", "cart_count", "click_count") == sorted(
+        ((url, *n) for url, n in want.items()), key=order_key)
+
+
 def test_product_cart_conversion(spark, data_dir):
     carts = {user: [ts for ts, _, url in own if url == "./cart"] for user, own in _by_user().items()}
     views, carted = Counter(), Counter()

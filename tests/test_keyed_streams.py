@@ -61,6 +61,17 @@ def test_equals_the_batch_job_after_a_restart(spark, data_dir, restarted, job, b
     assert collect(restarted(job), *cols) == collect(batch(spark, data_dir), *cols)
 
 
+def test_ingest_delays_after_a_restart(restarted):
+    groups = defaultdict(list)
+    for _, _, _, ts, arrival, shard in _clicks():
+        groups[shard, arrival // 3_600_000].append(arrival - ts)
+    want = []
+    for key, own in groups.items():
+        own.sort()
+        want.append((*key, len(own), *(own[-(-len(own) * percent // 100) - 1] for percent in (50, 99, 100))))
+    assert collect(restarted(K.ingest_delays), "shard", "hour", "click_count", "p50_ms", "p99_ms", "max_ms") == sorted(want)
+
+
 def test_a_very_active_user_is_spread_over_tasks(spark):
     rows = spark.createDataFrame(_clicks(), CLICK_SCHEMA)
     earlier = spark.createDataFrame([("hot", 1000)], "user string, n bigint")

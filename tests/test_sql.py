@@ -5,7 +5,8 @@ from pathlib import Path
 import pytest
 
 import clickscope
-from clickscope.plans import clicks, custom, keyed, lines, text, windows
+from clickscope.plans import clicks, custom, journeys, keyed, lines, text, windows
+from clickscope.streaming import keyed as stream_keyed
 from oracle import assert_same
 
 SQL = Path(clickscope.__file__).parent / "plans" / "sql"
@@ -29,6 +30,7 @@ CASES = [
     (lines.too_late_clicks, "too_late_clicks"), (lines.click_lines_url_report, "click_lines_url_report"),
     (text.tokenize, "tokenize"), (text.batch_word_count, "batch_word_count"),
     (custom.flat_map_rows, "url_query_values"), (custom.aggregate_custom, "user_mean_timestamp"),
+    (journeys.landing_page_report, "landing_page_report"), (stream_keyed.ingest_delay_report, "ingest_delay_report"),
 ]
 
 

@@ -54,6 +54,25 @@ def test_url_traffic_after_a_restart(spark, tmp_path):
     assert spark.read.parquet(f"{run}/rejected").count() == bad > 0
 
 
+def test_recover_missed_clicks(spark, tmp_path):
+    now = datetime.fromtimestamp(0, timezone.utc)
+    values = {
+        "clicks": ["a,./p,1", " a , ./p ,2,more", '{"user":" b ","url":"./p","ts":3,"x":[1]}', '{"user":"a","url":"./p","ts":1}',
+                   '{"user":"b","url":"./p","ts":3.0}', '{"user":"b","url":"./p","ts":3e0}', '{"user":"b","url":"./p","ts":"3"}',
+                   '{"user":7,"url":"./p","ts":3}', '{"user":"b","url":null,"ts":3}', '{"user":"b","url":"./p","ts":9223372036854775808}',
+                   '["b","./p",3]', '{"user":"b"', None, "", '{"user":"b","url":"./q","ts":-9223372036854775808}'],
+        "clicks-retry": ["a,./p,1", "a,./p,2", "c,./p,4", "c,./p,4", '{"user":"b","url":"./p","ts":3}', "nothing"],
+        "Clicks": ["d,./p,5"],
+    }
+    rows = [(None, None if v is None else v.encode(), name, 0, i, now, 0) for name, own in values.items() for i, v in enumerate(own)]
+    rows.append((None, b"e\xff,./p,6", "clicks-retry", 1, 0, now, 0))
+    spark.createDataFrame(rows + rows[:5], TOPIC_SCHEMA).write.parquet(f"{tmp_path}/topic_records.parquet")
+    got = topic.recover_missed_clicks(spark, str(tmp_path), unreadable_dir=f"{tmp_path}/unreadable")
+    assert collect(got, "user", "url", "ts_ms") == [("b", "./p", 3), ("b", "./q", -2 ** 63), ("c", "./p", 4), ("e\ufffd", "./p", 6)]
+    unreadable = collect(spark.read.parquet(f"{tmp_path}/unreadable"), "topic", "offset")
+    assert unreadable == [("clicks", i) for i in range(4, 14)] + [("clicks-retry", 5)]
+
+
 def test_feed_reconciliation(spark, tmp_path):
     hour = 3_600_000
     clicks = [(1, "a", "./p", -1, 0, 0), (1, "a", "./p", -1, 0, 0), (2, None, None, 5, 0, 0)]
