@@ -15,7 +15,7 @@ from clickscope.sources.lines import click_fields
 from clickscope.sources.topic import (TOPIC_SCHEMA, decode, json_click_fields, parse_topic_clicks, read_topic_table,
                                       topic_records, utf8_text)
 from clickscope.streaming.ordered import read_batch, write_batch
-from clickscope.streaming.replay import replay_stream, run_available, stage_replay
+from clickscope.streaming.replay import replay, run_available
 
 ACCEPTED = ["partition", "offset", "record_ts", "user", "url", "ts_ms"]
 ACCEPTED_SCHEMA = "partition int, offset bigint, record_ts timestamp, user string, url string, ts_ms bigint"
@@ -35,8 +35,7 @@ def topic_click_ingest(spark: SparkSession, data_dir: str, topic: str = "clicks"
     """
     prepare(spark)
     run = run_folder(spark, "topic_click_ingest")
-    stage_replay(read_topic_table(spark, data_dir), f"{run}/input", "offset", files)
-    records = replay_stream(spark, f"{run}/input", TOPIC_SCHEMA)
+    records = replay(read_topic_table(spark, data_dir), f"{run}/input", "offset", files)
     run_available(ingest_stream(records, f"{run}/clicks", f"{run}/rejected", f"{run}/checkpoint", topic))
     return spark.read.schema(ACCEPTED_SCHEMA).parquet(f"{run}/clicks").select(*ACCEPTED)
 
@@ -124,8 +123,7 @@ def topic_url_traffic(spark: SparkSession, data_dir: str, topic: str = "clicks",
     """Views and distinct users of each URL in each window, from the topic's records replayed in offset order."""
     prepare(spark)
     run = run_folder(spark, "topic_url_traffic")
-    stage_replay(read_topic_table(spark, data_dir), f"{run}/input", "offset", files)
-    return url_traffic(replay_stream(spark, f"{run}/input", TOPIC_SCHEMA), run, topic)
+    return url_traffic(replay(read_topic_table(spark, data_dir), f"{run}/input", "offset", files), run, topic)
 
 
 def url_traffic(records: DataFrame, run: str, topic: str = "clicks", size_ms: int = 10_000, lateness_ms: int = 600_000) -> DataFrame:
