@@ -78,7 +78,7 @@ def run_keyed(stream: DataFrame, run: str, schema: str, step: Step) -> None:
                   .trigger(availableNow=True).start())
 
 
-def _last_carry(spark: SparkSession, run: str, schema: str) -> DataFrame:
+def last_carry(spark: SparkSession, run: str, schema: str) -> DataFrame:
     """The carry after the last micro-batch so far."""
     fs, path = file_system(spark, run)
     folder = path(f"{run}/carry")
@@ -185,7 +185,7 @@ def accumulated(clicks: DataFrame, run: str, keys: list[str], create: Callable,
         return {}, merged.withColumn("last_seq", F.lit(handled).cast("bigint"))
 
     run_keyed(clicks.select("seq", *dict.fromkeys([*keys, *value_cols])), run, schema, step)
-    return accumulated_results(_last_carry(spark, run, schema).drop("last_seq"), keys, result, out_schema)
+    return accumulated_results(last_carry(spark, run, schema).drop("last_seq"), keys, result, out_schema)
 
 
 def flood_filter(clicks: DataFrame, run: str, limit: int = 10) -> DataFrame:
@@ -250,7 +250,7 @@ def user_sessions(clicks: DataFrame, run: str, gap_ms: int = 1_800_000, delay_ms
 
     run_available(start_ordered(clicks.select("seq", "user", "ts_ms"), f"{run}/order", emit))
     closed = _read_or_empty(spark, f"{run}/closed", schema).select("user", "start_ms", "last_ms", "views")
-    every = closed.unionByName(_last_carry(spark, run, schema))
+    every = closed.unionByName(last_carry(spark, run, schema))
     return every.select("user", F.col("start_ms").alias("session_start_ms"), (F.col("last_ms") + gap_ms).alias("session_end_ms"),
                         F.col("views").alias("view_count"))
 

@@ -97,6 +97,18 @@ def test_stream_late_updates_equal_batch_rule(spark, sf_small):
     assert_same(SW.stream_late_url_view_updates(spark, sf_small, files=3), sql, sf_small)
 
 
+def test_late_updates_drop_old_windows(spark, sf_small, tmp_path):
+    inp, run, hour = str(tmp_path / "in"), str(tmp_path / "run"), 3_600_000
+    clicks = [(1, "u", "./a", 0, 0, 0), (2, "u", "./a", 20_000, 0, 0), (3, "u", "./a", 1, 0, 0), (4, "u", "./a", hour, 0, 0), (5, "u", "./a", 2, 0, 0)]
+    for part in (clicks[:2], clicks[2:4], clicks[4:]):
+        stage_replay(spark.createDataFrame(part, CLICK_SCHEMA), inp, "seq", 1)
+        got = SW.late_view_updates(replay_stream(spark, inp, CLICK_SCHEMA), run)
+    assert sorted(tuple(r) for r in got.select("window_start_ms", "kind", "view_count", F.coalesce("trigger_seq", F.lit(0))).collect()) == [
+        (0, "late", 2, 3), (0, "on_time", 1, 0), (20_000, "on_time", 1, 0), (hour, "on_time", 1, 0)]
+    assert [r.seq for r in spark.read.parquet(f"{run}/too_late").collect()] == [5]
+    assert [r.window_start_ms for r in spark.read.parquet(f"{run}/carry/batch_id=2").collect()] == [hour]
+
+
 def test_stream_periodic_ticks_match_fired_rule(spark, sf_small):
     from pathlib import Path
 
