@@ -109,6 +109,14 @@ def test_late_updates_drop_old_windows(spark, sf_small, tmp_path):
     assert [r.window_start_ms for r in spark.read.parquet(f"{run}/carry/batch_id=2").collect()] == [hour]
 
 
+def test_idle_ticks_are_kept_as_runs(spark, tmp_path):
+    inp, run = str(tmp_path / "in"), str(tmp_path / "run")
+    clicks = [(1, "ann", "./a", 0, 0, 0), (2, "ann", "./a", 10_000_001, 0, 0)]
+    stage_replay(spark.createDataFrame(clicks, CLICK_SCHEMA), inp, "seq", 1)
+    assert SW.periodic_ticks(replay_stream(spark, inp, CLICK_SCHEMA), run).count() == 1000
+    assert spark.read.parquet(f"{run}/output").count() == 1
+
+
 def test_stream_periodic_ticks_match_fired_rule(spark, sf_small):
     from pathlib import Path
 
