@@ -21,6 +21,19 @@ def test_text_lines_written_once_by_four_writers(spark, tmp_path):
     assert all(d.startswith("hour=") for d in os.listdir(out) if not d.startswith(("_", ".")))
 
 
+def test_text_lines_are_computed_once(spark, tmp_path):
+    made = spark.sparkContext.accumulator(0)
+
+    def render(parts):
+        for pdf in parts:
+            made.add(len(pdf))
+            yield pdf.assign(line="line")
+
+    lines = spark.range(100).mapInPandas(render, "id long, line string")
+    files.write_text_lines(lines, str(tmp_path / "text"), max_bytes=90, order="id")
+    assert made.value == spark.read.text(str(tmp_path / "text")).count() == 100
+
+
 def test_labelled_outputs_and_chunks(spark, tmp_path):
     rows = spark.createDataFrame([("1", 1, "a"), ("2", 1, "x"), ("filter", 2, None)], "label string, seq long, value string")
     out = str(tmp_path / "labelled")
