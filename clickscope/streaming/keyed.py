@@ -23,13 +23,13 @@ from clickscope.operators.custom import accumulate, accumulated_results, merge_a
 from clickscope.operators.scans import SeqBuckets
 from clickscope.session import file_system, run_folder
 from clickscope.streaming.jobs import _read_or_empty, _replayed_clicks
-from clickscope.streaming.ordered import read_batch, start_ordered, write_batch
+from clickscope.streaming.ordered import read_batch, start_ordered, write_batch, write_batch_by
 from clickscope.streaming.replay import run_available
 
 HOUR_MS = 3_600_000
 
 #: What a step gives back: the rows to write to each output folder, and the new carry.
-Step = Callable[[DataFrame, DataFrame, SeqBuckets], tuple[dict[str, DataFrame], DataFrame]]
+Step = Callable[[DataFrame, DataFrame, SeqBuckets, int], tuple[dict[str, DataFrame], DataFrame]]
 
 
 class CarryTable:
@@ -56,7 +56,7 @@ class CarryTable:
 
 
 def run_keyed(stream: DataFrame, run: str, schema: str, step: Step) -> None:
-    """Take in what has arrived: ``step(rows, carry, buckets)`` for the new clicks of each micro-batch.
+    """Take in what has arrived: ``step(rows, carry, buckets, batch_id)`` for the new clicks of each micro-batch.
 
     ``schema`` is that of the carry; its column ``last_seq`` has the last ``seq`` that each key has handled.
     """
@@ -67,7 +67,7 @@ def run_keyed(stream: DataFrame, run: str, schema: str, step: Step) -> None:
         handled = carry.agg(F.max("last_seq")).first()[0]
         rows = (batch if handled is None else batch.where(F.col("seq") > handled)).distinct().persist()
         try:
-            outputs, carried = step(rows, carry, SeqBuckets.plan(rows))
+            outputs, carried = step(rows, carry, SeqBuckets.plan(rows), batch_id)
             for name, output in outputs.items():
                 write_batch(output, f"{run}/{name}", batch_id)
             table.write(carried, batch_id)
@@ -97,7 +97,7 @@ def _counted(rows: DataFrame, carry: DataFrame, keys: list[str]) -> DataFrame:
 def running_counts(clicks: DataFrame, run: str) -> DataFrame:
     """After each click, how many clicks its user has made so far."""
 
-    def step(rows: DataFrame, carry: DataFrame, buckets: SeqBuckets) -> tuple[dict[str, DataFrame], DataFrame]:
+    def step(rows: DataFrame, carry: DataFrame, buckets: SeqBuckets, batch_id: int) -> tuple[dict[str, DataFrame], DataFrame]:
         counted = R.running_count(rows, ["user"], buckets, earlier=carry.drop("last_seq"))
         return {"output": counted.select("seq", "user", "clicks")}, _counted(rows, carry, ["user"])
 
@@ -108,7 +108,7 @@ def running_counts(clicks: DataFrame, run: str) -> DataFrame:
 def previous_clicks(clicks: DataFrame, run: str) -> DataFrame:
     """For each click, the same user's click before it."""
 
-    def step(rows: DataFrame, carry: DataFrame, buckets: SeqBuckets) -> tuple[dict[str, DataFrame], DataFrame]:
+    def step(rows: DataFrame, carry: DataFrame, buckets: SeqBuckets, batch_id: int) -> tuple[dict[str, DataFrame], DataFrame]:
         traced = R.previous_row(rows, ["user"], buckets, earlier=carry.drop("last_seq"))
         own = rows.groupBy("user").agg(F.max(R.row_record()).alias("last"))
         last = own.unionByName(carry.drop("last_seq")).groupBy("user").agg(F.max("last").alias("last"))
@@ -127,7 +127,7 @@ def group_means(clicks: DataFrame, run: str, n: int = 5) -> DataFrame:
     The carry has each user's last group, full or not.
     """
 
-    def step(rows: DataFrame, carry: DataFrame, buckets: SeqBuckets) -> tuple[dict[str, DataFrame], DataFrame]:
+    def step(rows: DataFrame, carry: DataFrame, buckets: SeqBuckets, batch_id: int) -> tuple[dict[str, DataFrame], DataFrame]:
         earlier = carry.select("user", ((F.col("group_no") - 1) * n + F.col("size")).alias("n"))
         numbered = R.groups_of_n(R.running_count(rows, ["user"], buckets, earlier=earlier), ["user"], n)
         own = numbered.select("user", "group_no", F.lit(1).cast("bigint").alias("size"), F.col("seq").alias("last_seq"),
@@ -149,7 +149,7 @@ def group_means(clicks: DataFrame, run: str, n: int = 5) -> DataFrame:
 def buffered_chunks(clicks: DataFrame, run: str, n: int = 10) -> DataFrame:
     """Deliver each shard's clicks in chunks of exactly ``n``; fewer than ``n`` clicks a shard wait in the carry."""
 
-    def step(rows: DataFrame, carry: DataFrame, buckets: SeqBuckets) -> tuple[dict[str, DataFrame], DataFrame]:
+    def step(rows: DataFrame, carry: DataFrame, buckets: SeqBuckets, batch_id: int) -> tuple[dict[str, DataFrame], DataFrame]:
         new = R.running_count(rows, ["shard"], buckets, out="place", earlier=carry.select("shard", "n")).select("shard", "place", "seq")
         held = carry.select("shard", "n", F.size("held").alias("size"), F.posexplode("held").alias("at", "seq")).select(
             "shard", (F.col("n") - F.col("size") + F.col("at") + 1).alias("place"), "seq")
@@ -178,7 +178,7 @@ def accumulated(clicks: DataFrame, run: str, keys: list[str], create: Callable,
     spark = clicks.sparkSession
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in clicks.select(*keys).schema) + ", _acc binary, last_seq bigint"
 
-    def step(rows: DataFrame, carry: DataFrame, buckets: SeqBuckets) -> tuple[dict[str, DataFrame], DataFrame]:
+    def step(rows: DataFrame, carry: DataFrame, buckets: SeqBuckets, batch_id: int) -> tuple[dict[str, DataFrame], DataFrame]:
         own = accumulate(rows, keys, create, add, value_cols)
         merged = merge_accumulators(carry.drop("last_seq").unionByName(own), keys, merge)
         handled = rows.select("seq").union(carry.select("last_seq")).agg(F.max("seq")).first()[0]
@@ -188,22 +188,60 @@ def accumulated(clicks: DataFrame, run: str, keys: list[str], create: Callable,
     return accumulated_results(last_carry(spark, run, schema).drop("last_seq"), keys, result, out_schema)
 
 
+def _handled(rows: DataFrame, carry: DataFrame) -> DataFrame:
+    """A carry of one row: the last ``seq`` so far."""
+    return rows.select(F.col("seq").alias("last_seq")).unionByName(carry).agg(F.max("last_seq").alias("last_seq"))
+
+
+def _written(df: DataFrame, folder: str, batch_id: int) -> DataFrame:
+    write_batch(df, folder, batch_id)
+    return read_batch(df.sparkSession, folder, batch_id)
+
+
+def _join_null_safe(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """``rows`` with the columns of ``table``, where null keys are equal."""
+    named = table.withColumnsRenamed({k: f"_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    return rows.join(named, same, how).drop(*[f"_{k}" for k in keys])
+
+
+def _read_days(spark: SparkSession, folder: str, days: list[str]) -> DataFrame:
+    """Clicks by user, URL, day and micro-batch, from the folders of some days."""
+    schema = "user string, url string, n bigint, day bigint, batch_id bigint"
+    return spark.read.schema(schema).option("basePath", folder).parquet(*days) if days else spark.createDataFrame([], schema)
+
+
 def flood_filter(clicks: DataFrame, run: str, limit: int = 10) -> DataFrame:
     """Block a user's clicks on one URL beyond ``limit`` a day (UTC, by arrival) and report each such case.
 
     Passed clicks go to ``<run>/passed``, unchanged. Clicks without a user cannot be told apart and always pass.
+
+    ``<run>/counts`` has the clicks of each user, URL and day by micro-batch; only those of a micro-batch's own days
+    are read again. Clicks are put in order only where a day's count passes the limit, and only the first ``limit``.
     """
     keys = ["user", "url", "day"]
 
-    def step(rows: DataFrame, carry: DataFrame, buckets: SeqBuckets) -> tuple[dict[str, DataFrame], DataFrame]:
+    def step(rows: DataFrame, carry: DataFrame, buckets: SeqBuckets, batch_id: int) -> tuple[dict[str, DataFrame], DataFrame]:
         days = rows.withColumn("day", F.expr("cast(floor(arrival_ms / 86400000D) as bigint)"))
-        ranked = R.running_count(days, keys, buckets, out="rank", earlier=carry.drop("last_seq"))
-        passes = (F.col("rank") <= limit) | F.col("user").isNull()
-        blocked = ranked.where(~passes).groupBy(*keys).agg(
+        named = days.where(F.col("user").isNotNull())
+        touched = write_batch_by(named.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")), f"{run}/counts", "day", batch_id)
+        counted = _read_days(rows.sparkSession, f"{run}/counts", touched)
+        own = F.col("batch_id") == batch_id
+        over = counted.groupBy(*keys).agg(
+            F.sum("n").alias("n"), F.sum(F.when(own, 0).otherwise(F.col("n"))).alias("earlier"), F.bool_or(own).alias("own"))
+        # Both tables of cases are written out, so that Spark knows their size and broadcasts them if they are small.
+        over = _written(over.where(F.col("own") & (F.col("n") > limit)).select(*keys, "earlier"), f"{run}/over", batch_id)
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy("seq"))
+        first = _join_null_safe(named.select(*keys, "seq"), over, keys, "inner").withColumn("place", place).where(F.col("place") <= limit)
+        last = F.max(F.when(F.col("earlier") + F.col("place") <= limit, F.col("seq")))
+        cases = _written(first.groupBy(*keys).agg(last.alias("last_passed"), F.lit(True).alias("over")), f"{run}/cases", batch_id)
+        judged = _join_null_safe(days, cases, keys, "left")
+        blocks = F.col("over").isNotNull() & (F.col("last_passed").isNull() | (F.col("seq") > F.col("last_passed")))
+        blocked = judged.where(blocks).groupBy(*keys).agg(
             F.min("seq").alias("first_blocked_seq"), F.count(F.lit(1)).alias("blocked_count"))
-        return {"passed": ranked.where(passes).select(rows.columns), "blocked": blocked}, _counted(days, carry, keys)
+        return {"passed": judged.where(~blocks).select(rows.columns), "blocked": blocked}, _handled(rows, carry)
 
-    run_keyed(clicks, run, "user string, url string, day bigint, n bigint, last_seq bigint", step)
+    run_keyed(clicks, run, "last_seq bigint", step)
     blocked = _read_or_empty(clicks.sparkSession, f"{run}/blocked",
                              "user string, url string, day bigint, first_blocked_seq bigint, blocked_count bigint")
     return blocked.groupBy(*keys).agg(F.min("first_blocked_seq").alias("first_blocked_seq"), F.sum("blocked_count").alias("blocked_count"))
@@ -262,12 +300,11 @@ def ingest_delays(clicks: DataFrame, run: str) -> DataFrame:
     """
     group = ["shard", "hour"]
 
-    def step(rows: DataFrame, carry: DataFrame, buckets: SeqBuckets) -> tuple[dict[str, DataFrame], DataFrame]:
+    def step(rows: DataFrame, carry: DataFrame, buckets: SeqBuckets, batch_id: int) -> tuple[dict[str, DataFrame], DataFrame]:
         delays = rows.select("shard", window_start(F.col("arrival_ms"), HOUR_MS).alias("from_ms"),
                              (F.col("arrival_ms") - F.col("ts_ms")).alias("delay_ms"))
         counted = delays.groupBy("shard", F.expr(f"from_ms div {HOUR_MS}").alias("hour"), "delay_ms").agg(F.count(F.lit(1)).alias("n"))
-        last = rows.select(F.col("seq").alias("last_seq")).unionByName(carry).agg(F.max("last_seq").alias("last_seq"))
-        return {"delays": counted}, last
+        return {"delays": counted}, _handled(rows, carry)
 
     run_keyed(clicks.select("seq", "shard", "ts_ms", "arrival_ms"), run, "last_seq bigint", step)
     counted = _read_or_empty(clicks.sparkSession, f"{run}/delays", "shard int, hour bigint, delay_ms bigint, n bigint")

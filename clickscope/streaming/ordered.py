@@ -109,6 +109,24 @@ def write_batch(df: DataFrame, folder: str, batch_id: int) -> bool:
     return True
 
 
+def write_batch_by(df: DataFrame, folder: str, key: str, batch_id: int) -> list[str]:
+    """Write a micro-batch's output once, apart for each value of ``key``, to ``folder/<key>=<value>/batch_id=<id>``.
+
+    Returns the folders of the values it has, which also hold what earlier micro-batches wrote for these.
+    """
+    fs, path = file_system(df.sparkSession, folder)
+    written = f"{folder}/_written/{uuid.uuid4().hex}"
+    df.write.partitionBy(key).parquet(written)
+    values = [s.getPath().getName() for s in fs.listStatus(path(written)) if s.getPath().getName().startswith(f"{key}=")]
+    for value in values:
+        done = path(f"{folder}/{value}/batch_id={batch_id}")
+        if not fs.exists(done):
+            fs.mkdirs(done.getParent())
+            if not fs.rename(path(path(written), value), done):
+                raise OSError(f"could not move {written}/{value} to {done}")
+    return [f"{folder}/{value}" for value in values]
+
+
 def read_batch(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
     """The output that ``write_batch`` left for one micro-batch; none before the first."""
     return spark.read.parquet(f"{folder}/batch_id={batch_id}") if batch_id >= 0 else None

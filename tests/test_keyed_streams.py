@@ -114,6 +114,10 @@ def test_flood_filter(spark, tmp_path, restarted):
     assert collect(got, *got.columns) == sorted(((*c, s[0], len(s)) for c, s in blocked.items()), key=order_key)
     assert collect(spark.read.parquet(str(tmp_path / "run/passed")), *CLICK_SCHEMA.names) == sorted(passed, key=order_key)
     assert len(blocked) > 4
+    # Between micro-batches there is one row, and no count is written a second time, however many days there are.
+    assert K.last_carry(spark, str(tmp_path / "run"), "last_seq bigint").count() == 1
+    counts = spark.read.parquet(str(tmp_path / "run/counts"))
+    assert counts.agg(F.sum("n")).first()[0] == sum(n for case, n in seen.items() if case[0] is not None)
 
 
 def test_sessions(spark, tmp_path, restarted):
