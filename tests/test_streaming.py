@@ -72,6 +72,15 @@ def test_window_streams_survive_restart(spark, sf_small, tmp_path):
     assert collect(got["late"], *cols) == collect(SW.stream_late_url_view_updates(spark, sf_small), *cols)
 
 
+def test_windows_are_counted_one_micro_batch_at_a_time(spark, sf_small, tmp_path):
+    inp, run = str(tmp_path / "in"), str(tmp_path / "run")
+    stage_replay(read_click_log(spark, click_events_path(sf_small)), inp, "seq", 3)
+    got = SW.visitor_windows(replay_stream(spark, inp, CLICK_SCHEMA), run, 10_000, 2_000, 0)
+    cols = ("window_start_ms", "pv", "uv")
+    assert collect(got, *cols) == collect(windows.sliding_pv_uv(spark, sf_small), *cols)
+    assert len([n for n in os.listdir(f"{run}/checkpoint/sources/0") if n.isdigit()]) == 3
+
+
 def test_replayed_batch_counts_once(spark, tmp_path):
     folder = str(tmp_path / "out")
     rows = spark.range(3)
